@@ -73,11 +73,11 @@ class SparseRows:
         norms = self.squared_norms()[:, None] + (points**2).sum(axis=1)
         return np.maximum(norms - 2 * self.dots(points), 0.0)
 
-    def gram_times(self, vectors: np.ndarray) -> np.ndarray:
-        """``AᵀAv`` for every vector ``v``, ``A`` being these rows."""
+    def gram_times(self, vectors: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+        """``AᵀAv`` for every vector ``v``, ``A`` being these rows, each ``weights`` times."""
         products = np.empty_like(vectors)
         for place, vector in enumerate(vectors):
-            scores = self._row_sums(self.values * vector[self.columns])
+            scores = weights * self._row_sums(self.values * vector[self.columns])
             products[place] = np.bincount(
                 self.columns, self.values * scores[self.rows], len(vector)
             )

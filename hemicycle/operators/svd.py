@@ -42,7 +42,8 @@ class RowBlocks:
             product = np.zeros(shape)
             for batch in batches:
                 for block in batch.to_pylist():
-                    product += SparseRows.unpack(block).gram_times(sent.value)
+                    weights = np.frombuffer(block["weights"])
+                    product += SparseRows.unpack(block).gram_times(sent.value, weights)
             yield pa.record_batch({"product": [product.tobytes()]})
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
@@ -64,18 +65,21 @@ class RowBlocks:
 
 
 @contextmanager
-def row_blocks(vectors: DataFrame, scale: Column | None = None) -> Iterator[RowBlocks]:
-    """The matrix of the ``features`` vectors, each times ``scale``, cached inside the block."""
+def row_blocks(vectors: DataFrame, weight: Column | float = 1.0) -> Iterator[RowBlocks]:
+    """The matrix of the ``features`` vectors, each counting ``weight`` times, cached meanwhile."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([SparseRows.from_lists(*batch.columns).pack()])
-
-    values = stored_values("features")
-    if scale is not None:
-        values = F.transform(values, lambda value: value * scale)
-    rows = vectors.select(stored_indices("features").alias("columns"), values.alias("values"))
-    with cached(rows.mapInArrow(pack, "lengths binary, columns binary, values binary")) as blocks:
+        for columns, values, weights in (batch.columns for batch in batches):
+            block = SparseRows.from_lists(columns, values).pack()
+            yield pa.RecordBatch.from_pylist([block | {"weights": weights.to_numpy().tobytes()}])
+
+    rows = vectors.select(
+        stored_indices("features").alias("columns"),
+        stored_values("features").alias("values"),
+        F.lit(weight).cast("double").alias("weight"),
+    )
+    schema = "lengths binary, columns binary, values binary, weights binary"
+    with cached(rows.mapInArrow(pack, schema)) as blocks:
         yield RowBlocks(blocks)
 
 

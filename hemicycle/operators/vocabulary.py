@@ -18,6 +18,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.functions.numbers import SCORE_DECIMALS
 from hemicycle.functions.tokens import DOCUMENT_MARK, SEPARATOR, is_mark, marked
 from hemicycle.operators.joins import with_group_values
 from hemicycle.operators.ranking import top_k
@@ -128,6 +129,11 @@ class Vocabulary:
         """The size of the vectors. MLlib needs a feature, so without terms there is one of zeros."""
         return max(len(self), 1)
 
+    def heaviest(self, weights: np.ndarray, n: int) -> list[str]:
+        """The ``n`` terms of highest weight, given one weight per term."""
+        order = np.argsort(-weights[: len(self)].round(SCORE_DECIMALS), kind="stable")
+        return [self.terms[term_id] for term_id in order[:n]]
+
     def look_up(self, rows: DataFrame, key: str) -> DataFrame:
         """The ``rows`` that match on ``key`` (term or term_id), with the other and ``idf`` added."""
         return rows.join(F.broadcast(self.to_frame(rows.sparkSession).drop("df")), key)
