@@ -83,6 +83,10 @@ class Centres:
     def __len__(self) -> int:
         return len(self.labels)
 
+    def have_spread(self) -> np.ndarray:
+        """For each cluster, whether it holds more than copies of one vector."""
+        return (self.means**2).sum(axis=1) < (1 - _NOISE) * self.mean_squares
+
     def only(self, kept: np.ndarray) -> Centres:
         return Centres(self.labels[kept], self.sizes[kept], self.means[kept], self.mean_squares[kept])
 

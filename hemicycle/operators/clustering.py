@@ -1,29 +1,18 @@
-"""Bisecting k-means over ``features`` vectors, with Euclidean distance."""
+"""Clusterings of documents, and how well each document fits its cluster."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.operators.bisection import ClusterTree, bisect
 from hemicycle.operators.centres import Centres
 from hemicycle.operators.vocabulary import Vocabulary, vectorise
-from hemicycle.settings import CLUSTER_ITERATIONS, CLUSTER_SEED, CLUSTER_VOCABULARY, N_CLUSTERS
-from hemicycle.sources.workspace import checkpoint, output_folder
-
-
-def bisect(vectors: DataFrame, k: int = N_CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
-    """Add ``cluster``, from 0 without gaps, to stored vectors. Splits that fail leave under k."""
-    if vectors.isEmpty():
-        return vectors.withColumn("cluster", F.lit(0))
-    model = _fit(vectors, k, seed)
-    # A leaf can end up without members when the splits above it make their last move.
-    numbers = np.cumsum(np.array(model.summary.clusterSizes) > 0) - 1
-    return model.transform(vectors).withColumn("cluster", _renumbered(numbers))
+from hemicycle.settings import CLUSTER_VOCABULARY, N_CLUSTERS
+from hemicycle.sources.workspace import checkpoint
 
 
 def cluster_documents(
@@ -56,18 +45,15 @@ def sweep(vectors: DataFrame, width: int, key: str, ks: Sequence[int]) -> DataFr
     if vectors.isEmpty():
         empty = vectors.select(F.lit(0), key, F.lit(0), F.lit(0.0))
         return empty.toDF("k", key, "cluster", "mean_silhouette")
-    model = _fit(vectors, max(ks), CLUSTER_SEED)
-    stored = checkpoint(model.transform(vectors).select(key, "cluster", "features"))
-    leaves = Centres.measure(stored, width)
-    cuts = _cuts_in_order(vectors.sparkSession, model)
-
-    clusters, silhouettes = [], []
-    for k in ks:
-        sides = np.searchsorted(sorted(cuts[: k - 1]), leaves.labels, side="right")
-        numbers = np.zeros(max(ks), int)
-        numbers[leaves.labels] = np.unique(sides, return_inverse=True)[1]
-        clusters.append(_renumbered(numbers))
-        silhouettes.append(leaves.relabelled(numbers[leaves.labels]).silhouette(clusters[-1]))
+    tree = ClusterTree(vectors, max(ks))
+    stored = checkpoint(tree.clustered.select(key, "cluster", "features"))
+    leaves, possible = Centres.measure(stored, width), tree.groupings()
+    numberings = [possible[min(k, len(leaves))] for k in ks]
+    clusters = list(map(tree.column, numberings))
+    silhouettes = [
+        leaves.relabelled(numbers).silhouette(cluster)
+        for numbers, cluster in zip(numberings, clusters)
+    ]
     means = stored.agg(*map(F.avg, silhouettes)).first()
     groupings = [
         F.struct(
@@ -106,41 +92,3 @@ class ClusterModel:
         """``keep``, the nearest ``cluster`` and the ``squared_distance`` to its mean."""
         assigned = self.centres.assign(self.vocabulary.transform(documents))
         return assigned.select(*keep, "cluster", "squared_distance")
-
-
-def _fit(vectors: DataFrame, k: int, seed: int) -> BisectingKMeansModel:
-    points = vectors.select("features")
-    # MLlib seeds its splits in an order that depends on the partitioning unless there is a
-    # partition for every cluster.
-    if points.rdd.getNumPartitions() < k:
-        points = points.repartition(k)
-    trainer = BisectingKMeans(k=k, maxIter=CLUSTER_ITERATIONS, seed=seed, predictionCol="cluster")
-    return trainer.fit(points)
-
-
-def _renumbered(numbers: np.ndarray) -> Column:
-    return F.get(F.lit(numbers.tolist()), "cluster")
-
-
-def _cuts_in_order(spark: SparkSession, model: BisectingKMeansModel) -> list[int]:
-    """For each split, in the order made, the first leaf to its right.
-
-    Leaves are numbered from left to right. Splits go level by level, the larger cluster first.
-    """
-    # MLlib shows the tree nowhere but in the saved model.
-    saved = output_folder(spark, None, "cluster-tree")
-    model.save(saved.path)
-    nodes = (saved / "data" / "data").read("index int, size bigint, children array<int>").collect()
-    sizes = {index: size for index, size, _ in nodes}
-    children = {index: below for index, _, below in nodes}
-
-    def first_leaf(node: int) -> int:
-        return first_leaf(children[node][0]) if children[node] else node
-
-    cuts = []
-    level = children.keys() - {child for below in children.values() for child in below}
-    while level:
-        level = sorted(level, key=lambda node: (-sizes[node], first_leaf(node)))
-        cuts += [first_leaf(right) for node in level for right in children[node][1:]]
-        level = [child for node in level for child in children[node]]
-    return cuts

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.parties import position_in
 from hemicycle.functions.vectors import norm
 from hemicycle.operators import cluster_reports, clustering
+from hemicycle.operators.bisection import bisect
 from hemicycle.operators.features import minmax_stretch, unit_length
 from hemicycle.operators.keywords import vectorise_groups
 from hemicycle.operators.similarity import nearest_neighbours
@@ -80,14 +81,14 @@ def unit_length_speech_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     """Speeches clustered by subject rather than by length: every vector is scaled to length 1."""
     vectors, vocabulary = _speech_vectors(spark, data_dir)
     scaled = unit_length(vectors.withColumn("norm", norm("features")))
-    clustered = clustering.bisect(scaled)
+    clustered = bisect(scaled)
     return clustering.with_distances(clustered, vocabulary.width, ["speech_id", "norm"])
 
 
 def scaled_speech_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeches clustered with every feature rescaled to -1..1, so that no word dominates."""
     vectors, vocabulary = _speech_vectors(spark, data_dir)
-    clustered = clustering.bisect(minmax_stretch(vectors, vocabulary.width))
+    clustered = bisect(minmax_stretch(vectors, vocabulary.width))
     return clustering.with_distances(clustered, vocabulary.width, ["speech_id"])
 
 
@@ -95,7 +96,7 @@ def concept_space_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeches clustered by their direction in the archive's topic space."""
     vectors, model = archive_topics(Inputs(spark, data_dir))
     bearings = checkpoint(model.bearings(vectors, ["speech_id"]))
-    return clustering.bisect(bearings).drop("features")
+    return bisect(bearings).drop("features")
 
 
 def party_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named speakers grouped by the words they use, to compare the groups with party lines."""
     documents = Inputs(spark, data_dir).model_documents(*SPEAKER).dropna(subset="member_name")
     vectors, vocabulary = vectorise_groups(documents, SPEAKER, MEMBER_VOCABULARY)
-    clustered = clustering.bisect(unit_length(vectors))
+    clustered = bisect(unit_length(vectors))
     return clustering.with_distances(clustered, vocabulary.width, [*SPEAKER, "n_speeches"])
 
 
