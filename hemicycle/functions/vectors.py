@@ -18,14 +18,13 @@ def stored_values(vector: str) -> Column:
 
 def stored_indices(vector: str) -> Column:
     """The positions that :func:`stored_values` belong to: all of them, for a dense vector."""
-    every_position = F.transform(stored_values(vector), lambda _, position: position)
-    return F.coalesce(F.unwrap_udt(vector)["indices"], every_position)
+    size = F.size(stored_values(vector))
+    return F.coalesce(F.unwrap_udt(vector)["indices"], F.slice(F.sequence(F.lit(0), size), 1, size))
 
 
 def entries(vector: str, index: str, value: str) -> Column:
     """The stored cells of a vector, as an array of structs with the fields named as given."""
-    cells = F.arrays_zip(stored_indices(vector), stored_values(vector))
-    return cells.cast(f"array<struct<{index}: int, {value}: double>>")
+    return F.arrays_zip(stored_indices(vector).alias(index), stored_values(vector).alias(value))
 
 
 def array_norm(values: Column) -> Column:

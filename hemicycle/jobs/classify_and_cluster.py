@@ -70,8 +70,8 @@ def _table(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
 
 def _publish_clusters(corpus: DataFrame, output: Folder) -> DataFrame:
     def cluster() -> DataFrame:
-        clustered, vocabulary = cluster_documents(corpus, _IDENTITY)
-        return with_silhouettes(clustered, vocabulary.width, _IDENTITY)
+        clustered, _ = cluster_documents(corpus, _IDENTITY)
+        return with_silhouettes(clustered, _IDENTITY)
 
     def report(name: str, column: str) -> None:
         counts = cluster_reports.speeches_per(clusters, column)

@@ -50,8 +50,11 @@ def run(
         for shard, n_speeches in sorted(speeches.groupBy("shard").count().collect())
         if not (output / "summary" / f"shard={shard}").exists()
     ]
-    for sizes in batched(pending, shards_at_once):
-        _publish_shards(speeches, dict(sizes), stop_list, output)
+    for sizes in map(dict, batched(pending, shards_at_once)):
+        with output.staging() as staged:
+            _analyse(speeches, sizes, stop_list, staged)
+            for shard in sizes:
+                _publish(shard, staged, output)
     return read_summary(output)
 
 
@@ -63,10 +66,11 @@ def read_summary(output: Folder) -> DataFrame:
     return output.spark.read.json((output / "summary").path, SUMMARY_SCHEMA).select(*empty.columns)
 
 
-def _publish_shards(
-    speeches: DataFrame, sizes: dict[int, int], stop_list: StopList, output: Folder
+def _analyse(
+    speeches: DataFrame, sizes: dict[int, int], stop_list: StopList, staged: Folder
 ) -> None:
-    spark, staged = speeches.sparkSession, output.staging()
+    """Write all results for the shards that ``sizes`` gives the number of speeches of."""
+    spark = speeches.sparkSession
     chosen = spread(speeches.where(F.col("shard").isin(list(sizes))), "speech_id")
 
     def find_topics() -> DataFrame:
@@ -86,13 +90,14 @@ def _publish_shards(
     shards = small_frame(spark, sizes.items(), "shard int, n_speeches bigint")
     sinks.write_json(_summarise(shards, topics, bags, keywords), (staged / "summary").path, "shard")
 
-    for shard in sizes:
-        for part in ("topics", "keywords", "summary"):
-            written, target = (root / part / f"shard={shard}" for root in (staged, output))
-            if not target.exists():
-                # A shard too small for topics or keywords gets an empty folder.
-                written.create()
-                written.move_to(target)
+
+def _publish(shard: int, staged: Folder, output: Folder) -> None:
+    for part in ("topics", "keywords", "summary"):
+        written, target = (root / part / f"shard={shard}" for root in (staged, output))
+        if not target.exists():
+            # A shard too small for topics or keywords gets an empty folder.
+            written.create()
+            written.move_to(target)
 
 
 def _summarise(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators.centres import Centres
 from hemicycle.settings import CLUSTER_ITERATIONS, CLUSTER_SEED, N_CLUSTERS
-from hemicycle.sources.workspace import output_folder
+from hemicycle.sources.workspace import shared_folder
 
 # A leaf that came into being, and the leaf it was split from.
 Split = tuple[int, int]
@@ -68,7 +68,7 @@ class ClusterTree:
         return trainer.setPredictionCol(output).fit(points)
 
     def _split_largest(self, new_leaf: int) -> bool:
-        centres = Centres.measure(self.clustered, len(self._model.clusterCenters()[0]))
+        centres = Centres.measure(self.clustered)
         divisible = centres.only(centres.have_spread())
         for leaf in divisible.labels[np.argsort(-divisible.sizes, kind="stable")].tolist():
             is_member = F.col("cluster") == leaf
@@ -86,10 +86,10 @@ class ClusterTree:
     def _first_splits(self) -> list[Split]:
         """MLlib's splits in the order made: level by level, and the larger cluster first."""
         # The tree shows nowhere but in the saved model.
-        saved = output_folder(self.clustered.sparkSession, None, "cluster-tree")
-        publication = saved.publish(self._model.save)
-        nodes = (saved / "data/data").read("index int, size bigint, children array<int>").collect()
-        publication.withdraw()
+        with shared_folder(self.clustered.sparkSession).staging() as saved:
+            self._model.save(saved.path)
+            tree = (saved / "data/data").read("index int, size bigint, children array<int>")
+            nodes = tree.collect()
         sizes = {index: size for index, size, _ in nodes}
         children = {index: below for index, _, below in nodes}
 

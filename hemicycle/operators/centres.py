@@ -10,16 +10,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.functions.numbers import place_of_smallest, total
-from hemicycle.functions.vectors import entries, over_rows
+from hemicycle.functions.numbers import place_of_smallest
+from hemicycle.functions.vectors import over_rows
 from hemicycle.linalg.sparse import SparseRows, as_lists, from_lists
 
 # Distances that differ by less than this share of the squared lengths behind them are equal.
 _NOISE = 1e-12
 
+# The tasks' sums for one cluster are merged in this many places, and not all in one.
+_PARTS_PER_CLUSTER = 16
+
 
 @dataclass(frozen=True, eq=False)
 class Centres:
@@ -31,28 +35,25 @@ class Centres:
     mean_squares: np.ndarray
 
     @classmethod
-    def measure(cls, clustered: DataFrame, width: int, vector: str = "features") -> Centres:
-        """Add up the vectors of each ``cluster``, of which there must be few.
-
-        Sums are keyed by cluster and feature, so even a cluster of most documents is shared out.
-        """
-        cells = F.posexplode_outer(entries(vector, "index", "value")).alias("place", "cell")
-        value = F.col("cell.value")
-        sums = (
-            clustered.select("cluster", cells)
-            .groupBy("cluster", F.coalesce("cell.index", F.lit(0)).alias("index"))
-            .agg(
-                F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_documents"),
-                total(value).alias("sum"),
-                total(value * value).alias("squares"),
-            )
-            .toArrow()
+    def measure(cls, clustered: DataFrame, vector: str = "features") -> Centres:
+        """Add up the vectors of each ``cluster``, of which there must be few."""
+        sums = Summarizer.metrics("count", "sum", "normL2").summary(F.col(vector))
+        parts = (
+            clustered.withColumn("part", F.spark_partition_id() % _PARTS_PER_CLUSTER)
+            .groupBy("cluster", "part")
+            .agg(sums.alias("sums"))
+            .select("cluster", "part", "sums.*")
+            .collect()
         )
-        labels, owners = np.unique(sums["cluster"].to_numpy(), return_inverse=True)
-        sizes = np.bincount(owners, sums["n_documents"].to_numpy()).astype(float)
-        means = np.zeros((len(labels), max(width, 1)))
-        means[owners, sums["index"].to_numpy()] = sums["sum"].to_numpy() / sizes[owners]
-        return cls(labels, sizes, means, np.bincount(owners, sums["squares"].to_numpy()) / sizes)
+        labels = np.unique([part.cluster for part in parts]).astype(int)
+        sizes, squares = np.zeros((2, len(labels)))
+        totals = np.zeros((len(labels), len(parts[0].sum) if parts else 0))
+        for cluster, _, size, total, norms in sorted(parts):
+            place = np.searchsorted(labels, cluster)
+            sizes[place] += size
+            totals[place] += total.toArray()
+            squares[place] += norms.dot(norms)
+        return cls(labels, sizes, totals / sizes[:, None], squares / sizes)
 
     @classmethod
     def pool(cls, *parts: Centres) -> Centres:

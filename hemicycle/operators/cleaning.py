@@ -66,14 +66,13 @@ def prepare_documents(speeches: DataFrame, stop_list: StopList, min_length: int
 
 def stop_word_usage(speeches: DataFrame, stop_list: StopList) -> DataFrame:
     """For each distinct stop word: its lines in the list, and the tokens and speeches it hits."""
-    hits = (
-        term_statistics(speeches.select(spoken_tokens("cleaned_speech").alias("tokens")))
-        .where(~is_mark())
-        .withColumnRenamed("term", "word")
-    )
-    words = stop_list.lines.groupBy("word").agg(F.count("*").alias("n_lines"))
-    return words.join(hits.hint("merge"), "word", "left").select(
-        "word",
+    words = stop_list.lines.groupBy(F.col("word").alias("term")).agg(F.count("*").alias("n_lines"))
+    spoken = term_statistics(speeches.select(spoken_tokens("cleaned_speech").alias("tokens")))
+    # Spark moves the semi-join below the counting, so other words are never shuffled.
+    listed = stop_list.lines.toDF("term")
+    hits = lookup_join(spoken.where(~is_mark()), listed, ["term"], "left_semi", spread_by=None)
+    return words.join(hits, "term", "left").select(
+        F.col("term").alias("word"),
         "n_lines",
         F.coalesce("cf", F.lit(0)).alias("n_tokens"),
         F.coalesce("df", F.lit(0)).alias("n_speeches"),

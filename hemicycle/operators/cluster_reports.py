@@ -48,10 +48,21 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def summary(clustered: DataFrame, width: int) -> DataFrame:
+def mean_silhouettes(scored: DataFrame, by: str) -> DataFrame:
+    """Per group: ``n_documents``, their mean ``silhouette``, and the ``overall_silhouette``."""
+    groups = checkpoint(
+        scored.groupBy(by).agg(
+            F.count("*").alias("n_documents"), F.avg("silhouette").alias("silhouette")
+        )
+    )
+    overall = groups.agg(F.sum(F.col("silhouette") * F.col("n_documents")) / F.sum("n_documents"))
+    return groups.withColumn("overall_silhouette", overall.scalar())
+
+
+def summary(clustered: DataFrame) -> DataFrame:
     """Per cluster: its size, the length of its mean, and the summed squared distance to it."""
     stored = checkpoint(clustered.select("cluster", "political_party", "features"))
-    centres = Centres.measure(stored, width).to_frame(stored.sparkSession)
+    centres = Centres.measure(stored).to_frame(stored.sparkSession)
     centres = centres.withColumn("centre_norm", array_norm(F.col("mean")))
     scatter = F.greatest(F.col("mean_square") - F.col("centre_norm") ** 2, F.lit(0.0))
     return centres.join(party_counts(stored), "cluster").select(
@@ -66,7 +77,7 @@ def summary(clustered: DataFrame, width: int) -> DataFrame:
 def centre_terms(clustered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per cluster and vocabulary term: the mean TF-IDF ``value`` and its ``rank``."""
     # Counts add up exactly in any order, so terms that are tied in truth are tied here.
-    centres = Centres.measure(clustered, vocabulary.width, vector="counts")
+    centres = Centres.measure(clustered, vector="counts")
     cells = centres.to_frame(clustered.sparkSession).select(
         "cluster",
         F.col("size").cast("bigint").alias("n_documents"),

@@ -23,21 +23,21 @@ def cluster_documents(
     return bisect(vectors, k), vocabulary
 
 
-def with_distances(clustered: DataFrame, width: int, keep: Sequence[str]) -> DataFrame:
+def with_distances(clustered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``cluster`` and the ``squared_distance`` to the cluster's mean."""
     stored = checkpoint(clustered.select(*keep, "cluster", "features"))
-    distance = Centres.measure(stored, width).own_squared_distance()
+    distance = Centres.measure(stored).own_squared_distance()
     return stored.select(*keep, "cluster", distance.alias("squared_distance"))
 
 
-def with_silhouettes(clustered: DataFrame, width: int, keep: Sequence[str]) -> DataFrame:
+def with_silhouettes(clustered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``cluster`` and the document's squared-Euclidean ``silhouette``."""
     stored = checkpoint(clustered.select(*keep, "cluster", "features"))
-    silhouette = Centres.measure(stored, width).silhouette()
+    silhouette = Centres.measure(stored).silhouette()
     return stored.select(*keep, "cluster", silhouette.alias("silhouette"))
 
 
-def sweep(vectors: DataFrame, width: int, key: str, ks: Sequence[int]) -> DataFrame:
+def sweep(vectors: DataFrame, key: str, ks: Sequence[int]) -> DataFrame:
     """(k, key, cluster, mean_silhouette) for the grouping into each number of clusters ``ks``.
 
     Bisecting is hierarchical, so one fit of the largest k contains every smaller grouping.
@@ -47,7 +47,7 @@ def sweep(vectors: DataFrame, width: int, key: str, ks: Sequence[int]) -> DataFr
         return empty.toDF("k", key, "cluster", "mean_silhouette")
     tree = ClusterTree(vectors, max(ks))
     stored = checkpoint(tree.clustered.select(key, "cluster", "features"))
-    leaves, possible = Centres.measure(stored, width), tree.groupings()
+    leaves, possible = Centres.measure(stored), tree.groupings()
     numberings = [possible[min(k, len(leaves))] for k in ks]
     clusters = list(map(tree.column, numberings))
     silhouettes = [
@@ -77,7 +77,7 @@ class ClusterModel:
     @classmethod
     def fit(cls, documents: DataFrame, k: int = N_CLUSTERS) -> ClusterModel:
         clustered, vocabulary = cluster_documents(documents, [], k)
-        return cls(vocabulary, Centres.measure(clustered, vocabulary.width))
+        return cls(vocabulary, Centres.measure(clustered))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterModel:

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.functions.tokens import DOCUMENT_MARK, marked
 from hemicycle.operators import svd
-from hemicycle.operators.joins import lookup_join
+from hemicycle.operators.joins import LookupTable, lookup_join
 from hemicycle.operators.topics import TopicModel
 from hemicycle.operators.vocabulary import Vocabulary, select_vocabulary, term_statistics
 from hemicycle.settings import N_TOPICS, TOPIC_VOCABULARY, VocabularyRule
@@ -25,7 +26,7 @@ from hemicycle.sources.workspace import cached, checkpoint
 MAX_TOKENS_IN_ONE_TASK = 2_000_000
 LARGE_GROUPS_AT_ONCE = 24
 
-_TOPIC_COLUMNS = ("term_id", "term", "weights", "singular_values")
+_TOPIC_COLUMNS = ("term_id", "term", "idf", "weights", "singular_values")
 
 
 def fit_group_topics(
@@ -35,27 +36,61 @@ def fit_group_topics(
     n_topics: int = N_TOPICS,
     rule: VocabularyRule = TOPIC_VOCABULARY,
 ) -> DataFrame:
-    """The stored topic table of every ``by`` group. One without a vocabulary has no rows."""
-    with cached(documents.select(by, key, "tokens")) as tokenised:
-        statistics = checkpoint(term_statistics(tokenised, [by]))
-        vocabularies = checkpoint(select_vocabulary(statistics, rule, [by]))
-        sizes = vocabularies.groupBy(by).agg(F.sum("cf").alias("n_tokens"))
-        large = [row[0] for row in sizes.where(sizes.n_tokens > MAX_TOKENS_IN_ONE_TASK).collect()]
-        is_small = _place_among(by, large).isNull()
-        parts = [_fit_small(tokenised.where(is_small), vocabularies, by, key, n_topics)]
-        for groups in batched(large, LARGE_GROUPS_AT_ONCE):
-            parts.append(_fit_large(tokenised, vocabularies, by, groups, n_topics))
+    """The stored topic table of every ``by`` group of stored or cached documents.
+
+    A group too small for a vocabulary has no rows.
+    """
+    statistics = checkpoint(term_statistics(documents, [by]))
+    vocabularies = checkpoint(select_vocabulary(statistics, rule, [by]))
+    sizes = vocabularies.groupBy(by).agg(F.sum("cf").alias("n_tokens"))
+    if_large = F.when(sizes.n_tokens > MAX_TOKENS_IN_ONE_TASK, F.struct(by))
+    n_groups, listed = sizes.agg(F.count("*"), F.collect_list(if_large)).first()
+    large = [group for (group,) in listed]
+
+    parts = [
+        _fit_large(documents, vocabularies, by, groups, n_topics)
+        for groups in batched(large, LARGE_GROUPS_AT_ONCE)
+    ]
+    if n_groups > len(large) or not parts:
+        small = documents.where(_place_among(by, large).isNull())
+        parts.append(_fit_small(small, vocabularies, by, key, n_topics, n_groups - len(large)))
     return reduce(lambda topics, part: topics.unionByName(part), parts)
 
 
+def group_document_weights(
+    documents: DataFrame,
+    topics: DataFrame,
+    by: str,
+    key: str = "speech_id",
+    n_topics: int = N_TOPICS,
+) -> DataFrame:
+    """(by, key, concept, weight): the left singular vectors that go with each group's ``topics``."""
+    steps = F.zip_with("weights", "singular_values", lambda w, value: w * F.col("idf") / value)
+    # The mark gives a document without vocabulary terms its weights of 0.
+    marks = topics.where(F.col("term_id") == 0).select(
+        by, F.lit(DOCUMENT_MARK), F.array_repeat(F.lit(0.0), F.size("weights"))
+    )
+    per_occurrence = topics.select(by, "term", steps.alias("steps")).union(marks)
+    occurrences = documents.select(by, key, F.explode(marked("tokens")).alias("term"))
+    sums = F.array(*(F.sum(F.get("steps", concept)) for concept in range(n_topics)))
+    placed = checkpoint(
+        lookup_join(occurrences, per_occurrence, [by, "term"], spread_by=key)
+        .groupBy(by, key)
+        .agg(F.array_compact(sums).alias("weights"))
+    )
+    return placed.select(by, key, F.posexplode("weights").alias("concept", "weight"))
+
+
 def _fit_small(
-    documents: DataFrame, vocabularies: DataFrame, by: str, key: str, n_topics: int
+    documents: DataFrame, vocabularies: DataFrame, by: str, key: str, n_topics: int, n_groups: int
 ) -> DataFrame:
     occurrences = documents.select(by, F.col(key).alias("row"), F.explode("tokens").alias("term"))
-    weights = vocabularies.select(by, "term", "term_id", F.col("idf").alias("value"))
-    cells = lookup_join(occurrences, weights, [by, "term"], spread_by="row").drop("term")
-    factors = svd.decompose_each(cells, by, n_topics)
-    named = lookup_join(factors, weights.drop("value"), [by, "term_id"], spread_by=None)
+    terms = LookupTable(vocabularies.select(by, "term", "term_id", "idf"))
+    cells = terms.join(occurrences, [by, "term"], spread_by="row").select(
+        by, "row", "term_id", F.col("idf").alias("value")
+    )
+    factors = svd.decompose_each(cells, by, n_topics, n_groups)
+    named = terms.join(factors, [by, "term_id"], spread_by=None)
     return checkpoint(named.select(by, *_TOPIC_COLUMNS))
 
 

@@ -27,6 +27,35 @@ def estimated_bytes(table: DataFrame) -> int:
     return table.agg(total(width)).first()[0]
 
 
+class LookupTable:
+    """A table that has been measured, so it should be stored or cheap to compute.
+
+    A small one is broadcast. A large one is joined by a shuffle.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+        self._is_small = estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str | None
+    ) -> DataFrame:
+        """An inner or left join of ``rows`` to the table on ``keys``, with null as a value.
+
+        In a shuffle, each key's rows are salted by their ``spread_by`` column so that a hot key is
+        shared among tasks. Pass ``None`` only where keys cannot be hot.
+        """
+        table = self._table
+        if not self._is_small and spread_by is not None:
+            rows = rows.withColumn("_salt", bucket_of(spread_by, N_SALTS))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+            keys = [*keys, "_salt"]
+        twins = {key: f"_table_{key}" for key in keys}
+        table = table.withColumnsRenamed(twins).hint("broadcast" if self._is_small else "merge")
+        matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+        return rows.join(table, matches, how).drop("_salt", *twins.values())
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -35,21 +64,8 @@ def lookup_join(
     *,
     spread_by: str | None,
 ) -> DataFrame:
-    """An inner or left join of ``rows`` to ``table`` on ``keys``, with null as a value.
-
-    The table is measured first, so it should be stored or cheap to compute. A small one is
-    broadcast. A large one is shuffled, with each key's rows salted by their ``spread_by`` column
-    so that a hot key is shared among tasks. Pass ``None`` only where keys cannot be hot.
-    """
-    small = estimated_bytes(table) <= MAX_BROADCAST_BYTES
-    if not small and spread_by is not None:
-        rows = rows.withColumn("_salt", bucket_of(spread_by, N_SALTS))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
-        keys = [*keys, "_salt"]
-    twins = {key: f"_table_{key}" for key in keys}
-    table = table.withColumnsRenamed(twins).hint("broadcast" if small else "merge")
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(table, matches, how).drop("_salt", *twins.values())
+    """:meth:`LookupTable.join` for a table that is used once."""
+    return LookupTable(table).join(rows, keys, how, spread_by=spread_by)
 
 
 def with_group_values(
@@ -57,9 +73,8 @@ def with_group_values(
 ) -> DataFrame:
     """Add the columns of ``groups``, which has one row per ``by`` group, to the group's ``rows``.
 
-    Without ``by`` there is one group, and its values come from a scalar subquery.
+    Without ``by`` there is one group, and its values come from scalar subqueries.
     """
     if by:
         return lookup_join(rows, groups, by, spread_by=spread_by)
-    values = groups.select(F.struct(*groups.columns)).scalar()
-    return rows.withColumn("_group", values).select(*rows.columns, "_group.*")
+    return rows.withColumns({name: groups.select(name).scalar() for name in groups.columns})

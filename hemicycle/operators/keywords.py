@@ -46,6 +46,29 @@ def with_bag_sizes(bags: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup_join(bags.where(~is_mark()), checkpoint(sizes), keys, spread_by="term")
 
 
+def words_in_context(documents: DataFrame, key: str, keys: Sequence[str]) -> DataFrame:
+    """Compare each stored or cached document with all the others of its group.
+
+    ``n_terms`` counts its distinct terms and ``n_own_terms`` those that the group uses nowhere
+    else. ``n_speeches`` is the size of the group.
+    """
+    # A term is a document's own if the first and the last document to use it are the same.
+    users = (
+        documents.select(key, *keys, F.explode("tokens").alias("term"))
+        .groupBy(*keys, "term")
+        .agg(F.min(key).alias(key), F.max(key).alias("last_user"))
+    )
+    own = users.where(users[key] == users.last_user).groupBy(key).count()
+    lengths = documents.select(key, *keys, F.size(F.array_distinct("tokens")).alias("n_terms"))
+    sizes = checkpoint(documents.groupBy(*keys).agg(F.count("*").alias("n_speeches")))
+    n_own_terms = F.coalesce("count", F.lit(0)).cast("int")
+    return (
+        lookup_join(lengths, sizes, keys, spread_by=key)
+        .join(own.hint("merge"), key, "left")
+        .select(key, *keys, "n_speeches", "n_terms", n_own_terms.alias("n_own_terms"))
+    )
+
+
 def threshold_keywords(
     bags: DataFrame,
     keys: Sequence[str],
@@ -81,7 +104,7 @@ def threshold_keywords(
 def top_group_keywords(bags: DataFrame, keys: Sequence[str], n: int, max_df: float) -> DataFrame:
     """The ``n`` terms of highest TF-IDF ``score`` in each stored bag, out of all eligible terms."""
     eligible = with_idf(pooled_statistics(bags)).where(is_eligible(max_df)).select("term", "idf")
-    scored = lookup_join(bags, eligible, ["term"], spread_by=keys[0]).withColumn(
+    scored = lookup_join(bags, eligible, ["term"], spread_by=None).withColumn(
         "score", F.col("tf") * F.col("idf")
     )
     best = top_k(scored, n, keys, [at_decimals(scored.score).desc(), "term"], spread_by="term")

@@ -61,14 +61,18 @@ def estimate_distinct_terms(documents: DataFrame) -> DataFrame:
     Tokens are sketched once per speaker. The three levels merge those fixed-size sketches, so no
     term is ever shuffled.
     """
-    speakers = (
-        documents.select("political_party", "member_name", F.posexplode("tokens"))
-        .groupBy("political_party", "member_name")
-        .agg(
-            F.count_if(F.col("pos") == 0).alias("n_documents"),
-            F.count("*").alias("n_tokens"),
-            F.hll_sketch_agg("col", _SKETCH_BITS).alias("sketch"),
-        )
+    terms = documents.select(
+        "political_party",
+        "member_name",
+        # Spark sorts the rows to build many sketches, and a leading number makes that quick.
+        F.xxhash64("political_party", "member_name").alias("sort_key"),
+        F.size("tokens").alias("length"),
+        F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token))).alias("hashes"),
+    ).select("*", F.posexplode("hashes").alias("place", "hash"))
+    speakers = terms.groupBy("sort_key", "political_party", "member_name").agg(
+        F.count_if(terms.place == 0).alias("n_documents"),
+        F.sum(F.when(terms.place == 0, terms.length)).alias("n_tokens"),
+        F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
     )
     levels = F.create_map(
         F.lit("party"), "political_party", F.lit("member"), "member_name", F.lit("all"), F.lit(None)

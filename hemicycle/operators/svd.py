@@ -111,7 +111,7 @@ def decompose_side_by_side(
     return [search.result() for search in searches]
 
 
-def decompose_each(cells: DataFrame, by: str, count: int) -> DataFrame:
+def decompose_each(cells: DataFrame, by: str, count: int, n_groups: int) -> DataFrame:
     """Decompose many small matrices, each in the task that receives it.
 
     ``cells`` has the columns (by, row, term_id, value), and the caller bounds the cells of a
@@ -136,9 +136,6 @@ def decompose_each(cells: DataFrame, by: str, count: int) -> DataFrame:
     factors = "term_id int, weights array<double>, singular_values array<double>"
     schema = StructType([cells.schema[by], *StructType.fromDDL(factors)])
     # A stated number of tasks is not coalesced by size; these rows are few but costly.
-    spark = cells.sparkSession
-    n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        4 * spark.sparkContext.defaultParallelism,
-    )
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(2 * n_groups + 1, 8 * cores)
     return cells.repartition(n_tasks, by).groupBy(by).applyInArrow(solve, schema)

@@ -70,7 +70,7 @@ def fit_svms(
 
         def train(setting: tuple[float, str]) -> LinearSVCModel:
             penalty, party = setting
-            label = (F.col("political_party") == party).cast("double")
+            label = F.col("political_party").eqNullSafe(party).cast("double")
             trainer = LinearSVC(maxIter=iterations, regParam=penalty)
             return trainer.fit(examples.withColumn("label", label))
 

@@ -15,21 +15,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle.functions.numbers import at_decimals, place_of_largest
+from hemicycle.functions.numbers import SCORE_DECIMALS, at_decimals, place_of_largest
 from hemicycle.functions.tokens import terms_in_order
-from hemicycle.functions.vectors import array_norm, project
-from hemicycle.linalg.sparse import as_lists, from_lists
+from hemicycle.functions.vectors import array_norm, over_rows, project
+from hemicycle.linalg.sparse import SparseRows, as_lists, from_lists
 from hemicycle.operators import svd
 from hemicycle.operators.joins import lookup_join
 from hemicycle.operators.ranking import top_k
 from hemicycle.operators.similarity import exact_neighbours
 from hemicycle.operators.vocabulary import Vocabulary
 from hemicycle.settings import N_TOPIC_TERMS, N_TOPICS
-from hemicycle.sources.workspace import checkpoint
 
 # A vector shorter than this in topic space has no meaningful direction.
 MIN_PROFILE_LENGTH = 0.001
 
+# Fitting takes a dozen passes. Tasks with fewer cells than this cost more to start than to run.
+_MIN_CELLS_PER_TASK = 300_000
+
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
@@ -48,7 +50,8 @@ class TopicModel:
         min_gain: float = 0.0,
     ) -> TopicModel:
         """Fit exactly or, with ``min_gain``, only while a pass adds that share of energy."""
-        return cls(vocabulary, *svd.decompose(vectors, len(vocabulary), n_topics, min_gain))
+        rows = vectors.coalesce(2 + int(vocabulary.df.sum()) // _MIN_CELLS_PER_TASK)
+        return cls(vocabulary, *svd.decompose(rows, len(vocabulary), n_topics, min_gain))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
@@ -78,6 +81,20 @@ class TopicModel:
         scores = project("features", self.directions)
         return vectors.select(*keep, F.posexplode(scores).alias("concept", "score"))
 
+    def strongest(self, vectors: DataFrame, keep: Sequence[str], n: int) -> DataFrame:
+        """Each concept's ``n`` documents of highest ``score`` at six decimals, ties by ``keep``."""
+        directions = self.directions
+
+        def contending_scores(rows: SparseRows) -> np.ndarray:
+            """Rule out a document that ``n`` others of its own batch beat, sparing their sort."""
+            scores = rows.dots(directions).round(SCORE_DECIMALS) + 0.0
+            return np.where(scores >= np.sort(scores, axis=0)[-n:][:1], scores, np.nan)
+
+        scores = F.posexplode(over_rows(contending_scores, "array<double>", "features"))
+        contenders = vectors.select(*keep, scores.alias("concept", "score")).dropna(subset="score")
+        best = top_k(contenders, n, ["concept"], [F.desc("score"), *keep], spread_by=keep[0])
+        return best.select("concept", "rank", *keep, "score")
+
     def weights(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The scores over the singular values as ``weight``: the left singular vectors."""
         weights = project("features", self.directions / self.singular_values[:, None])
@@ -130,7 +147,7 @@ def closest_terms(model: TopicModel, spark: SparkSession, n: int) -> DataFrame:
     profile = F.zip_with("weights", "singular_values", lambda weight, value: weight * value)
     profiles = model.to_frame(spark).select("term_id", profile.alias("profile"))
     bearings = _with_unit_features(profiles).where(F.col("norm") > 0)
-    pairs = exact_neighbours(bearings, "term_id", len(model.singular_values), n, decimals=6)
+    pairs = exact_neighbours(bearings, "term_id", len(model.singular_values), n, SCORE_DECIMALS)
     named = model.vocabulary.look_up(pairs, "term_id").select(
         F.col("term").alias("own_term"), "rank", F.col("neighbour").alias("term_id"), "similarity"
     )

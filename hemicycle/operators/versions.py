@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import lookup_join
+from hemicycle.operators.joins import LookupTable
 from hemicycle.operators.ranking import top_k
 
 # What a correction replaces in an archived speech.
 CORRECTED_COLUMNS = ("member_name", "political_party", "parliamentary_period", "cleaned_speech")
 
+MIN_FILES_TO_NARROW = 256
+MAX_NAMED_FILES = 20_000
+
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
     """The current delivery of each speech. Each task forwards one row per speech at most."""
@@ -23,13 +26,32 @@ def as_first_versions(archive: DataFrame) -> DataFrame:
     )
 
 
+def find_speeches(table: DataFrame, ids: LookupTable) -> DataFrame:
+    """The rows of a stored table whose ``speech_id`` is among ``ids``.
+
+    In a table of many files, the ids alone are scanned first. Texts are then read only from the
+    files that hold a match, unless those are too many to name.
+    """
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return ids.join(rows, ["speech_id"], "left_semi", spread_by=None)
+
+    if len(table.inputFiles()) >= MIN_FILES_TO_NARROW:
+        file = F.col("_metadata.file_path")
+        holders = matching(table.select("speech_id", file)).select("file_path").distinct()
+        paths = [path for (path,) in holders.take(MAX_NAMED_FILES + 1)]
+        if len(paths) <= MAX_NAMED_FILES:
+            table = table.where(file.isin(paths))
+    return matching(table)
+
+
 def signed_changes(known: DataFrame, offered: DataFrame) -> DataFrame:
-    """What stored :func:`latest_versions` change among the ``known`` versions.
+    """What :func:`latest_versions` change among the ``known`` versions of those speeches.
 
     An offered version newer than all known ones has ``sign`` 1, and the version it replaces has
     ``sign`` -1. Repeated and outdated offers give no rows.
     """
-    rivals = _among(known, offered).withColumn("sign", F.lit(-1))
+    rivals = known.withColumn("sign", F.lit(-1))
     newest_first = Window.partitionBy("speech_id").orderBy(*_newest_first(), "sign")
     is_change = (F.first("sign").over(newest_first) == 1) & (F.row_number().over(newest_first) <= 2)
     versions = offered.withColumn("sign", F.lit(1)).unionByName(rivals)
@@ -44,17 +66,13 @@ def upserts(table: DataFrame, offered: DataFrame) -> DataFrame:
     """
     version = F.struct("sent_at", "delivery_id")
     carried = [*CORRECTED_COLUMNS, "sent_at", "delivery_id"]
-    held = _among(table.withColumn("held_version", version).drop(*carried), offered)
+    found = find_speeches(table, LookupTable(offered.select("speech_id")))
+    held = found.withColumn("held_version", version).drop(*carried)
     paired = offered.select("speech_id", *carried).join(held.hint("merge"), "speech_id", "left")
     origin = F.when(paired.origin.isin("kept", "updated"), "updated").otherwise("inserted")
     newer = paired.where(paired.held_version["sent_at"].isNull() | (version > paired.held_version))
     return newer.withColumn("origin", origin).select(*table.columns)
 
 
-def _among(versions: DataFrame, offered: DataFrame) -> DataFrame:
-    ids = offered.select("speech_id")
-    return lookup_join(versions, ids, ["speech_id"], "left_semi", spread_by=None)
-
-
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("sent_at"), F.desc_nulls_last("delivery_id")]

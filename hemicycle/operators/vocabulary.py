@@ -25,6 +25,8 @@ from hemicycle.operators.ranking import top_k
 from hemicycle.settings import VocabularyRule
 from hemicycle.sources.workspace import cached, checkpoint
 
+MAX_TERMS_IN_ONE_TASK = 1_000_000
+
 
 def term_statistics(
     documents: DataFrame, by: Sequence[str] = (), weight: str | None = None
@@ -75,16 +77,25 @@ def select_vocabulary(
     statistics: DataFrame, rule: VocabularyRule, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each group's vocabulary: the rows of :func:`with_idf` it keeps, with ``term_id`` from 0."""
-    eligible = with_idf(statistics, by).where(is_eligible(rule.max_df))
-    order = [F.desc("cf"), "term"]
     if by:
-        chosen = top_k(eligible, rule.size, by, order, spread_by="term")
+        eligible = with_idf(statistics, by).where(is_eligible(rule.max_df))
+        is_large = statistics.count() > MAX_TERMS_IN_ONE_TASK
+        chosen = top_k(eligible, rule.size, by, _commonest_first(), "term" if is_large else None)
     else:
         # The chosen terms are one bounded group; what they have in common is N.
-        chosen = top_k(eligible.orderBy(*order).limit(rule.size), rule.size, ["n_documents"], order)
+        chosen = top_k(_commonest(statistics, rule), rule.size, ["n_documents"], _commonest_first())
     return chosen.withColumn("term_id", F.col("rank") - 1).drop("rank")
 
 
+def _commonest(statistics: DataFrame, rule: VocabularyRule) -> DataFrame:
+    eligible = with_idf(statistics).where(is_eligible(rule.max_df))
+    return eligible.orderBy(_commonest_first()).limit(rule.size)
+
+
+def _commonest_first() -> list[Column]:
+    return [F.desc("cf"), F.asc("term")]
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The vocabulary of one corpus. Its rule bounds its size, so it can go to every task."""
@@ -100,11 +111,13 @@ class Vocabulary:
     @classmethod
     def select(cls, statistics: DataFrame, rule: VocabularyRule) -> Vocabulary:
         """The vocabulary that ``rule`` picks from stored :func:`term_statistics`."""
-        return cls.from_table(select_vocabulary(statistics, rule).toArrow())
+        return cls.from_table(_commonest(statistics, rule).toArrow())
 
     @classmethod
     def from_table(cls, table: pa.Table) -> Vocabulary:
-        table = table.sort_by("term_id")
+        """From rows of (term, df, idf), in their order or in that of a ``term_id`` column."""
+        if "term_id" in table.column_names:
+            table = table.sort_by("term_id")
         return cls(table["term"].to_pylist(), table["df"].to_numpy(), table["idf"].to_numpy())
 
     def to_table(self) -> pa.Table:

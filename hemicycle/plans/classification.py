@@ -53,7 +53,7 @@ def naive_bayes_model(
     """The priors and term likelihoods of the party model, which is saved for reuse."""
     inputs = Inputs(spark, data_dir)
     model = NaiveBayes.fit(inputs.party_documents(), inputs.parties, is_training())
-    model.save(output_folder(spark, output_dir, "party-model").path)
+    model.save((output_folder(spark, output_dir, "party-model") / "model").path)
     return model.describe().drop("term_id", "lead")
 
 

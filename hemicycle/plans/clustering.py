@@ -1,16 +1,16 @@
 """Clusters of speeches and of members, their quality, and who is in them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hemicycle.functions.parties import position_in
 from hemicycle.functions.vectors import norm
-from hemicycle.operators import cluster_reports, clustering
+from hemicycle.operators import cluster_reports
 from hemicycle.operators.bisection import bisect
+from hemicycle.operators.clustering import sweep, with_distances, with_silhouettes
 from hemicycle.operators.features import minmax_stretch, unit_length
 from hemicycle.operators.keywords import vectorise_groups
 from hemicycle.operators.similarity import nearest_neighbours
-from hemicycle.operators.vocabulary import Vocabulary, vectorise
+from hemicycle.operators.vocabulary import vectorise
 from hemicycle.plans.inputs import Inputs
 from hemicycle.plans.topics import archive_topics
 from hemicycle.settings import CLUSTER_VOCABULARY, MEMBER_VOCABULARY, SPEAKER
@@ -23,10 +23,8 @@ def speech_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The cluster numbers that occur and the mean silhouette are appended to a JSON report.
     """
-    clustered, vocabulary = _cluster_speeches(spark, data_dir, *SPEAKER)
-    scored = checkpoint(
-        clustering.with_silhouettes(clustered, vocabulary.width, ["speech_id", *SPEAKER])
-    )
+    clustered = _clustered_speeches(spark, data_dir, *SPEAKER)
+    scored = checkpoint(with_silhouettes(clustered, ["speech_id", *SPEAKER]))
     report = output_folder(spark, output_dir, "cluster-quality")
     cluster_reports.quality(scored).write.json(report.path, mode="append", ignoreNullFields=False)
     return scored
@@ -48,106 +46,93 @@ def cluster_party_report(
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's size, its speeches with a party, and its spread."""
-    clustered, vocabulary = _cluster_speeches(spark, data_dir, "political_party")
-    return cluster_reports.summary(clustered, vocabulary.width)
+    return cluster_reports.summary(_clustered_speeches(spark, data_dir, "political_party"))
+
+
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean silhouette of each cluster and of all speeches, which shows the weak clusters."""
+    scored = with_silhouettes(_clustered_speeches(spark, data_dir), [])
+    return cluster_reports.mean_silhouettes(scored, "cluster")
 
 
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's centre as ranked terms, by which the cluster can be named."""
-    return cluster_reports.centre_terms(*_cluster_speeches(spark, data_dir))
+    vectors, vocabulary = Inputs(spark, data_dir).speech_vectors()
+    return cluster_reports.centre_terms(bisect(vectors), vocabulary)
 
 
 def cluster_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct members and parties present in each cluster."""
-    clustered, _ = _cluster_speeches(spark, data_dir, *SPEAKER)
-    return cluster_reports.rosters(clustered)
+    return cluster_reports.rosters(_clustered_speeches(spark, data_dir, *SPEAKER))
 
 
 def cluster_speech_listing(
     spark: SparkSession, data_dir: str, cluster: int | None = None
 ) -> DataFrame:
     """The speeches of all clusters, or of one ``cluster``, in one overall order by party."""
-    clustered, _ = _cluster_speeches(spark, data_dir, *SPEAKER)
-    return cluster_reports.listing(clustered, cluster)
+    return cluster_reports.listing(_clustered_speeches(spark, data_dir, *SPEAKER), cluster)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, max_k: int = 8) -> DataFrame:
     """The groupings into 2 to ``max_k`` clusters and their silhouettes, for choosing a number."""
-    vectors, vocabulary = _speech_vectors(spark, data_dir)
-    return clustering.sweep(vectors, vocabulary.width, "speech_id", range(2, max_k + 1))
+    vectors, _ = Inputs(spark, data_dir).speech_vectors()
+    return sweep(vectors, "speech_id", range(2, max_k + 1))
 
 
 def unit_length_speech_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeches clustered by subject rather than by length: every vector is scaled to length 1."""
-    vectors, vocabulary = _speech_vectors(spark, data_dir)
+    vectors, _ = Inputs(spark, data_dir).speech_vectors()
     scaled = unit_length(vectors.withColumn("norm", norm("features")))
-    clustered = bisect(scaled)
-    return clustering.with_distances(clustered, vocabulary.width, ["speech_id", "norm"])
+    return with_distances(bisect(scaled), ["speech_id", "norm"])
 
 
 def scaled_speech_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeches clustered with every feature rescaled to -1..1, so that no word dominates."""
-    vectors, vocabulary = _speech_vectors(spark, data_dir)
-    clustered = bisect(minmax_stretch(vectors, vocabulary.width))
-    return clustering.with_distances(clustered, vocabulary.width, ["speech_id"])
+    vectors, vocabulary = Inputs(spark, data_dir).speech_vectors()
+    return with_distances(bisect(minmax_stretch(vectors, vocabulary.width)), ["speech_id"])
 
 
 def concept_space_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeches clustered by their direction in the archive's topic space."""
     vectors, model = archive_topics(Inputs(spark, data_dir))
-    bearings = checkpoint(model.bearings(vectors, ["speech_id"]))
-    return bisect(bearings).drop("features")
+    return bisect(checkpoint(model.bearings(vectors, ["speech_id"]))).drop("features")
 
 
 def party_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the focus parties themselves separate, as a yardstick for learned clusters."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.party_documents()
-    vectors, vocabulary = vectorise(documents, CLUSTER_VOCABULARY, ["political_party"])
+    vectors, _ = vectorise(inputs.party_documents(), CLUSTER_VOCABULARY, ["political_party"])
     by_party = vectors.withColumn("cluster", position_in(inputs.parties))
-    parties = checkpoint(
-        clustering.with_silhouettes(by_party, vocabulary.width, ["political_party"])
-        .groupBy("political_party")
-        .agg(F.count("*").alias("n_documents"), F.avg("silhouette").alias("silhouette"))
-    )
-    overall = parties.agg(F.sum(F.col("silhouette") * F.col("n_documents")) / F.sum("n_documents"))
-    return parties.withColumn("overall_silhouette", overall.scalar())
+    scored = with_silhouettes(by_party, ["political_party"])
+    return cluster_reports.mean_silhouettes(scored, "political_party")
 
 
 def member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named speakers grouped by the words they use, to compare the groups with party lines."""
     documents = Inputs(spark, data_dir).model_documents(*SPEAKER).dropna(subset="member_name")
-    vectors, vocabulary = vectorise_groups(documents, SPEAKER, MEMBER_VOCABULARY)
-    clustered = bisect(unit_length(vectors))
-    return clustering.with_distances(clustered, vocabulary.width, [*SPEAKER, "n_speeches"])
+    vectors, _ = vectorise_groups(documents, SPEAKER, MEMBER_VOCABULARY)
+    return with_distances(bisect(unit_length(vectors)), [*SPEAKER, "n_speeches"])
 
 
 def similar_members(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For each member, the members whose wording is most alike."""
     documents = Inputs(spark, data_dir).model_documents("member_name").dropna(subset="member_name")
     vectors, vocabulary = vectorise_groups(documents, ["member_name"], MEMBER_VOCABULARY)
-    members = unit_length(vectors.where(norm("features") > 0))
+    members = unit_length(vectors.where(norm("counts") > 0))
     neighbours = nearest_neighbours(members, "member_name", vocabulary.width, n)
-    return neighbours.where(neighbours.similarity > 0).withColumnRenamed(
-        "neighbour", "similar_member"
-    )
-
-
-def _speech_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
-    return vectorise(Inputs(spark, data_dir).model_documents(), CLUSTER_VOCABULARY, ["speech_id"])
+    alike = neighbours.where(neighbours.similarity > 0)
+    return alike.withColumnRenamed("neighbour", "similar_member")
 
 
-def _cluster_speeches(
-    spark: SparkSession, data_dir: str, *columns: str
-) -> tuple[DataFrame, Vocabulary]:
-    documents = Inputs(spark, data_dir).model_documents(*columns)
-    return clustering.cluster_documents(documents, ["speech_id", *columns])
+def _clustered_speeches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    vectors, _ = Inputs(spark, data_dir).speech_vectors(*columns)
+    return bisect(vectors)
 
 
 def _publish_counts(
     spark: SparkSession, data_dir: str, column: str, output_dir: str | None
 ) -> DataFrame:
-    clustered, _ = _cluster_speeches(spark, data_dir, *SPEAKER)
+    clustered = _clustered_speeches(spark, data_dir, *SPEAKER)
     report = checkpoint(cluster_reports.speeches_per(clustered, column))
     sinks.write_cluster_report(report, output_folder(spark, output_dir, "cluster-report").path)
     return report

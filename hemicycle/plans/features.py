@@ -22,15 +22,13 @@ def shard_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speech_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts and TF-IDF weights of the whole archive over one shared vocabulary."""
-    documents = Inputs(spark, data_dir).model_documents()
-    vectors, vocabulary = vectorise(documents, CLUSTER_VOCABULARY, ["speech_id"])
+    vectors, vocabulary = Inputs(spark, data_dir).speech_vectors()
     return features.tfidf_rows(vectors, vocabulary, "speech_id")
 
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weights rescaled to -1..1 per term. Terms a speech lacks are -1 and not listed."""
-    documents = Inputs(spark, data_dir).model_documents()
-    vectors, vocabulary = vectorise(documents, CLUSTER_VOCABULARY, ["speech_id"])
+    vectors, vocabulary = Inputs(spark, data_dir).speech_vectors()
     return features.minmax_rows(vectors, vocabulary, "speech_id")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle.operators.cleaning import StopList, prepare_documents
 from hemicycle.operators.selection import of_parties
-from hemicycle.settings import MIN_MODEL_TOKEN_LENGTH
+from hemicycle.operators.vocabulary import Vocabulary, vectorise
+from hemicycle.settings import CLUSTER_VOCABULARY, MIN_MODEL_TOKEN_LENGTH
 from hemicycle.sources import tables
 from hemicycle.sources.workspace import spread
 
@@ -53,3 +54,8 @@ class Inputs:
     def party_documents(self, *columns: str) -> DataFrame:
         """The model documents of the focus parties, with ``political_party``."""
         return of_parties(self.model_documents("political_party", *columns), self.parties)
+
+    def speech_vectors(self, *columns: str) -> tuple[DataFrame, Vocabulary]:
+        """The model documents as TF-IDF vectors over the vocabulary that clustering uses."""
+        keep = ["speech_id", *columns]
+        return vectorise(self.model_documents(*columns), CLUSTER_VOCABULARY, keep)

@@ -7,7 +7,7 @@ from hemicycle.operators.vocabulary import vectorise
 from hemicycle.plans.inputs import Inputs
 from hemicycle.settings import KEYWORD_VOCABULARY, SPEAKER, TOPIC_VOCABULARY
 from hemicycle.sources import sinks
-from hemicycle.sources.workspace import checkpoint, output_folder
+from hemicycle.sources.workspace import cached, checkpoint, output_folder
 
 
 def shard_member_keywords(
@@ -41,6 +41,16 @@ def member_party_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.with_bag_sizes(bags, SPEAKER)
 
 
+def speech_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a speech's words its speaker uses in no other speech.
+
+    A high share in the speech of a frequent speaker marks a new subject, or a wrong attribution.
+    """
+    documents = Inputs(spark, data_dir).topic_documents(*SPEAKER)
+    with cached(documents.select("speech_id", *SPEAKER, "tokens")) as tokenised:
+        return checkpoint(keywords.words_in_context(tokenised, "speech_id", SPEAKER))
+
+
 def party_period_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The most characteristic words of each party in each parliamentary period."""
     keys = ["political_party", "parliamentary_period"]

@@ -24,6 +24,19 @@ sized AS (
 SELECT member_name, political_party, term, count(*) AS tf, n_speeches, n_tokens
 FROM (SELECT * EXCLUDE (spoken), unnest(spoken) AS term FROM sized) GROUP BY ALL"""
 
+SPEECH_NOVELTY = f"""
+WITH {documents()},
+terms AS (
+    SELECT speech_id, member_name, political_party,
+        count(*) OVER (PARTITION BY member_name, political_party) AS n_speeches,
+        unnest(list_distinct(tokens)) AS term
+    FROM documents
+),
+used AS (SELECT *, count(*) OVER (PARTITION BY member_name, political_party, term) AS n FROM terms)
+SELECT speech_id, member_name, political_party, n_speeches, count(*)::INT AS n_terms,
+    (count(*) FILTER (n = 1))::INT AS n_own_terms
+FROM used GROUP BY ALL"""
+
 PARTY_PERIOD_KEYWORDS = f"""
 WITH {documents(_DATED_PARTY_SPEECHES)},
 {tfidf(None, 30, unit="[political_party, parliamentary_period]")}

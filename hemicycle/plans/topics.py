@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.functions.numbers import at_decimals
 from hemicycle.operators import topics
 from hemicycle.operators.cleaning import prepare_documents
-from hemicycle.operators.group_topics import fit_group_topics
-from hemicycle.operators.ranking import top_k
+from hemicycle.operators.group_topics import fit_group_topics, group_document_weights
 from hemicycle.operators.topics import TopicModel
 from hemicycle.operators.versions import latest_versions
 from hemicycle.operators.vocabulary import vectorise
 from hemicycle.plans.inputs import Inputs
 from hemicycle.settings import SPEAKER, TOPIC_VOCABULARY
 from hemicycle.sources import sinks
-from hemicycle.sources.workspace import checkpoint, output_folder
+from hemicycle.sources.workspace import cached, checkpoint, output_folder
 
 
 def shard_topics(
@@ -24,7 +22,7 @@ def shard_topics(
 
     They are published as one JSON line per topic, in a folder for each shard.
     """
-    fitted = fit_group_topics(Inputs(spark, data_dir).topic_documents("shard"), "shard")
+    fitted = _topics_per(Inputs(spark, data_dir), "shard")
     leading = checkpoint(topics.leading_terms(fitted, ["shard"]))
     output = output_folder(spark, output_dir, "topics")
     sinks.write_json(topics.topic_records(leading, ["shard"]), output.path, "shard", mode)
@@ -34,23 +32,30 @@ def shard_topics(
 def period_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of each parliamentary period, each as one readable line of terms."""
     period = "parliamentary_period"
-    documents = Inputs(spark, data_dir).topic_documents(period).dropna(subset=period)
-    leading = topics.leading_terms(fit_group_topics(documents, period), [period])
+    leading = topics.leading_terms(_topics_per(Inputs(spark, data_dir), period), [period])
     return topics.topic_labels(leading, [period])
 
 
 def cross_shard_topic_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics followed through the archive: each shard's matched to those of the next shard."""
-    fitted = fit_group_topics(Inputs(spark, data_dir).topic_documents("shard"), "shard")
+    fitted = _topics_per(Inputs(spark, data_dir), "shard")
     return topics.match_successive_topics(fitted, "shard")
 
 
+def shard_speech_concept_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every speech placed in the topic space of its own shard."""
+    documents = Inputs(spark, data_dir).topic_documents("shard")
+    with cached(documents.select("shard", "speech_id", "tokens")) as tokenised:
+        fitted = fit_group_topics(tokenised, "shard")
+        return group_document_weights(tokenised, fitted, "shard")
+
+
 def corpus_topic_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every term's weight in the archive's ten topics. The model is saved for reuse."""
     _, model = archive_topics(Inputs(spark, data_dir))
-    model.save(spark, output_folder(spark, output_dir, "topic-model").path)
+    model.save(spark, (output_folder(spark, output_dir, "topic-model") / "model").path)
     return topics.concept_terms(model.to_frame(spark)).drop("term_id")
 
 
@@ -75,10 +80,7 @@ def speech_concept_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_top_speeches(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The speeches that express each archive topic most strongly."""
     vectors, model = archive_topics(Inputs(spark, data_dir), *SPEAKER)
-    scores = model.scores(vectors, ["speech_id", *SPEAKER])
-    scores = scores.withColumn("score", at_decimals(scores.score))
-    best = top_k(scores, n, ["concept"], [F.desc("score"), "speech_id"], spread_by="speech_id")
-    return best.select("concept", "rank", "speech_id", *SPEAKER, "score")
+    return model.strongest(vectors, ["speech_id", *SPEAKER], n)
 
 
 def party_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def fold_in_new_speeches(
     The model saved in ``output_dir`` is used. If there is none yet, it is fitted and saved first.
     """
     inputs = Inputs(spark, data_dir)
-    saved = output_folder(spark, output_dir, "topic-model")
+    saved = output_folder(spark, output_dir, "topic-model") / "model"
     saved.publish(lambda path: archive_topics(inputs)[1].save(spark, path))
     model = TopicModel.load(spark, saved.path)
     documents = prepare_documents(latest_versions(inputs.feed()), inputs.stop_list)
@@ -118,3 +120,9 @@ def archive_topics(inputs: Inputs, *columns: str) -> tuple[DataFrame, TopicModel
     documents = inputs.topic_documents(*columns)
     vectors, vocabulary = vectorise(documents, TOPIC_VOCABULARY, ["speech_id", *columns])
     return vectors, TopicModel.fit(vectors, vocabulary)
+
+
+def _topics_per(inputs: Inputs, by: str) -> DataFrame:
+    documents = inputs.topic_documents(by).dropna(subset=by)
+    with cached(documents.select(by, "speech_id", "tokens")) as tokenised:
+        return fit_group_topics(tokenised, by)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -49,9 +50,14 @@ class Folder:
         system, path = self._locate()
         system.mkdirs(path)
 
-    def staging(self) -> Folder:
-        """An unused location inside this folder that readers of the folder do not see."""
-        return self / f"_staging-{uuid4().hex}"
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new location inside this folder, unseen by its readers and gone after the block."""
+        staged = self / f"_staging-{uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            OwnFolder(staged).remove()
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
@@ -62,14 +68,14 @@ class Folder:
         if not system.rename(path, target._locate()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def publish(self, write: Callable[[str], object]) -> Publication | None:
+    def publish(self, write: Callable[[str], object]) -> OwnFolder | None:
         """Create this folder with ``write(path)``. Does nothing if it is already there."""
         if self.exists():
             return None
-        staged = self.parent.staging()
-        write(staged.path)
-        staged.move_to(self)
-        return Publication(self)
+        with self.parent.staging() as staged:
+            write(staged.path)
+            staged.move_to(self)
+        return OwnFolder(self)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Read the folder as Parquet. A known ``schema`` spares the look at the files."""
@@ -83,11 +89,11 @@ class Folder:
 
 
 @dataclass(frozen=True)
-class Publication:
+class OwnFolder:
     """A folder that this run created. No other kind of folder can be removed."""
 
     folder: Folder
 
-    def withdraw(self) -> None:
+    def remove(self) -> None:
         system, path = self.folder._locate()
         system.delete(path, True)

@@ -1,9 +1,11 @@
 """Following the feed: Parquet files of deliveries that appear in an inbox folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,13 +59,13 @@ class FeedJob(ABC):
         else:
             deliveries = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
         if self.drops_repeats:
-            deliveries = deliveries.dropDuplicates(["delivery_id"])
+            deliveries = drop_repeats(deliveries)
         writer = (
             deliveries.writeStream.foreachBatch(self._handle)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _default_settings(self.spark, _STATE_SETTINGS if self.drops_repeats else {}):
             return writer.start()
 
     def backfill(self, feed: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
@@ -87,6 +89,18 @@ class FeedJob(ABC):
             self.process(deliveries, batch_id + 1)
 
 
+def drop_repeats(deliveries: DataFrame) -> DataFrame:
+    """Pass each delivery of a stream on once, however often and however late it comes again."""
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
+
+    # On a stream, dropDuplicates does nothing before its shuffle. Left to itself it would send
+    # all copies of a much repeated delivery to one task.
+    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates(["delivery_id"])
+
+
 def _write_spans(feed: DataFrame, n_spans: int, path: str) -> None:
     second = F.timestamp_diff("second", F.to_timestamp_ntz(F.lit("1970-01-01")), F.col("sent_at"))
     first, last = feed.agg(F.min(second), F.max(second) + 1).first()

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators import cleaning, group_topics, joins, similarity, svd
+from hemicycle.operators import cleaning, group_topics, joins, similarity, svd, versions, vocabulary
 from hemicycle.operators.ranking import top_k
 from hemicycle.operators.topics import concept_terms
 from hemicycle.plans import classification, corpus, features, keywords, maintenance, streams
@@ -44,6 +44,32 @@ def test_a_long_stop_list_is_joined(spark, parliament, monkeypatch, analysis):
     assert_matches_sql(analysis(spark, parliament), STATEMENTS[analysis], parliament)
 
 
+def test_many_terms_are_ranked_in_heats(spark, parliament, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_TERMS_IN_ONE_TASK", 0)
+    analysis = features.shard_vocabularies
+    assert_matches_sql(analysis(spark, parliament), STATEMENTS[analysis], parliament)
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [maintenance.merge_speech_feed, maintenance.refresh_vocabulary, streams.stream_term_statistics],
+)
+def test_replaced_speeches_are_found_file_by_file(spark, parliament, monkeypatch, tmp_path, analysis):
+    monkeypatch.setattr(versions, "MIN_FILES_TO_NARROW", 1)
+    for _ in range(2):
+        result = analysis(spark, parliament, str(tmp_path / "ά 100% odd name"))
+        assert_matches_sql(result, STATEMENTS[analysis], parliament)
+
+
+def test_only_files_with_a_wanted_speech_are_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(versions, "MIN_FILES_TO_NARROW", 1)
+    spark.range(0, 80, 1, 8).toDF("speech_id").write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    found = versions.find_speeches(table, joins.LookupTable(spark.range(3, 5).toDF("speech_id")))
+    assert found.rdd.getNumPartitions() == 1
+    assert_same_rows(found, [(3,), (4,)])
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rows = spark.range(400_000).select("id", F.md5(F.bin("id")), (F.col("id") < 0).alias("key"))

@@ -17,7 +17,7 @@ def test_a_job_takes_its_locations_and_a_text_stop_list(spark, parliament, tmp_p
         ]
     )
     assert "new_term_id" in capsys.readouterr().out
-    stored = spark.read.parquet(f"{tmp_path}/statistics/terms/step=1")
+    stored = spark.read.parquet(f"{tmp_path}/statistics/terms/totals/step=1")
     assert stored.where("term IN ('the', 'of', 'chair')").select("term").collect() == [("chair",)]
 
 

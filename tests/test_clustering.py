@@ -120,6 +120,17 @@ def test_cluster_summary(spark, data_dir, standard):
     assert_same_rows(clustering.cluster_summary(spark, data_dir), expected, 1e-7)
 
 
+def test_cluster_silhouettes(spark, data_dir, standard):
+    def mean(rows: list[dict]) -> float | None:
+        return np.mean([row["silhouette"] for row in rows]) if standard.clusters.any() else None
+
+    expected = [
+        (cluster, len(rows), mean(rows), mean(standard.rows))
+        for cluster, rows in plain.grouped(standard.rows, "cluster").items()
+    ]
+    assert_same_rows(clustering.cluster_silhouettes(spark, data_dir), expected)
+
+
 def test_cluster_centres(spark, data_dir, standard):
     expected = []
     for cluster, mean in enumerate(plain.cluster_means(standard.matrix, standard.clusters)):

@@ -110,7 +110,7 @@ def test_a_later_merge_rewrites_only_the_shards_it_changes(spark, parliament, tm
 def test_statistics_refreshed_in_loads_equal_a_fresh_fit(spark, parliament, loads, tmp_path):
     archive, stop_words = f"{parliament}/speeches.parquet", f"{parliament}/stop_words.parquet"
     output = str(tmp_path / "statistics")
-    with stopped_before_publishing("terms/step=1"):
+    with stopped_before_publishing("terms/totals/step=1"):
         corpus_statistics.run(spark, archive, loads[0], stop_words, output)
     for load in reversed(loads):
         refreshed = corpus_statistics.run(spark, archive, load, stop_words, output)

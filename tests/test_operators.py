@@ -113,7 +113,7 @@ def test_accuracy_and_weighted_f1(spark):
 
 def test_four_pairs_become_four_clusters(spark):
     clustered = bisect(points(spark, 1, 2, 11, 12, 101, 102, 111, 112).checkpoint())
-    assert sorted(Centres.measure(clustered, 1).means.ravel()) == [1.5, 11.5, 101.5, 111.5]
+    assert sorted(Centres.measure(clustered).means.ravel()) == [1.5, 11.5, 101.5, 111.5]
 
 
 def test_clusters_do_not_depend_on_partitioning(spark):
@@ -125,7 +125,7 @@ def test_clusters_do_not_depend_on_partitioning(spark):
 
 def test_silhouette_agrees_with_mllib_and_a_lone_point_scores_zero(spark):
     clustered = points(spark, 0, 1, 4, 5, 10).withColumn("cluster", (F.col("x") / 4).cast("int"))
-    scores = dict(clustered.select("x", Centres.measure(clustered, 1).silhouette()).collect())
+    scores = dict(clustered.select("x", Centres.measure(clustered).silhouette()).collect())
     assert scores[10] == 0
     mean = ClusteringEvaluator(predictionCol="cluster").evaluate(clustered)
     assert np.mean(list(scores.values())) == pytest.approx(mean) == 0.748488

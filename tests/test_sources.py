@@ -71,20 +71,21 @@ def test_keyword_files_survive_reading_back(spark, tmp_path):
     assert_same_rows(spark.read.json(as_json, columns), rows * 2)
 
 
-def test_running_totals_take_each_step_once_and_tidy_only_their_own(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("rewrite_every", "totals_left", "additions_left"), [(1, [1, 6, 7], []), (3, [3, 6], [1, 4, 5, 7])]
+)
+def test_running_totals_take_each_step_once_and_tidy_only_their_own(
+    spark, tmp_path, rewrite_every, totals_left, additions_left
+):
     folder, schema = Folder(spark, str(tmp_path)), "term string, cf bigint"
-
-    def add(totals: RunningTotals, step: int, **amounts: int) -> None:
-        totals.add(workspace.small_frame(spark, amounts.items(), schema), step)
-
-    add(RunningTotals(folder, schema, ["term"]), 1, tax=2, law=1)
-    restarted = RunningTotals(folder, schema, ["term"])
-    add(restarted, 1, tax=2, law=1)
-    add(restarted, 2, law=-1)
-    add(restarted, 3, tax=1)
-    add(restarted, 4)
-    assert restarted.read().collect() == [("tax", 3)]
-    assert finished_steps(folder) == [1, 3, 4]
+    steps = [{"tax": 2, "law": 1}, {"law": -1}, {"tax": 1}, {}, {"sea": 1}, {"tax": 1}, {"sea": -1}]
+    for n_steps in (1, 7):
+        totals = RunningTotals(folder, schema, ["term"], rewrite_every)
+        for step, amounts in enumerate(steps[:n_steps], 1):
+            totals.add(workspace.small_frame(spark, amounts.items(), schema), step)
+    assert totals.read().collect() == [("tax", 4)]
+    assert finished_steps(folder / "totals") == totals_left
+    assert finished_steps(folder / "additions") == additions_left
 
 
 def test_a_published_folder_is_never_replaced(spark, tmp_path):
@@ -93,7 +94,7 @@ def test_a_published_folder_is_never_replaced(spark, tmp_path):
     assert not target.publish(spark.range(5).write.parquet)
     assert target.read().count() == 1
     with pytest.raises(FileExistsError):
-        target.staging().move_to(target)
+        (target.parent / "other").move_to(target)
 
 
 def test_intermediate_data_goes_to_the_configured_shared_folder(spark):

@@ -85,8 +85,7 @@ def test_job_summary_counts_what_each_shard_produced(spark, data_dir, tmp_path):
 
 @pytest.mark.tables("parliament", "handful", "monotone", "sf0.01")
 def test_corpus_topic_model_and_its_saved_copy(spark, data_dir, tmp_path):
-    saved = str(tmp_path / "model")
-    found = records(topics.corpus_topic_model(spark, data_dir, saved))
+    found = records(topics.corpus_topic_model(spark, data_dir, str(tmp_path)))
     fit = plain.archive_topics(data_dir)
     settled = fit.settled
     assert len(found) == fit.directions.size
@@ -99,7 +98,7 @@ def test_corpus_topic_model_and_its_saved_copy(spark, data_dir, tmp_path):
         ],
         1e-8,
     )
-    model = TopicModel.load(spark, saved)
+    model = TopicModel.load(spark, str(tmp_path / "model"))
     assert model.vocabulary.terms == fit.space.terms
     assert np.allclose(model.vocabulary.idf, fit.space.idf)
     assert np.allclose(model.singular_values, fit.values)
@@ -109,22 +108,28 @@ def test_corpus_topic_model_and_its_saved_copy(spark, data_dir, tmp_path):
 
 def test_speech_concept_weights(spark, data_dir):
     fit = plain.archive_topics(data_dir)
-    assert_weights(topics.speech_concept_weights(spark, data_dir), fit, fit.documents)
+    assert_weights(records(topics.speech_concept_weights(spark, data_dir)), fit, fit.documents)
 
 
 @pytest.mark.tables("parliament", "monotone")
 def test_fold_in_new_speeches(spark, data_dir):
     current = plain.current_versions(plain.table(data_dir, "speech_feed"))
-    found = topics.fold_in_new_speeches(spark, data_dir)
+    found = records(topics.fold_in_new_speeches(spark, data_dir))
     assert_weights(found, plain.archive_topics(data_dir), plain.documents(data_dir, 0, current))
 
 
-def assert_weights(frame, fit: plain.Topics, documents: list[dict]) -> None:
-    weights = fit.space.matrix(documents) @ fit.directions.T / fit.values
-    found, settled = records(frame), fit.settled
+def test_shard_speech_concept_weights(spark, data_dir):
+    found = plain.grouped(records(topics.shard_speech_concept_weights(spark, data_dir)), "shard")
+    for shard, fit in plain.group_topics(data_dir, "shard").items():
+        assert_weights(found.pop(shard, []), fit, fit.documents)
+    assert not found
+
+
+def assert_weights(found: list[dict], fit: plain.Topics, documents: list[dict]) -> None:
+    weights, settled = fit.space.matrix(documents) @ fit.directions.T / fit.values, fit.settled
     assert len(found) == weights.size
     assert_same_rows(
-        [row for row in found if row["concept"] in settled],
+        [tuple(row.values())[-3:] for row in found if row["concept"] in settled],
         [(row["speech_id"], c, own[c]) for row, own in zip(documents, weights) for c in settled],
         1e-8,
     )
