@@ -26,7 +26,7 @@ from hemicycle.sources.workspace import checkpoint
 
 
 def run(spark: SparkSession, speeches_path: str, feed_path: str, output_dir: str) -> DataFrame:
-    """Merge one load of deliveries and return the table. The first merge starts from the archive."""
+    """Merge one load of deliveries and return the table, which starts out as the archive."""
     archive = tables.read_table(spark, speeches_path)
     tables.require_columns(archive, ("speech_id", "shard", *CORRECTED_COLUMNS), speeches_path)
     deliveries, output = tables.read_feed(spark, feed_path), Folder(spark, output_dir)

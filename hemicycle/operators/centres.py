@@ -89,7 +89,9 @@ class Centres:
         return (self.means**2).sum(axis=1) < (1 - _NOISE) * self.mean_squares
 
     def only(self, kept: np.ndarray) -> Centres:
-        return Centres(self.labels[kept], self.sizes[kept], self.means[kept], self.mean_squares[kept])
+        return Centres(
+            self.labels[kept], self.sizes[kept], self.means[kept], self.mean_squares[kept]
+        )
 
     def relabelled(self, labels: np.ndarray) -> Centres:
         """Give the clusters new ``labels``, merging those that get the same one."""
@@ -109,7 +111,7 @@ class Centres:
         return F.element_at(self.squared_distances(), place.cast("int"))
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``cluster`` of the nearest mean, the lower of equals, and ``squared_distance``."""
+        """Add the nearest ``cluster``, the lower of equals, and the ``squared_distance`` to it."""
         nearest = {
             "cluster": F.get(self._label_array(), place_of_smallest("_distances")),
             "squared_distance": F.array_min("_distances"),

@@ -7,6 +7,7 @@ from hemicycle.functions.vectors import array_norm
 from hemicycle.operators.centres import Centres
 from hemicycle.operators.joins import lookup_join
 from hemicycle.operators.vocabulary import Vocabulary
+from hemicycle.settings import SPEAKER
 from hemicycle.sources.workspace import checkpoint
 
 
@@ -34,7 +35,7 @@ def listing(clustered: DataFrame, cluster: int | None = None) -> DataFrame:
     """
     if cluster is not None:
         clustered = clustered.where(F.col("cluster") == cluster)
-    speeches = checkpoint(clustered.select("speech_id", "member_name", "political_party", "cluster"))
+    speeches = checkpoint(clustered.select("speech_id", *SPEAKER, "cluster"))
     counted = lookup_join(speeches, party_counts(speeches), ["cluster"], spread_by="speech_id")
     return counted.orderBy(F.asc_nulls_first("political_party"), "speech_id")
 
@@ -76,13 +77,15 @@ def summary(clustered: DataFrame) -> DataFrame:
 
 def centre_terms(clustered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per cluster and vocabulary term: the mean TF-IDF ``value`` and its ``rank``."""
-    # Counts add up exactly in any order, so terms that are tied in truth are tied here.
-    centres = Centres.measure(clustered, vector="counts")
-    cells = centres.to_frame(clustered.sparkSession).select(
+    centres = Centres.measure(clustered, "counts").to_frame(clustered.sparkSession)
+    cells = centres.select(
         "cluster",
         F.col("size").cast("bigint").alias("n_documents"),
         F.posexplode("mean").alias("term_id", "mean_count"),
     )
-    terms = vocabulary.look_up(cells, "term_id").withColumn("value", cells.mean_count * F.col("idf"))
+    # Going back to whole counts sheds the noise of averaging, which would otherwise break ties.
+    occurrences = F.rint(cells.mean_count * cells.n_documents)
+    value = occurrences * F.col("idf") / cells.n_documents
+    terms = vocabulary.look_up(cells, "term_id").withColumn("value", value)
     rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("value"), "term_id"))
     return terms.select("cluster", "term", "n_documents", "value", rank.alias("rank"))

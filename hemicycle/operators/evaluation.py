@@ -111,7 +111,7 @@ def search_penalties(
     n_validation, validation = scores.get(True, unscored)
     n_test, test = scores.get(False, unscored)
     n_train = vectors.where(fitting).count()
-    _, chosen = max((accuracy or 0.0, exponent) for accuracy, exponent in zip(validation, exponents))
+    _, chosen = max(zip((accuracy or 0.0 for accuracy in validation), exponents))
     return small_frame(
         documents.sparkSession,
         [

@@ -73,7 +73,7 @@ def assemble(frame: DataFrame, columns: Sequence[str], output: str) -> DataFrame
 
 
 def unit_length(vectors: DataFrame) -> DataFrame:
-    """Divide each ``features`` vector by its Euclidean length. Vectors of zeros stay as they are."""
+    """Divide each ``features`` vector by its Euclidean length. Vectors of zeros stay zero."""
     scaled = Normalizer(p=2.0, inputCol="features", outputCol="_unit").transform(vectors)
     return scaled.drop("features").withColumnRenamed("_unit", "features")
 

@@ -21,7 +21,7 @@ from hemicycle.operators.joins import LookupTable, lookup_join
 from hemicycle.operators.topics import TopicModel
 from hemicycle.operators.vocabulary import Vocabulary, select_vocabulary, term_statistics
 from hemicycle.settings import N_TOPICS, TOPIC_VOCABULARY, VocabularyRule
-from hemicycle.sources.workspace import cached, checkpoint
+from hemicycle.sources.workspace import checkpoint
 
 MAX_TOKENS_IN_ONE_TASK = 2_000_000
 LARGE_GROUPS_AT_ONCE = 24
@@ -64,7 +64,7 @@ def group_document_weights(
     key: str = "speech_id",
     n_topics: int = N_TOPICS,
 ) -> DataFrame:
-    """(by, key, concept, weight): the left singular vectors that go with each group's ``topics``."""
+    """(by, key, concept, weight): the left singular vectors for each group's ``topics``."""
     steps = F.zip_with("weights", "singular_values", lambda w, value: w * F.col("idf") / value)
     # The mark gives a document without vocabulary terms its weights of 0.
     marks = topics.where(F.col("term_id") == 0).select(

@@ -137,6 +137,7 @@ def vectorise_groups(
     vocabulary = Vocabulary.select(pooled_statistics(bags), rule)
     term_ids = F.broadcast(vocabulary.to_frame(bags.sparkSession).select("term", "term_id"))
     is_known = F.col("term_id").isNotNull()
+    cell = F.when(is_known, F.struct("term_id", "tf"))
     # A group collects at most one cell per vocabulary term, however much it said.
     groups = (
         bags.join(term_ids, "term", "left")
@@ -144,7 +145,7 @@ def vectorise_groups(
         .groupBy(*keys)
         .agg(
             total(F.when(is_mark(), F.col("tf"))).alias("n_speeches"),
-            F.sort_array(F.collect_list(F.when(is_known, F.struct("term_id", "tf")))).alias("cells"),
+            F.sort_array(F.collect_list(cell)).alias("cells"),
         )
     )
     counts = sparse_vector(vocabulary.width, groups.cells["term_id"], groups.cells["tf"])

@@ -65,9 +65,10 @@ def with_party_scores(counts: DataFrame) -> DataFrame:
 
 
 def overall_scores(add_up: Callable[[Column], Column] = F.sum) -> list[Column]:
-    """``accuracy`` and ``weighted_f1`` of one model's :func:`party_counts`; null unless it predicted.
+    """``accuracy`` and ``weighted_f1`` of one model's :func:`party_counts`.
 
-    They are aggregates, or window expressions if ``add_up`` sums over a window.
+    They are aggregates, or window expressions if ``add_up`` sums over a window. Both are null if
+    the model made no predictions.
     """
     n_actual = F.col("n_actual")
     n_scored = F.when(add_up(F.col("n_predicted")) > 0, add_up(n_actual))

@@ -166,7 +166,7 @@ def match_successive_topics(topics: DataFrame, by: str, n_topics: int = N_TOPICS
     # The first term of each vocabulary stands for its group.
     order = Window.partitionBy("term_id").orderBy(by)
     steps = topics.where(F.col("term_id") == 0).select(by, F.lead(by).over(order).alias(successor))
-    later = topics.select(F.col(by).alias(successor), "term", F.col("weights").alias("next_weights"))
+    later = topics.select(by, "term", "weights").toDF(successor, "term", "next_weights")
     aligned = (
         lookup_join(topics, steps.dropna(), [by], spread_by=None)
         .join(later.hint("merge"), [successor, "term"], "left")

@@ -139,7 +139,7 @@ class Vocabulary:
 
     @property
     def width(self) -> int:
-        """The size of the vectors. MLlib needs a feature, so without terms there is one of zeros."""
+        """The size of the vectors: at least 1, as MLlib needs a feature even without terms."""
         return max(len(self), 1)
 
     def heaviest(self, weights: np.ndarray, n: int) -> list[str]:
@@ -148,7 +148,7 @@ class Vocabulary:
         return [self.terms[term_id] for term_id in order[:n]]
 
     def look_up(self, rows: DataFrame, key: str) -> DataFrame:
-        """The ``rows`` that match on ``key`` (term or term_id), with the other and ``idf`` added."""
+        """Join ``rows`` to (term_id, term, idf) on ``key``, which is one of the first two."""
         return rows.join(F.broadcast(self.to_frame(rows.sparkSession).drop("df")), key)
 
     def count(self, documents: DataFrame) -> DataFrame:

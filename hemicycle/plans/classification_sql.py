@@ -3,15 +3,15 @@
 from hemicycle.plans.common_sql import FOCUS_SPEECHES, documents, draw, tfidf
 
 _IS_TRAINING = f"{draw('split')} < 7500"
+_HOLDOUT = f"SELECT *, 0 AS part, true AS fitted, {_IS_TRAINING} AS trained FROM documents"
 
 
-def naive_bayes(source: str = FOCUS_SPEECHES, roles: str | None = None) -> str:
+def naive_bayes(source: str = FOCUS_SPEECHES, roles: str = _HOLDOUT) -> str:
     """``priors``, ``likelihoods``, and ``predictions`` for the documents that do not train.
 
     ``roles`` selects the documents with three more columns: the ``part`` whose model they belong
     to, whether they are ``fitted`` into its vocabulary, and whether they are ``trained`` on.
     """
-    roles = roles or f"SELECT *, 0 AS part, true AS fitted, {_IS_TRAINING} AS trained FROM documents"
     return f"""{documents(source, 3)},
 examples AS ({roles}),
 {tfidf(5000, 50, unit="speech_id", part="part", source="examples", fitted="fitted")},
@@ -21,7 +21,8 @@ parties AS (
     FROM examples GROUP BY ALL HAVING n_train > 0
 ),
 priors AS (
-    SELECT *, ln((n_train + 1) / sum(n_train + 1) OVER (PARTITION BY part)) AS log_prior FROM parties
+    SELECT *, ln((n_train + 1) / sum(n_train + 1) OVER (PARTITION BY part)) AS log_prior
+    FROM parties
 ),
 masses AS (
     SELECT e.part, political_party AS party, term, sum(tfidf) AS mass

@@ -16,8 +16,8 @@ FOCUS_SPEECHES = "speeches WHERE political_party IN (SELECT political_party FROM
 
 def lowered(text: str) -> str:
     """Unicode lower-casing. DuckDB lacks the rule that a word-final Σ becomes ς."""
-    return rf"""lower(regexp_replace({text},
-        '([\p{{Lu}}\p{{Ll}}]\p{{Mn}}*)Σ(\p{{Mn}}*(?:[^\p{{Lu}}\p{{Ll}}\p{{Mn}}]|$))', '\1ς\2', 'g'))"""
+    final_sigma = r"([\p{Lu}\p{Ll}]\p{Mn}*)Σ(\p{Mn}*(?:[^\p{Lu}\p{Ll}\p{Mn}]|$))"
+    return rf"lower(regexp_replace({text}, '{final_sigma}', '\1ς\2', 'g'))"
 
 
 def draw(purpose: str) -> str:
@@ -40,7 +40,8 @@ spoken AS (
     FROM {source}
 ),
 with_stop_list AS (
-    SELECT *, (SELECT coalesce(list({lowered("word")}), []) FROM stop_words) AS stop_list FROM spoken
+    SELECT *, (SELECT coalesce(list({lowered("word")}), []) FROM stop_words) AS stop_list
+    FROM spoken
 ),
 tokenised AS (
     SELECT * EXCLUDE (stop_list), list_filter(

@@ -53,7 +53,8 @@ FROM documents JOIN numbered USING (political_party)"""
 
 COMPLETE_SPEECHES = """
 SELECT * FROM (
-    SELECT speech_id, shard, member_name, political_party, roles, speech, cleaned_speech FROM speeches
+    SELECT speech_id, shard, member_name, political_party, roles, speech, cleaned_speech
+    FROM speeches
 ) WHERE COLUMNS(*) IS NOT NULL"""
 
 MEMBER_NAME_SEARCH = """

@@ -18,7 +18,8 @@ _ARCHIVE_AND_DELIVERIES = f"""(
     FROM {FOCUS_SPEECHES}
     UNION ALL SELECT [1, delivery_id], member_name, NULL, cleaned_speech FROM {_DELIVERIES}
 )"""
-_ARCHIVE_TRAINS = "SELECT *, 0 AS part, speech_id[1] = 0 AS fitted, fitted AS trained FROM documents"
+_ARCHIVE_TRAINS = """
+    SELECT *, 0 AS part, speech_id[1] = 0 AS fitted, fitted AS trained FROM documents"""
 
 STREAM_INGEST_SPEECHES = f"""
 WITH {documents(_DELIVERIES, 3)}

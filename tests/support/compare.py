@@ -38,13 +38,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = pa.table(database.sql(sql))
     actual = frame.toArrow()
-    assert actual.schema.names == expected.schema.names
-    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert list(map(_declaration, actual.schema)) == list(map(_declaration, expected.schema))
     assert_same_rows(actual, expected)
 
 
-def _plain_type(kind: pa.DataType) -> str:
-    return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
+def _declaration(field: pa.Field) -> str:
+    kind = f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else field.type
+    return f"{field.name} {kind}"
 
 
 def _exact_part(value) -> str:

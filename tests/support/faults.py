@@ -8,6 +8,8 @@ import pytest
 
 from hemicycle.sources.folders import Folder
 
+STOPPED = "stopped for the test"
+
 
 @contextmanager
 def stopped_before_publishing(suffix: str) -> Iterator[None]:
@@ -16,10 +18,10 @@ def stopped_before_publishing(suffix: str) -> Iterator[None]:
 
     def move_or_stop(folder: Folder, target: Folder) -> None:
         if target.path.endswith(suffix):
-            raise OSError("stopped for the test")
+            raise OSError(STOPPED)
         move_to(folder, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         patch.setattr(Folder, "move_to", move_or_stop)
         yield
 

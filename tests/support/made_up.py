@@ -64,16 +64,21 @@ ODD_SPEAKERS = [
 
 def speech(number: int, words: list[str | None] | str | None, **columns) -> dict:
     """An archive row. Words given as one string are split at spaces."""
-    defaults = dict.fromkeys(TEXT_COLUMNS, "text") | {"member_name": "ann", "political_party": "red"}
-    tokens = words.split() if isinstance(words, str) else words
-    return {"speech_id": FIRST_ID + number, "shard": 0, **defaults, "cleaned_speech": tokens} | columns
+    return {
+        **dict.fromkeys(TEXT_COLUMNS, "text"),
+        "speech_id": FIRST_ID + number,
+        "shard": 0,
+        "member_name": "ann",
+        "political_party": "red",
+        "cleaned_speech": words.split() if isinstance(words, str) else words,
+    } | columns
 
 
-def delivery(number: int, speech_number: int | None, hour: float, text: str | None, **columns) -> dict:
+def delivery(number: int, of_speech: int | None, hour: float, text: str | None, **columns) -> dict:
     """A feed row sent ``hour`` hours after the start."""
     return {
         "delivery_id": number,
-        "speech_id": None if speech_number is None else FIRST_ID + speech_number,
+        "speech_id": None if of_speech is None else FIRST_ID + of_speech,
         "sent_at": START + timedelta(hours=hour),
         "spoken_at": START,
         "member_name": "ann",
@@ -120,8 +125,9 @@ def parliament(folder: Path) -> str:
 
     speeches = []
     for number in range(600):
-        who = speaker() | {"shard": number % 3 * 2, "parliamentary_period": f"period {number // 250}"}
-        speeches.append(speech(number, _wording(chance, who["political_party"]), **who))
+        who = speaker()
+        when = {"shard": number % 3 * 2, "parliamentary_period": f"period {number // 250}"}
+        speeches.append(speech(number, _wording(chance, who["political_party"]), **who, **when))
     speeches += [row | {"speech_id": row["speech_id"] + 1000} for row in speeches[:8]]
     speeches += [speech(2000 + n, words) for n, words in enumerate(ODD_TEXTS * 3)]
     for n, (member, party) in enumerate(ODD_SPEAKERS * 2):
@@ -138,7 +144,8 @@ def parliament(folder: Path) -> str:
         target = chance.choice([chance.randrange(600), 9000 + chance.randrange(70)])
         text = ",".join(_wording(chance, who["political_party"]))
         spoken_at = START + timedelta(hours=chance.randrange(72))
-        feed.append(delivery(number, target, chance.randrange(90), text, spoken_at=spoken_at, **who))
+        hour = chance.randrange(90)
+        feed.append(delivery(number, target, hour, text, spoken_at=spoken_at, **who))
     feed += [
         delivery(200, None, 24, "farm1,farm2"),
         delivery(201, 9500, 24.001, None, member_name=None, political_party=None),

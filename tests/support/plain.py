@@ -41,7 +41,7 @@ def party_documents(data_dir: str) -> list[dict]:
 
 def current_versions(deliveries: list[dict]) -> list[dict]:
     in_order = sorted(deliveries, key=lambda row: (row["sent_at"], row["delivery_id"]))
-    return list({row["speech_id"]: row for row in in_order if row["speech_id"] is not None}.values())
+    return [rows[-1] for key, rows in grouped(in_order, "speech_id").items() if key is not None]
 
 
 def grouped(rows, *keys: str) -> dict:
@@ -120,7 +120,8 @@ class Topics:
     @property
     def settled(self) -> list[int]:
         """The concepts whose singular value is unique. Equal values leave the directions open."""
-        return [c for c, value in enumerate(self.values) if np.isclose(self.spectrum, value).sum() == 1]
+        n_equal = np.isclose(self.spectrum, self.values[:, None]).sum(axis=1)
+        return np.flatnonzero(n_equal == 1).tolist()
 
     def leading(self, concept: int) -> list[tuple[str, float]]:
         weights = self.directions[concept].round(6)
@@ -152,9 +153,9 @@ def silhouettes(matrix: np.ndarray, clusters: np.ndarray) -> list[float | None]:
     sizes = np.bincount(clusters)
     if len(sizes) < 2:
         return [None] * len(matrix)
-    scores = []
+    scores, membership = [], np.eye(len(sizes))[clusters]
     for start in range(0, len(matrix), 2000):
-        sums = squared_distances(matrix[start : start + 2000], matrix) @ np.eye(len(sizes))[clusters]
+        sums = squared_distances(matrix[start : start + 2000], matrix) @ membership
         for summed, own in zip(sums, clusters[start:]):
             a = summed[own] / max(sizes[own] - 1, 1)
             b = np.delete(summed / sizes, own).min()
@@ -174,8 +175,8 @@ def naive_bayes(matrix: np.ndarray, rows: list[dict]) -> list[tuple]:
     scores = matrix @ np.log(masses / masses.sum(axis=1, keepdims=True)).T + np.log(priors)
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return [
-        (row["speech_id"], row["political_party"], str(ranked[own.round(9).argmax()]), 1 / own.sum())
-        for row, own, trained in zip(rows, odds, trains)
+        (row["speech_id"], row["political_party"], str(ranked[best]), 1 / own.sum())
+        for row, own, best, trained in zip(rows, odds, odds.round(9).argmax(axis=1), trains)
         if not trained
     ]
 

@@ -37,7 +37,8 @@ def test_tables_too_large_to_broadcast_are_joined(spark, parliament, monkeypatch
 
 
 @pytest.mark.parametrize(
-    "analysis", [corpus.prepare_topic_tokens, corpus.cleaning_losses, streams.stream_ingest_speeches]
+    "analysis",
+    [corpus.prepare_topic_tokens, corpus.cleaning_losses, streams.stream_ingest_speeches],
 )
 def test_a_long_stop_list_is_joined(spark, parliament, monkeypatch, analysis):
     monkeypatch.setattr(cleaning, "MAX_INLINE_STOP_WORDS", 3)
@@ -54,7 +55,7 @@ def test_many_terms_are_ranked_in_heats(spark, parliament, monkeypatch):
     "analysis",
     [maintenance.merge_speech_feed, maintenance.refresh_vocabulary, streams.stream_term_statistics],
 )
-def test_replaced_speeches_are_found_file_by_file(spark, parliament, monkeypatch, tmp_path, analysis):
+def test_replaced_speeches_are_found_by_file(spark, parliament, monkeypatch, tmp_path, analysis):
     monkeypatch.setattr(versions, "MIN_FILES_TO_NARROW", 1)
     for _ in range(2):
         result = analysis(spark, parliament, str(tmp_path / "ά 100% odd name"))
@@ -82,7 +83,8 @@ def test_a_hot_key_is_shared_among_tasks(spark, monkeypatch):
 def test_large_shards_are_decomposed_by_distributed_passes(spark, parliament, monkeypatch):
     monkeypatch.setattr(group_topics, "MAX_TOKENS_IN_ONE_TASK", 100)
     monkeypatch.setattr(group_topics, "LARGE_GROUPS_AT_ONCE", 2)
-    fitted = group_topics.fit_group_topics(Inputs(spark, parliament).topic_documents("shard"), "shard")
+    documents = Inputs(spark, parliament).topic_documents("shard")
+    fitted = group_topics.fit_group_topics(documents, "shard")
     expected = [
         (shard, concept, term_id, term, fit.directions[concept, term_id], value)
         for shard, fit in plain.group_topics(parliament, "shard").items()

@@ -94,7 +94,9 @@ def test_keywords_below_and_above_a_threshold(five_documents):
     bags = keywords.pool_terms(five_documents, ["member_name"])
     low = keywords.threshold_keywords(bags, ["member_name"])
     assert_same_rows(low, [("ann", "tax,bank", 2), (None, "port,ship", 2)])
-    high = keywords.threshold_keywords(bags, ["member_name"], keep="above", threshold=0.9, rule=HALF)
+    high = keywords.threshold_keywords(
+        bags, ["member_name"], keep="above", threshold=0.9, rule=HALF
+    )
     assert_same_rows(high, low)
 
 
@@ -105,10 +107,20 @@ def test_cluster_reports_count_the_speeches_of_named_members(five_documents):
     assert_same_rows(parties, [(0, "A", 2), (1, "B", 2), (1, "C", 0)])
 
 
+def test_terms_tied_in_a_centre_keep_vocabulary_order(spark):
+    chance = np.random.default_rng(5)
+    counts = {f"t{n:02}": chance.permutation(300) % 4 for n in range(40)}
+    rows = [(0, [t for t in counts for _ in range(counts[t][row])]) for row in range(300)]
+    documents = small_frame(spark, rows, "cluster int, tokens array<string>")
+    terms = cluster_reports.centre_terms(*vectorise(documents, VocabularyRule(40), ["cluster"]))
+    assert_same_rows(terms.select("rank", "term"), enumerate(counts, 1))
+
+
 def test_accuracy_and_weighted_f1(spark):
     pairs = map(tuple, "aa aa ab bb ba cb".split())
     predictions = small_frame(spark, pairs, "political_party string, predicted_party string")
-    assert_same_rows(metrics.party_counts(predictions).agg(*metrics.overall_scores()), [(0.5, 7 / 15)])
+    scores = metrics.party_counts(predictions).agg(*metrics.overall_scores())
+    assert_same_rows(scores, [(0.5, 7 / 15)])
 
 
 def test_four_pairs_become_four_clusters(spark):

@@ -14,7 +14,7 @@ from hemicycle.sources.tables import InputError
 from tests.support.compare import assert_same_rows
 
 # Made-up names with the characters that trouble text formats.
-AWKWARD_NAMES = [None, "", " padded ", 'Doe, "Jo"', "back\\slash\\", "two\nlines", "NULL", "#1", "ά𝔸"]
+ODD_NAMES = [None, "", " padded ", 'Doe, "Jo"', "back\\slash\\", "two\nlines", "NULL", "#1", "ά𝔸"]
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_lists_are_read_from_text_line_by_line(spark, tmp_path):
 
 def test_keyword_files_survive_reading_back(spark, tmp_path):
     columns = "member_name string, keywords string"
-    rows = [(name, ',a,"b" ', place % 2) for place, name in enumerate(AWKWARD_NAMES)]
+    rows = [(name, ',a,"b" ', place % 2) for place, name in enumerate(ODD_NAMES)]
     report = workspace.small_frame(spark, rows, f"{columns}, shard int")
     as_csv, as_json = str(tmp_path / "csv"), str(tmp_path / "json")
 
@@ -72,7 +72,8 @@ def test_keyword_files_survive_reading_back(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("rewrite_every", "totals_left", "additions_left"), [(1, [1, 6, 7], []), (3, [3, 6], [1, 4, 5, 7])]
+    ("rewrite_every", "totals_left", "additions_left"),
+    [(1, [1, 6, 7], []), (3, [3, 6], [1, 4, 5, 7])],
 )
 def test_running_totals_take_each_step_once_and_tidy_only_their_own(
     spark, tmp_path, rewrite_every, totals_left, additions_left

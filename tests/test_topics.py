@@ -182,7 +182,8 @@ def test_wide_topic_model_captures_nearly_all_it_could(spark, data_dir):
     found = topics.approx_wide_topic_model(spark, data_dir).toArrow().to_pandas()
     n_topics = min(100, len(fit.spectrum))
     assert len(found) == n_topics * len(fit.space.terms)
-    directions = found.pivot(index="concept", columns="term", values="weight")[fit.space.terms].values
+    weights = found.pivot(index="concept", columns="term", values="weight")
+    directions = weights[fit.space.terms].values
     energies = found.groupby("concept").energy.first().values
     assert np.allclose(directions @ directions.T, np.eye(n_topics), atol=1e-9)
     assert np.allclose(energies, ((fit.matrix @ directions.T) ** 2).sum(axis=0), rtol=1e-9)
