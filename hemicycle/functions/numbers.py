@@ -1,5 +1,7 @@
 """Small numeric expressions shared by the reports."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def excess_over_share(part: Column, share: float, whole: Column) -> Column:
+    """A number with the sign of ``part - share * whole``, for whole numbers ``part`` and ``whole``.
+
+    It is worked out in integers: in floating point, 0.29 times 100 falls just short of 29.
+    """
+    exact = Fraction(share).limit_denominator(1_000_000)
+    return part * exact.denominator - whole * exact.numerator
+
+
 def bucket_of(key: str | Column, n_buckets: int | Column) -> Column:
     """One of ``n_buckets`` numbers from 0, evenly spread over the values of ``key``."""
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from hemicycle.functions.numbers import total
+from hemicycle.functions.numbers import excess_over_share, total
 from hemicycle.functions.tokens import SEPARATOR
 from hemicycle.operators.joins import lookup_join
 from hemicycle.sources.workspace import checkpoint
@@ -17,9 +17,6 @@ NULL_WORDS = ("NULL", "null")
 # 2**13 registers give distinct counts a standard error of about 1%.
 _SKETCH_BITS = 13
 
-# Quantiles are off by at most one part in this many rows.
-_QUANTILE_ACCURACY = 10_000
-
 
 def count_missing(frame: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_null`` and ``n_null_like``, which adds text with a null word."""
@@ -97,22 +94,30 @@ def frequent_terms(documents: DataFrame, by: Sequence[str], min_share: float) ->
     )
     totals = checkpoint(counts.groupBy(*by).agg(F.sum("cf").alias("n_tokens")))
     shares = lookup_join(counts, totals, by, spread_by="term")
-    return shares.where(shares.cf >= min_share * shares.n_tokens)
+    return shares.where(excess_over_share(shares.cf, min_share, shares.n_tokens) >= 0)
 
 
-def estimate_length_quantiles(
+def length_quantiles(
     tokenised: DataFrame, by: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
-    """Per group and ``percentile``: ``n_speeches`` and the ``approx_length`` in tokens."""
-    shares = [percentile / 100 for percentile in percentiles]
-    groups = tokenised.groupBy(*by).agg(
-        F.count("*").alias("n_speeches"),
-        F.percentile_approx(F.size("tokens"), shares, _QUANTILE_ACCURACY).alias("lengths"),
+    """Per group and ``percentile``: ``n_speeches``, and the least ``length`` that covers as many.
+
+    They are read off a histogram, which has one row per distinct length however large the group.
+    """
+    histogram = tokenised.groupBy(*by, F.size("tokens").alias("length")).count()
+    group = Window.partitionBy(*by)
+    running = histogram.withColumns(
+        {
+            "n_no_longer": F.sum("count").over(group.orderBy("length")),
+            "n_speeches": F.sum("count").over(group),
+        }
+    )
+    return (
+        running.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(running.n_no_longer * 100 >= running.n_speeches * F.col("percentile"))
+        .groupBy(*by, "percentile", "n_speeches")
+        .agg(F.min("length").alias("length"))
     )
-    lengths = F.map_from_arrays(F.lit(list(percentiles)), "lengths")
-    return groups.select(
-        *by, "n_speeches", F.explode(lengths).alias("percentile", "approx_length")
-    ).select(*by, "percentile", "n_speeches", "approx_length")
 
 
 def _column(field: StructField) -> Column:

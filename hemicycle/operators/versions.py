@@ -9,7 +9,7 @@ from hemicycle.operators.ranking import top_k
 # What a correction replaces in an archived speech.
 CORRECTED_COLUMNS = ("member_name", "political_party", "parliamentary_period", "cleaned_speech")
 
-MIN_FILES_TO_NARROW = 256
+MIN_SPLITS_TO_NARROW = 256
 MAX_NAMED_FILES = 20_000
 
 
@@ -27,16 +27,16 @@ def as_first_versions(archive: DataFrame) -> DataFrame:
 
 
 def find_speeches(table: DataFrame, ids: LookupTable) -> DataFrame:
-    """The rows of a stored table whose ``speech_id`` is among ``ids``.
+    """The rows of a table read from files whose ``speech_id`` is among ``ids``.
 
-    In a table of many files, the ids alone are scanned first. Texts are then read only from the
+    In a large table, the ids alone are scanned first. Texts are then read only from the
     files that hold a match, unless those are too many to name.
     """
 
     def matching(rows: DataFrame) -> DataFrame:
         return ids.join(rows, ["speech_id"], "left_semi", spread_by=None)
 
-    if len(table.inputFiles()) >= MIN_FILES_TO_NARROW:
+    if table.rdd.getNumPartitions() >= MIN_SPLITS_TO_NARROW:
         file = F.col("_metadata.file_path")
         holders = matching(table.select("speech_id", file)).select("file_path").distinct()
         paths = [path for (path,) in holders.take(MAX_NAMED_FILES + 1)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.functions.numbers import SCORE_DECIMALS
-from hemicycle.functions.tokens import DOCUMENT_MARK, SEPARATOR, is_mark, marked
+from hemicycle.functions.numbers import SCORE_DECIMALS, excess_over_share
+from hemicycle.functions.tokens import DOCUMENT_MARK, is_mark, marked
 from hemicycle.operators.joins import with_group_values
 from hemicycle.operators.ranking import top_k
 from hemicycle.settings import VocabularyRule
@@ -65,12 +65,12 @@ def with_idf(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def is_eligible(max_df: float | None) -> Column:
     """Whether a row of :func:`with_idf` occurs at all and is within ``max_df``."""
-    occurs = F.col("df") > 0
+    df = F.col("df")
     if max_df is None:
-        return occurs
-    # In binary floating point, a share times N can fall just short of a whole number.
-    bound = F.lit(Decimal(str(max_df)))
-    return occurs & (F.col("df") <= (bound * F.col("n_documents") if max_df < 1 else bound))
+        return df > 0
+    if max_df >= 1:
+        return df.between(1, max_df)
+    return (df > 0) & (excess_over_share(df, max_df, F.col("n_documents")) <= 0)
 
 
 def select_vocabulary(
@@ -153,11 +153,7 @@ class Vocabulary:
 
     def count(self, documents: DataFrame) -> DataFrame:
         """Replace ``tokens`` by the sparse vector ``counts``. Unknown terms are ignored."""
-        # CountVectorizerModel.from_vocabulary would hand the terms to the JVM one call at a time.
-        jvm = documents.sparkSession._jvm
-        splitter = jvm.java.util.regex.Pattern.compile(SEPARATOR)
-        terms = splitter.split(SEPARATOR.join(self.terms or [DOCUMENT_MARK]), self.width)
-        model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        model = _counting_model(documents.sparkSession, self.terms or [DOCUMENT_MARK])
         model.setInputCol("tokens").setOutputCol("counts")
         return model.transform(documents).drop("tokens")
 
@@ -184,3 +180,10 @@ def vectorise(
         vocabulary = Vocabulary.fit(tokenised, rule)
         counted = checkpoint(vocabulary.count(tokenised))
     return vocabulary.weigh(counted), vocabulary
+
+
+def _counting_model(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """``CountVectorizerModel.from_vocabulary``, with one call into the JVM and not one per term."""
+    jvm, gap = spark._jvm, f"<{uuid4()}>"
+    java_terms = jvm.java.util.regex.Pattern.compile(gap).split(gap.join(terms), -1)
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))

@@ -78,9 +78,12 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(
     spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:
-    """Each party's most used words, with a counting error under half of ``min_share``."""
+    """The words that make up at least ``min_share`` of a party's tokens.
+
+    An estimate would do, but counting exactly is quicker than a sketch and shares out better.
+    """
     documents = Inputs(spark, data_dir).model_documents("political_party")
-    frequent = profiling.frequent_terms(documents, ["political_party"], min_share * 0.75)
+    frequent = profiling.frequent_terms(documents, ["political_party"], min_share)
     return frequent.withColumnRenamed("cf", "approx_count")
 
 
@@ -90,9 +93,8 @@ def approx_speech_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     tokenised = cleaning.tokenise(
         inputs.texts("political_party"), inputs.stop_list, MIN_MODEL_TOKEN_LENGTH
     )
-    return profiling.estimate_length_quantiles(
-        tokenised, ["political_party"], percentiles=(10, 25, 50, 75, 90, 99)
-    )
+    quantiles = profiling.length_quantiles(tokenised, ["political_party"], (10, 25, 50, 75, 90, 99))
+    return quantiles.withColumnRenamed("length", "approx_length")
 
 
 def _listing(documents: DataFrame) -> DataFrame:

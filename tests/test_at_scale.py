@@ -56,14 +56,14 @@ def test_many_terms_are_ranked_in_heats(spark, parliament, monkeypatch):
     [maintenance.merge_speech_feed, maintenance.refresh_vocabulary, streams.stream_term_statistics],
 )
 def test_replaced_speeches_are_found_by_file(spark, parliament, monkeypatch, tmp_path, analysis):
-    monkeypatch.setattr(versions, "MIN_FILES_TO_NARROW", 1)
+    monkeypatch.setattr(versions, "MIN_SPLITS_TO_NARROW", 1)
     for _ in range(2):
         result = analysis(spark, parliament, str(tmp_path / "ά 100% odd name"))
         assert_matches_sql(result, STATEMENTS[analysis], parliament)
 
 
 def test_only_files_with_a_wanted_speech_are_read(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(versions, "MIN_FILES_TO_NARROW", 1)
+    monkeypatch.setattr(versions, "MIN_SPLITS_TO_NARROW", 1)
     spark.range(0, 80, 1, 8).toDF("speech_id").write.parquet(str(tmp_path / "table"))
     table = spark.read.parquet(str(tmp_path / "table"))
     found = versions.find_speeches(table, joins.LookupTable(spark.range(3, 5).toDF("speech_id")))
