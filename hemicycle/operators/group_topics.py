@@ -23,7 +23,11 @@ from hemicycle.operators.vocabulary import Vocabulary, select_vocabulary, term_s
 from hemicycle.settings import N_TOPICS, TOPIC_VOCABULARY, VocabularyRule
 from hemicycle.sources.workspace import checkpoint
 
+# The most that one task is given, and the lower limit for a group with much of the whole corpus.
 MAX_TOKENS_IN_ONE_TASK = 2_000_000
+MAX_TOKENS_IF_DOMINANT = 200_000
+DOMINANT_SHARE = 0.2
+
 LARGE_GROUPS_AT_ONCE = 24
 
 _TOPIC_COLUMNS = ("term_id", "term", "idf", "weights", "singular_values")
@@ -42,11 +46,7 @@ def fit_group_topics(
     """
     statistics = checkpoint(term_statistics(documents, [by]))
     vocabularies = checkpoint(select_vocabulary(statistics, rule, [by]))
-    sizes = vocabularies.groupBy(by).agg(F.sum("cf").alias("n_tokens"))
-    if_large = F.when(sizes.n_tokens > MAX_TOKENS_IN_ONE_TASK, F.struct(by))
-    n_groups, listed = sizes.agg(F.count("*"), F.collect_list(if_large)).first()
-    large = [group for (group,) in listed]
-
+    n_groups, large = _find_large(vocabularies, by)
     parts = [
         _fit_large(documents, vocabularies, by, groups, n_topics)
         for groups in batched(large, LARGE_GROUPS_AT_ONCE)
@@ -81,6 +81,17 @@ def group_document_weights(
     return placed.select(by, key, F.posexplode("weights").alias("concept", "weight"))
 
 
+def _find_large(vocabularies: DataFrame, by: str) -> tuple[int, list]:
+    """The number of groups, and those that would overload a task or keep all others waiting."""
+    sizes = vocabularies.groupBy(by).agg(F.sum("cf").alias("n_tokens"))
+    if_sizeable = F.when(sizes.n_tokens > MAX_TOKENS_IF_DOMINANT, F.struct(by, "n_tokens"))
+    n_groups, n_tokens, sizeable = sizes.agg(
+        F.count("*"), F.sum("n_tokens"), F.collect_list(if_sizeable)
+    ).first()
+    limit = min(MAX_TOKENS_IN_ONE_TASK, DOMINANT_SHARE * (n_tokens or 0))
+    return n_groups, [group for group, size in sizeable if size > limit]
+
+
 def _fit_small(
     documents: DataFrame, vocabularies: DataFrame, by: str, key: str, n_topics: int, n_groups: int
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -63,10 +62,9 @@ def fit_svms(
     """:func:`fit_svm` for several L2 penalties on standardised features, all at the same time."""
     sizes = party_sizes(training, parties)
     present = [party for party in parties if party in sizes]
-    n_tasks = 1 + math.ceil(sum(sizes.values()) / _MIN_ROWS_PER_TASK)
     settings = list(product(penalties, present))
 
-    with cached(training.select("political_party", "features").coalesce(n_tasks)) as examples:
+    with cached(_laid_out(training, sum(sizes.values()))) as examples:
 
         def train(setting: tuple[float, str]) -> LinearSVCModel:
             penalty, party = setting
@@ -85,6 +83,16 @@ def fit_svms(
     }
 
 
+def _laid_out(training: DataFrame, n_rows: int) -> DataFrame:
+    n_tasks = 1 + n_rows // _MIN_ROWS_PER_TASK
+    examples = training.select("political_party", "features").coalesce(n_tasks)
+    if n_tasks > 1:
+        return examples
+    # With few examples the optimiser lands on kinks of the hinge loss, where the last bit of a sum
+    # decides its way. A fixed order makes the model independent of how the input was stored.
+    return examples.sortWithinPartitions(F.xxhash64("political_party", "features"))
+
+
 def explain_plane(
     vectors: DataFrame, vocabulary: Vocabulary, party: str, penalty: float = SVM_PENALTY
 ) -> DataFrame:

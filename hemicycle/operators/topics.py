@@ -102,7 +102,9 @@ class TopicModel:
 
     def bearings(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each document's direction in topic space as ``features``, and its length as ``norm``."""
-        profiles = vectors.select(*keep, project("features", self.directions).alias("profile"))
+        # MLlib needs a feature even if there are no topics.
+        axes = self.directions if len(self.directions) else np.zeros((1, self.vocabulary.width))
+        profiles = vectors.select(*keep, project("features", axes).alias("profile"))
         return _with_unit_features(profiles)
 
 

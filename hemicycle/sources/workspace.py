@@ -19,12 +19,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 log = logging.getLogger(__name__)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
         path = tempfile.mkdtemp(prefix="hemicycle-")
     if context.getCheckpointDir() is None:

@@ -12,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.sources.folders import Folder
 from hemicycle.sources.tables import FEED_SCHEMA
-from hemicycle.sources.workspace import cached
+from hemicycle.sources.workspace import cached, is_local
 
 MAX_BATCH_BYTES = 64 * 2**30
 BACKFILL_BATCHES = 3
 
+# Each task writes a file per step, so a small batch is given to few tasks.
+_MIN_DELIVERIES_PER_TASK = 10_000
+
 # A delivery can come again at any time, so no watermark can expire the ids already seen. That
 # much state belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -65,7 +68,7 @@ class FeedJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _default_settings(self.spark, _STATE_SETTINGS if self.drops_repeats else {}):
+        with _default_settings(self.spark, self._settings()):
             return writer.start()
 
     def backfill(self, feed: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
@@ -79,14 +82,22 @@ class FeedJob(ABC):
             self.start(inbox.path).awaitTermination()
         return self.result()
 
+    def _settings(self) -> dict[str, str]:
+        settings = dict(_STATE_SETTINGS) if self.drops_repeats else {}
+        if is_local(self.spark):
+            # A stream's partitions are not merged when small, and one machine has no use for 200.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.drops_repeats:
             self.process(batch, batch_id + 1)
             return
         with cached(batch) as deliveries:
-            # The ids seen are saved only when the batch is read, which a repeated step would skip.
-            deliveries.count()
-            self.process(deliveries, batch_id + 1)
+            # Counting also makes Spark save the ids seen when a repeated step reads nothing.
+            n_tasks = 2 + deliveries.count() // _MIN_DELIVERIES_PER_TASK
+            self.process(deliveries.coalesce(n_tasks), batch_id + 1)
 
 
 def drop_repeats(deliveries: DataFrame) -> DataFrame:

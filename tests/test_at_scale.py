@@ -81,7 +81,7 @@ def test_a_hot_key_is_shared_among_tasks(spark, monkeypatch):
 
 
 def test_large_shards_are_decomposed_by_distributed_passes(spark, parliament, monkeypatch):
-    monkeypatch.setattr(group_topics, "MAX_TOKENS_IN_ONE_TASK", 100)
+    monkeypatch.setattr(group_topics, "MAX_TOKENS_IF_DOMINANT", 100)
     monkeypatch.setattr(group_topics, "LARGE_GROUPS_AT_ONCE", 2)
     documents = Inputs(spark, parliament).topic_documents("shard")
     fitted = group_topics.fit_group_topics(documents, "shard")
