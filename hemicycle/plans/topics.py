@@ -65,7 +65,7 @@ def approx_wide_topic_model(spark: SparkSession, data_dir: str, n_topics: int =
     A direction's ``energy`` is the exact sum of the documents' squared scores on it.
     """
     vectors, vocabulary = vectorise(Inputs(spark, data_dir).topic_documents(), TOPIC_VOCABULARY, [])
-    model = TopicModel.fit(vectors, vocabulary, n_topics, min_gain=0.03)
+    model = TopicModel.fit(vectors, vocabulary, n_topics, min_gain=0.02)
     return topics.concept_terms(model.to_frame(spark)).select(
         "concept", "term", "weight", (F.col("singular_value") ** 2).alias("energy")
     )

@@ -1,5 +1,7 @@
 """The Spark session that tests share."""
 
+from contextlib import chdir
+
 from pyspark.sql import SparkSession
 
 from hemicycle.session import build_session
@@ -14,6 +16,8 @@ def start_session(shared_folder: str) -> SparkSession:
         # The made-up feed spans a change of the clocks here, which must not affect any result.
         "spark.sql.session.timeZone": "Europe/Athens",
     }
-    spark = build_session("local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(shared_folder):
+        spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -12,6 +12,7 @@ from hemicycle.operators.ranking import top_k
 from hemicycle.operators.topics import concept_terms
 from hemicycle.plans import classification, corpus, features, keywords, maintenance, streams
 from hemicycle.plans.inputs import Inputs
+from hemicycle.plans.topics import archive_topics
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
 from tests.test_sql_equivalence import STATEMENTS
@@ -107,6 +108,19 @@ def test_many_partial_products_are_added_up_in_the_cluster(spark, monkeypatch):
         assert np.allclose(blocks.gram_times(probe), probe @ matrix.T @ matrix)
 
 
+def test_a_fit_survives_losing_everything_the_executors_hold(spark, parliament, monkeypatch):
+    context, gram_times = spark.sparkContext._jsc, svd.RowBlocks.gram_times
+
+    def lose_blocks_first(blocks: svd.RowBlocks, vectors: np.ndarray) -> np.ndarray:
+        for cached_rdd in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached_rdd, True)
+        return gram_times(blocks, vectors)
+
+    monkeypatch.setattr(svd.RowBlocks, "gram_times", lose_blocks_first)
+    _, model = archive_topics(Inputs(spark, parliament))
+    assert np.allclose(model.directions, plain.archive_topics(parliament).directions)
+
+
 @pytest.mark.parametrize("noise", [0.3, 30], ids=["clustered", "shapeless"])
 def test_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, noise):
     monkeypatch.setattr(similarity, "MAX_EXACT_ITEMS", 100)
