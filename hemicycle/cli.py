@@ -13,6 +13,7 @@ from hemicycle.plans.inputs import Inputs
 from hemicycle.plans.streams import FEED_JOBS
 from hemicycle.session import build_session
 from hemicycle.sources.folders import Folder
+from hemicycle.sources.tables import InputError
 
 LOCATIONS = {
     "speeches": "the speech archive (Parquet)",
@@ -63,10 +64,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.run is _stream and options.every and not options.inbox:
+        parser.error("--every needs an --inbox to follow")
     logging.basicConfig()
     logging.getLogger("hemicycle").setLevel(logging.INFO)
-    options.run(build_session(), options).show(truncate=80)
+    try:
+        options.run(build_session(), options).show(truncate=80)
+    except InputError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _topics_and_keywords(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -19,6 +19,15 @@ _BLOCKS_AFTER_RESTART = 8
 _NOISE = 1e-14
 
 
+def oriented(vectors: np.ndarray) -> np.ndarray:
+    """Singular vectors have no sign of their own; turn each to make its largest weight positive.
+
+    Weights compare at six decimals, and the first of equals decides.
+    """
+    signs = [np.sign(vector[np.abs(vector).round(6).argmax()]) for vector in vectors]
+    return vectors * np.reshape(signs, (-1, 1))
+
+
 class DirectionSearch:
     """The search for the ``count`` leading right singular vectors of a ``width``-column matrix A.
 
@@ -87,17 +96,10 @@ class DirectionSearch:
         return self.result()
 
     def result(self) -> tuple[np.ndarray, np.ndarray]:
-        """The falling singular values and their vectors, one per row.
-
-        A vector's sign is arbitrary, so each is turned to make its largest weight positive.
-        Weights compare at six decimals, and the first of equals decides.
-        """
+        """The falling singular values and their :func:`oriented` vectors, one per row."""
         values = np.sqrt(np.maximum(self._energies, 0.0))
         real = (values > 0) & (values >= NEGLIGIBLE_SINGULAR_VALUE * values.max(initial=0.0))
-        vectors = self._vectors[real]
-        for vector in vectors:
-            vector *= np.sign(vector[np.abs(vector).round(6).argmax()])
-        return values[real], vectors
+        return values[real], oriented(self._vectors[real])
 
     def _unexplored(self, candidates: np.ndarray) -> np.ndarray:
         """An orthonormal basis of what ``candidates`` add to the space searched so far."""

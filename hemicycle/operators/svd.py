@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hemicycle.functions.vectors import stored_indices, stored_values
-from hemicycle.linalg.eigen import DirectionSearch
+from hemicycle.linalg.eigen import DirectionSearch, oriented
 from hemicycle.linalg.sparse import SparseRows, as_lists
 from hemicycle.sources.workspace import cached
 
@@ -123,7 +123,13 @@ def decompose_each(cells: DataFrame, by: str, count: int, n_groups: int) -> Data
         keys, columns, values = (group[name].to_numpy() for name in ("row", "term_id", "value"))
         width = int(columns.max()) + 1
         matrix = SparseRows.from_cells(keys, columns, values)
-        singular_values, directions = DirectionSearch(width, count).run(matrix.gram_times)
+        if matrix.n_rows < width:
+            # Searching along the shorter side is cheaper, and the other side follows from it.
+            by_term = matrix.transposed(width)
+            singular_values, left = DirectionSearch(matrix.n_rows, count).run(by_term.gram_times)
+            directions = oriented((by_term.dots(left) / singular_values).T)
+        else:
+            singular_values, directions = DirectionSearch(width, count).run(matrix.gram_times)
         return pa.table(
             {
                 by: pa.repeat(group[by][0], width),

@@ -30,3 +30,10 @@ def test_an_unknown_analysis_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         cli.main(["analyse", "guesswork", "--data=anywhere"])
     assert "shard_topics" in capsys.readouterr().err
+
+
+def test_an_unusable_input_ends_with_a_plain_message(spark, parliament, tmp_path, capsys):
+    wrong = f"{parliament}/stop_words.parquet"
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["merge-feed", f"--speeches={wrong}", f"--feed={wrong}", f"--output={tmp_path}"])
+    assert "lacks the needed column(s): speech_id" in capsys.readouterr().err
