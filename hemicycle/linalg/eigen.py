@@ -73,6 +73,8 @@ class DirectionSearch:
         energies, mixes = energies[::-1][: self._block], mixes.T[::-1].copy()
         vectors = mixes[: self._block] @ self._basis
         errors = mixes[: self._block] @ self._products - energies[:, None] * vectors
+        # Any error within the space already searched is noise from the sums; no pass removes it.
+        errors -= (errors @ self._basis.T) @ self._basis
         allowed = self._tolerance * np.abs(energies) + _NOISE * energies[0]
         inexact = np.linalg.norm(errors, axis=1) > allowed
 

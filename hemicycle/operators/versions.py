@@ -29,8 +29,8 @@ def as_first_versions(archive: DataFrame) -> DataFrame:
 def find_speeches(table: DataFrame, ids: LookupTable) -> DataFrame:
     """The rows of a table read from files whose ``speech_id`` is among ``ids``.
 
-    In a large table, the ids alone are scanned first. Texts are then read only from the
-    files that hold a match, unless those are too many to name.
+    In a large table, the ids alone are scanned first. Texts are then read only from the files
+    that hold a match, unless those are too many to name.
     """
 
     def matching(rows: DataFrame) -> DataFrame:

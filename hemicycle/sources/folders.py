@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,23 +33,23 @@ class Folder:
 
     @property
     def parent(self) -> Folder:
-        system, path = self._locate()
+        system, path = self._location
         return Folder(self.spark, system.makeQualified(path).getParent().toString())
 
     def exists(self) -> bool:
-        system, path = self._locate()
+        system, path = self._location
         return system.exists(path)
 
     def children(self) -> list[Folder]:
         """The entries Spark would read, by name: those not starting with ``_`` or ``.``."""
-        system, path = self._locate()
+        system, path = self._location
         if not system.exists(path):
             return []
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
     def create(self) -> None:
-        system, path = self._locate()
+        system, path = self._location
         system.mkdirs(path)
 
     @contextmanager
@@ -64,8 +66,8 @@ class Folder:
         if target.exists():
             raise FileExistsError(f"{target.path} already exists")
         target.parent.create()
-        system, path = self._locate()
-        if not system.rename(path, target._locate()[1]):
+        system, path = self._location
+        if not system.rename(path, target._location[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def publish(self, write: Callable[[str], object]) -> OwnFolder | None:
@@ -82,8 +84,10 @@ class Folder:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path)
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _location(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return path.getFileSystem(settings), path
 
@@ -95,5 +99,5 @@ class OwnFolder:
     folder: Folder
 
     def remove(self) -> None:
-        system, path = self.folder._locate()
+        system, path = self.folder._location
         system.delete(path, True)

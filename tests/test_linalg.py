@@ -47,6 +47,19 @@ def test_a_flat_spectrum_settles_across_restarts():
     assert values == pytest.approx(np.linalg.svdvals(matrix)[:10])
 
 
+def test_the_noise_of_very_long_sums_does_not_keep_the_search_going():
+    chance = np.random.default_rng(0)
+    values = np.r_[100.0, 1 / np.arange(1, 500)]
+    matrix = values[:, None] * np.linalg.qr(chance.normal(size=(500, 500)))[0]
+
+    def noisy_product(probe: np.ndarray) -> np.ndarray:
+        return probe @ matrix.T @ matrix * chance.normal(1, 1e-12, probe.shape)
+
+    search = DirectionSearch(500, 10)
+    assert search.run(noisy_product)[0] == pytest.approx(values[:10])
+    assert search.passes < 20
+
+
 def test_of_two_equally_large_weights_the_first_is_positive():
     _, vectors = decompose(np.array([[2.0, 1.0], [1.0, 2.0]]))
     assert np.sign(vectors).tolist() == [[1, 1], [1, -1]]
