@@ -1,54 +1,69 @@
 """Joining many rows to a lookup table of unknown size, when one key may hold most of the rows."""
 
+import math
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from hemicycle.functions.numbers import bucket_of, total
+from hemicycle.sources.workspace import checkpoint_measured, small_frame
 
 MAX_BROADCAST_BYTES = 128 * 2**20
-N_SALTS = 32
+# A key is hot if it holds more than this share of the rows. It gets one salt per such share.
+HOT_SHARE = 1 / 1024
 
+# Keys are weighed in this many hash buckets, which bounds what is collected about them.
+_N_KEY_BUCKETS = 16_384
 # What a row and each of its fields take up in a hash table, beyond strings and arrays.
 _BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 16
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Measure a table of numbers, strings and arrays of numbers."""
+def size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: the size of a table of numbers, strings and arrays of either."""
     width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
+        kind = field.dataType
+        if isinstance(kind, ArrayType):
             width += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return table.agg(total(width)).first()[0]
+            kind = kind.elementType
+        if isinstance(kind, StringType):
+            width += F.octet_length(F.concat_ws("", field.name))
+    return total(width)
 
 
 class LookupTable:
-    """A table that has been measured, so it should be stored or cheap to compute.
+    """A table of known size. A small one is broadcast. A large one is joined by a shuffle.
 
-    A small one is broadcast. A large one is joined by a shuffle.
+    Without ``n_bytes`` it is measured by a job, so it should be stored or cheap to compute.
     """
 
-    def __init__(self, table: DataFrame):
-        self._table = table
-        self._is_small = estimated_bytes(table) <= MAX_BROADCAST_BYTES
+    def __init__(self, table: DataFrame, n_bytes: int | None = None):
+        self.table = table
+        if n_bytes is None:
+            n_bytes = table.agg(size_in_bytes(table)).first()[0]
+        self._is_small = n_bytes <= MAX_BROADCAST_BYTES
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Self:
+        """Compute ``table`` into the shared folder, and measure it on the way."""
+        stored, measures = checkpoint_measured(table, n_bytes=size_in_bytes(table))
+        return cls(stored, measures["n_bytes"])
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str | None
     ) -> DataFrame:
         """An inner or left join of ``rows`` to the table on ``keys``, with null as a value.
 
-        In a shuffle, each key's rows are salted by their ``spread_by`` column so that a hot key is
-        shared among tasks. Pass ``None`` only where keys cannot be hot.
+        In a shuffle, the rows of hot keys are salted by their ``spread_by`` column, so that they
+        are shared among tasks. Pass ``None`` only where keys cannot be hot.
         """
-        table = self._table
+        table = self.table
         if not self._is_small and spread_by is not None:
-            rows = rows.withColumn("_salt", bucket_of(spread_by, N_SALTS))
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+            rows, table = _salt_hot_keys(rows, table, keys, spread_by)
             keys = [*keys, "_salt"]
         twins = {key: f"_table_{key}" for key in keys}
         table = table.withColumnsRenamed(twins).hint("broadcast" if self._is_small else "merge")
@@ -56,6 +71,29 @@ class LookupTable:
         return rows.join(table, matches, how).drop("_salt", *twins.values())
 
 
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``. Only the table's rows for hot keys are repeated."""
+    # As text, a key hashes alike on both sides even where their number types differ.
+    bucket = bucket_of(F.array(*(F.col(key).cast("string") for key in keys)), _N_KEY_BUCKETS)
+    loads = dict(rows.groupBy(bucket).count().collect())
+    share = max(HOT_SHARE * sum(loads.values()), 1)
+    hot = small_frame(
+        rows.sparkSession,
+        [(number, math.ceil(load / share)) for number, load in loads.items() if load > share],
+        "_bucket int, _n_salts int",
+    )
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        weighed = side.join(F.broadcast(hot), bucket == F.col("_bucket"), "left")
+        return weighed.withColumn("_salt", salt).drop("_bucket", "_n_salts")
+
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return salted(rows, bucket_of(spread_by, n_salts)), salted(table, every_salt)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -4,11 +4,13 @@ import logging
 import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
+from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,9 @@ from hemicycle.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -46,9 +51,31 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Fo
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    The shuffles that led to it are not needed again, so Spark is told to release them.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _releasing_shuffles(frame).checkpoint()
+
+
+def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, and the values of some aggregates, taken by the job that stores it."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return checkpoint(frame.observe(observation, *named)), observation.get
+
+
+def _releasing_shuffles(frame: DataFrame) -> DataFrame:
+    # A DataFrame takes the setting over when it is made, so the session has it only for a moment.
+    settings = frame.sparkSession.conf
+    with _setting_lock:
+        before = settings.get(_RELEASE_SHUFFLES_SETTING)
+        settings.set(_RELEASE_SHUFFLES_SETTING, "true")
+        try:
+            return frame.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
 @contextmanager
