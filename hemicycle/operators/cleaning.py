@@ -37,6 +37,11 @@ class StopList:
         kept = kept_tokens(source, self._inline, min_length)
         return frame.withColumn(target, F.explode(F.array(kept)))
 
+    def remove_terms(self, statistics: DataFrame) -> DataFrame:
+        """The rows whose ``term`` is not on the list. The document mark always stays."""
+        checked = self.remove(statistics.withColumn("_term", F.array("term")), "_term", "_kept")
+        return checked.where(is_mark() | (F.size("_kept") > 0)).drop("_term", "_kept")
+
     def _remove_by_join(
         self, frame: DataFrame, source: str, target: str, min_length: int
     ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Clusterings of documents, and how well each document fits its cluster."""
+"""Clusterings of documents, and how well each document fits its cluster.
+
+The vectors must be stored. A document's cluster is worked out anew from them at each pass, which
+costs less than storing them a second time.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,6 @@ from hemicycle.operators.bisection import ClusterTree, bisect
 from hemicycle.operators.centres import Centres
 from hemicycle.operators.vocabulary import Vocabulary, vectorise
 from hemicycle.settings import CLUSTER_VOCABULARY, N_CLUSTERS
-from hemicycle.sources.workspace import checkpoint
 
 
 def cluster_documents(
@@ -25,16 +28,14 @@ def cluster_documents(
 
 def with_distances(clustered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``cluster`` and the ``squared_distance`` to the cluster's mean."""
-    stored = checkpoint(clustered.select(*keep, "cluster", "features"))
-    distance = Centres.measure(stored).own_squared_distance()
-    return stored.select(*keep, "cluster", distance.alias("squared_distance"))
+    distance = Centres.measure(clustered).own_squared_distance()
+    return clustered.select(*keep, "cluster", distance.alias("squared_distance"))
 
 
 def with_silhouettes(clustered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``cluster`` and the document's squared-Euclidean ``silhouette``."""
-    stored = checkpoint(clustered.select(*keep, "cluster", "features"))
-    silhouette = Centres.measure(stored).silhouette()
-    return stored.select(*keep, "cluster", silhouette.alias("silhouette"))
+    silhouette = Centres.measure(clustered).silhouette()
+    return clustered.select(*keep, "cluster", silhouette.alias("silhouette"))
 
 
 def sweep(vectors: DataFrame, key: str, ks: Sequence[int]) -> DataFrame:
@@ -46,15 +47,14 @@ def sweep(vectors: DataFrame, key: str, ks: Sequence[int]) -> DataFrame:
         empty = vectors.select(F.lit(0), key, F.lit(0), F.lit(0.0))
         return empty.toDF("k", key, "cluster", "mean_silhouette")
     tree = ClusterTree(vectors, max(ks))
-    stored = checkpoint(tree.clustered.select(key, "cluster", "features"))
-    leaves, possible = Centres.measure(stored), tree.groupings()
+    leaves, possible = Centres.measure(tree.clustered), tree.groupings()
     numberings = [possible[min(k, len(leaves))] for k in ks]
     clusters = list(map(tree.column, numberings))
     silhouettes = [
         leaves.relabelled(numbers).silhouette(cluster)
         for numbers, cluster in zip(numberings, clusters)
     ]
-    means = stored.agg(*map(F.avg, silhouettes)).first()
+    means = tree.clustered.agg(*map(F.avg, silhouettes)).first()
     groupings = [
         F.struct(
             F.lit(k).alias("k"),
@@ -64,7 +64,7 @@ def sweep(vectors: DataFrame, key: str, ks: Sequence[int]) -> DataFrame:
         )
         for k, cluster, mean in zip(ks, clusters, means)
     ]
-    return stored.select(F.inline(F.array(*groupings)))
+    return tree.clustered.select(F.inline(F.array(*groupings)))
 
 
 @dataclass(frozen=True)

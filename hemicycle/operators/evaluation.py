@@ -1,6 +1,8 @@
 """Experiments that train party classifiers on some documents and score them on others."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 from hemicycle.concurrency import run_all
 from hemicycle.functions.draws import fold, is_training
 from hemicycle.operators import metrics
+from hemicycle.operators.features import hash_counts
 from hemicycle.operators.naive_bayes import NaiveBayes, party_statistics
 from hemicycle.operators.svm import fit_svm, fit_svms
+from hemicycle.operators.vector_bayes import VectorBayes
 from hemicycle.operators.vocabulary import vectorise
-from hemicycle.settings import CLASSIFIER_VOCABULARY
+from hemicycle.settings import CLASSIFIER_VOCABULARY, HASH_BUCKETS
 from hemicycle.sources.workspace import cached, checkpoint, small_frame
 
 LABELLED = ("speech_id", "political_party")
@@ -20,17 +24,41 @@ LABELLED = ("speech_id", "political_party")
 FITTING_FRACTION = 0.6
 
 
-def naive_bayes_holdout(documents: DataFrame, parties: Sequence[str], **options) -> DataFrame:
-    """Naive Bayes predictions for the test documents, which alone are tokenised a second time."""
-    model = NaiveBayes.fit(documents, parties, is_training(), **options)
-    return model.predict(documents.where(~is_training()), LABELLED)
+@dataclass(frozen=True)
+class Holdout:
+    """Stored vectors of labelled documents, for any number of classifiers to train and test on."""
 
+    vectors: DataFrame
+    width: int
+    parties: Sequence[str]
 
-def svm_holdout(documents: DataFrame, parties: Sequence[str]) -> DataFrame:
-    """One-against-the-rest SVM margins and predictions for the test documents."""
-    vectors, _ = vectorise(documents, CLASSIFIER_VOCABULARY, LABELLED)
-    model = fit_svm(vectors.where(is_training()), parties)
-    return model.predict(vectors.where(~is_training()), LABELLED)
+    @classmethod
+    def of_terms(cls, documents: DataFrame, parties: Sequence[str]) -> Self:
+        """Over the classifiers' vocabulary, fitted to training and test documents alike."""
+        vectors, vocabulary = vectorise(documents, CLASSIFIER_VOCABULARY, LABELLED)
+        return cls(vectors, vocabulary.width, parties)
+
+    @classmethod
+    def of_buckets(cls, documents: DataFrame, parties: Sequence[str]) -> Self:
+        """Over hash buckets, which need no vocabulary. These vectors have ``counts`` only."""
+        hashed = hash_counts(documents, HASH_BUCKETS).select(*LABELLED, "counts")
+        return cls(checkpoint(hashed), HASH_BUCKETS, parties)
+
+    @property
+    def tested(self) -> DataFrame:
+        return self.vectors.where(~is_training())
+
+    def naive_bayes(self) -> VectorBayes:
+        return VectorBayes.fit(self.vectors, self.parties, self.width, is_training())
+
+    def naive_bayes_predictions(self) -> DataFrame:
+        """The likeliest party of each test document, and its probability."""
+        return self.naive_bayes().predict(self.tested, LABELLED)
+
+    def svm_predictions(self) -> DataFrame:
+        """One-against-the-rest margins and predictions for the test documents."""
+        model = fit_svm(self.vectors.where(is_training()), self.parties)
+        return model.predict(self.tested, LABELLED)
 
 
 def compare_classifiers(documents: DataFrame, parties: Sequence[str]) -> DataFrame:
@@ -40,12 +68,12 @@ def compare_classifiers(documents: DataFrame, parties: Sequence[str]) -> DataFra
         counts = metrics.party_counts(predictions, parties=parties)
         return checkpoint(counts.select(F.lit(name).alias("model"), "*"))
 
-    with cached(documents.select(*LABELLED, "tokens")) as tokenised:
-        bayes, svm = run_all(
-            documents.sparkSession,
-            lambda: count("naive_bayes", naive_bayes_holdout(tokenised, parties)),
-            lambda: count("linear_svm", svm_holdout(tokenised, parties)),
-        )
+    holdout = Holdout.of_terms(documents, parties)
+    bayes, svm = run_all(
+        documents.sparkSession,
+        lambda: count("naive_bayes", holdout.naive_bayes_predictions()),
+        lambda: count("linear_svm", holdout.svm_predictions()),
+    )
     model = Window.partitionBy("model")
     scores = metrics.overall_scores(lambda value: F.sum(value).over(model))
     return bayes.unionByName(svm).select("*", *scores)

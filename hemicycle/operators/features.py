@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.functions.vectors import entries, stored_indices, stored_values
+from hemicycle.functions.vectors import entries, stored_indices
 from hemicycle.operators.joins import lookup_join
 from hemicycle.operators.vocabulary import Vocabulary
 from hemicycle.settings import HASH_BUCKETS
@@ -33,17 +33,6 @@ def hash_counts(documents: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFram
     return hashing.transform(documents)
 
 
-def hash_tokens(documents: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Replace each token by the number of its bucket, so that models treat buckets as terms."""
-    repeated = F.zip_with(
-        stored_indices("counts"),
-        stored_values("counts"),
-        lambda bucket, count: F.array_repeat(bucket.cast("string"), count.cast("int")),
-    )
-    hashed = hash_counts(documents, n_buckets)
-    return hashed.withColumn("tokens", F.flatten(repeated)).drop("counts")
-
-
 def term_buckets(documents: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
     """Each term's ``bucket``, how many terms collide there, and its share of their occurrences."""
     terms = (

@@ -1,36 +1,29 @@
 """A topic model of its own for every group of documents, such as each shard or each period.
 
-Groups are sized first. A small one is decomposed by a single task, so there can be very many. A
-large one is never brought together: it stays where it was read and is decomposed by distributed
-passes, which it shares with other large groups.
+All groups are decomposed in the same way, by :mod:`hemicycle.operators.group_svd`, and no group's
+result depends on another's. Each group costs a row of collected sizes, so they should number in
+the hundreds at most.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.tokens import DOCUMENT_MARK, marked
-from hemicycle.operators import svd
+from hemicycle.operators.cleaning import StopList
+from hemicycle.operators.group_svd import Shape, decompose_together
 from hemicycle.operators.joins import LookupTable, lookup_join
-from hemicycle.operators.topics import TopicModel
-from hemicycle.operators.vocabulary import Vocabulary, select_vocabulary, term_statistics
+from hemicycle.operators.vocabulary import fit_vocabularies, term_statistics
 from hemicycle.settings import N_TOPICS, TOPIC_VOCABULARY, VocabularyRule
-from hemicycle.sources.workspace import checkpoint
+from hemicycle.sources.workspace import checkpoint, small_frame
 
-# The most that one task is given, and the lower limit for a group with much of the whole corpus.
-MAX_TOKENS_IN_ONE_TASK = 2_000_000
-MAX_TOKENS_IF_DOMINANT = 200_000
-DOMINANT_SHARE = 0.2
+# The search for one group's directions holds up to 40 MB while its passes go on.
+GROUPS_AT_ONCE = 24
 
-LARGE_GROUPS_AT_ONCE = 24
-
-_TOPIC_COLUMNS = ("term_id", "term", "idf", "weights", "singular_values")
+_FACTORS = "matrix int, singular_values array<double>, by_term array<double>"
 
 
 def fit_group_topics(
@@ -39,22 +32,23 @@ def fit_group_topics(
     key: str = "speech_id",
     n_topics: int = N_TOPICS,
     rule: VocabularyRule = TOPIC_VOCABULARY,
+    stop_list: StopList | None = None,
 ) -> DataFrame:
     """The stored topic table of every ``by`` group of stored or cached documents.
 
-    A group too small for a vocabulary has no rows.
+    A group too small for a vocabulary has no rows. Give a ``stop_list`` if the tokens still hold
+    its words.
     """
-    statistics = checkpoint(term_statistics(documents, [by]))
-    vocabularies = checkpoint(select_vocabulary(statistics, rule, [by]))
-    n_groups, large = _find_large(vocabularies, by)
-    parts = [
-        _fit_large(documents, vocabularies, by, groups, n_topics)
-        for groups in batched(large, LARGE_GROUPS_AT_ONCE)
-    ]
-    if n_groups > len(large) or not parts:
-        small = documents.where(_place_among(by, large).isNull())
-        parts.append(_fit_small(small, vocabularies, by, key, n_topics, n_groups - len(large)))
-    return reduce(lambda topics, part: topics.unionByName(part), parts)
+    statistics = term_statistics(documents, [by])
+    if stop_list:
+        statistics = stop_list.remove_terms(statistics)
+    vocabularies, _ = fit_vocabularies(statistics, rule, [by])
+    terms = LookupTable.stored(vocabularies.select(by, "term", "term_id", "idf", "cf"))
+    sizes = terms.table.groupBy(by).agg(F.count("*"), F.sum("cf")).collect()
+    waves = list(batched(sizes, GROUPS_AT_ONCE)) or [()]
+    occurrences = documents.select(by, F.col(key).alias("row"), F.explode("tokens").alias("term"))
+    cells = terms.join(occurrences, [by, "term"], spread_by="row").withColumnRenamed("idf", "value")
+    return reduce(DataFrame.union, (_fit(cells, terms.table, by, wave, n_topics) for wave in waves))
 
 
 def group_document_weights(
@@ -81,50 +75,23 @@ def group_document_weights(
     return placed.select(by, key, F.posexplode("weights").alias("concept", "weight"))
 
 
-def _find_large(vocabularies: DataFrame, by: str) -> tuple[int, list]:
-    """The number of groups, and those that would overload a task or keep all others waiting."""
-    sizes = vocabularies.groupBy(by).agg(F.sum("cf").alias("n_tokens"))
-    if_sizeable = F.when(sizes.n_tokens > MAX_TOKENS_IF_DOMINANT, F.struct(by, "n_tokens"))
-    n_groups, n_tokens, sizeable = sizes.agg(
-        F.count("*"), F.sum("n_tokens"), F.collect_list(if_sizeable)
-    ).first()
-    limit = min(MAX_TOKENS_IN_ONE_TASK, DOMINANT_SHARE * (n_tokens or 0))
-    return n_groups, [group for group, size in sizeable if size > limit]
-
-
-def _fit_small(
-    documents: DataFrame, vocabularies: DataFrame, by: str, key: str, n_topics: int, n_groups: int
-) -> DataFrame:
-    occurrences = documents.select(by, F.col(key).alias("row"), F.explode("tokens").alias("term"))
-    terms = LookupTable(vocabularies.select(by, "term", "term_id", "idf"))
-    cells = terms.join(occurrences, [by, "term"], spread_by="row").select(
-        by, "row", "term_id", F.col("idf").alias("value")
-    )
-    factors = svd.decompose_each(cells, by, n_topics, n_groups)
-    named = terms.join(factors, [by, "term_id"], spread_by=None)
-    return checkpoint(named.select(by, *_TOPIC_COLUMNS))
-
-
-def _fit_large(
-    documents: DataFrame, vocabularies: DataFrame, by: str, groups: Sequence, n_topics: int
+def _fit(
+    cells: DataFrame, terms: DataFrame, by: str, sizes: Sequence[tuple], n_topics: int
 ) -> DataFrame:
-    def among_groups(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("place", _place_among(by, groups)).dropna(subset="place")
-
-    terms = among_groups(vocabularies).toArrow().sort_by("term_id").sort_by("place")
-    own = [Vocabulary.from_table(terms.filter(pc.field("place") == i)) for i in range(len(groups))]
-    # Tagging each term with its group lays the groups' vocabularies end to end in one.
-    joint = Vocabulary(
-        [f"{place}:{term}" for place, vocabulary in enumerate(own) for term in vocabulary.terms],
-        np.concatenate([vocabulary.df for vocabulary in own]),
-        np.concatenate([vocabulary.idf for vocabulary in own]),
+    """The topic table of the groups whose numbers of terms and tokens ``sizes`` gives."""
+    matrix = _place_among(by, [group for group, *_ in sizes]).alias("matrix")
+    chosen = cells.select(matrix, "row", "term_id", "value").dropna(subset="matrix")
+    shapes = [Shape(*size) for _, *size in sizes]
+    found = decompose_together(chosen, shapes, n_topics) if shapes else []
+    factors = small_frame(
+        cells.sparkSession,
+        [(place, values, directions.T.ravel()) for place, (values, directions) in enumerate(found)],
+        _FACTORS,
     )
-    tagged = F.transform("tokens", lambda token: F.concat_ws(":", "place", token))
-    vectors = joint.transform(among_groups(documents).select(tagged.alias("tokens")))
-    factors = svd.decompose_side_by_side(vectors, [len(vocabulary) for vocabulary in own], n_topics)
-    tables = [TopicModel(vocabulary, *pair).to_table() for vocabulary, pair in zip(own, factors)]
-    topics = pa.concat_tables(tables).append_column(by, terms[by])
-    return checkpoint(documents.sparkSession.createDataFrame(topics).select(by, *_TOPIC_COLUMNS))
+    n_found = F.size("singular_values")
+    weights = F.slice("by_term", F.col("term_id") * n_found + 1, n_found).alias("weights")
+    named = terms.select("*", matrix).join(F.broadcast(factors), "matrix")
+    return checkpoint(named.select(by, "term_id", "term", "idf", weights, "singular_values"))
 
 
 def _place_among(column: str, values: Sequence) -> Column:

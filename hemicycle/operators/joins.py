@@ -22,8 +22,8 @@ _BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 16
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: the size of a table of numbers, strings and arrays of either."""
+def row_bytes(table: DataFrame) -> Column:
+    """The size of a row of numbers, strings and arrays of either."""
     width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for field in table.schema:
         kind = field.dataType
@@ -32,7 +32,7 @@ def size_in_bytes(table: DataFrame) -> Column:
             kind = kind.elementType
         if isinstance(kind, StringType):
             width += F.octet_length(F.concat_ws("", field.name))
-    return total(width)
+    return width
 
 
 class LookupTable:
@@ -44,13 +44,13 @@ class LookupTable:
     def __init__(self, table: DataFrame, n_bytes: int | None = None):
         self.table = table
         if n_bytes is None:
-            n_bytes = table.agg(size_in_bytes(table)).first()[0]
+            n_bytes = table.agg(total(row_bytes(table))).first()[0]
         self._is_small = n_bytes <= MAX_BROADCAST_BYTES
 
     @classmethod
     def stored(cls, table: DataFrame) -> Self:
         """Compute ``table`` into the shared folder, and measure it on the way."""
-        stored, measures = checkpoint_measured(table, n_bytes=size_in_bytes(table))
+        stored, measures = checkpoint_measured(table, n_bytes=total(row_bytes(table)))
         return cls(stored, measures["n_bytes"])
 
     def join(

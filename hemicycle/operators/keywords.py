@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from hemicycle.functions.numbers import at_decimals, total
 from hemicycle.functions.tokens import is_mark, marked, terms_in_order
 from hemicycle.functions.vectors import entries, sparse_vector
-from hemicycle.operators.joins import lookup_join
+from hemicycle.operators.joins import LookupTable, lookup_join
 from hemicycle.operators.ranking import top_k
-from hemicycle.operators.vocabulary import Vocabulary, is_eligible, select_vocabulary, with_idf
+from hemicycle.operators.vocabulary import Vocabulary, fit_vocabularies, is_eligible, with_idf
 from hemicycle.settings import KEYWORD_THRESHOLD, KEYWORD_VOCABULARY, VocabularyRule
 from hemicycle.sources.workspace import checkpoint
 
@@ -32,9 +32,8 @@ def pool_terms(
 
 
 def pooled_statistics(bags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Stored term statistics in which each bag of :func:`pool_terms` is one document."""
-    counts = bags.groupBy(*by, "term").agg(F.sum("tf").alias("cf"), F.count("*").alias("df"))
-    return checkpoint(counts)
+    """Term statistics in which each bag of :func:`pool_terms` is one document."""
+    return bags.groupBy(*by, "term").agg(F.sum("tf").alias("cf"), F.count("*").alias("df"))
 
 
 def with_bag_sizes(bags: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,7 +42,7 @@ def with_bag_sizes(bags: DataFrame, keys: Sequence[str]) -> DataFrame:
         total(F.when(is_mark(), F.col("tf"))).alias("n_speeches"),
         total(F.when(~is_mark(), F.col("tf"))).alias("n_tokens"),
     )
-    return lookup_join(bags.where(~is_mark()), checkpoint(sizes), keys, spread_by="term")
+    return LookupTable.stored(sizes).join(bags.where(~is_mark()), keys, spread_by="term")
 
 
 def words_in_context(documents: DataFrame, key: str, keys: Sequence[str]) -> DataFrame:
@@ -60,10 +59,10 @@ def words_in_context(documents: DataFrame, key: str, keys: Sequence[str]) -> Dat
     )
     own = users.where(users[key] == users.last_user).groupBy(key).count()
     lengths = documents.select(key, *keys, F.size(F.array_distinct("tokens")).alias("n_terms"))
-    sizes = checkpoint(documents.groupBy(*keys).agg(F.count("*").alias("n_speeches")))
+    sizes = LookupTable.stored(documents.groupBy(*keys).agg(F.count("*").alias("n_speeches")))
     n_own_terms = F.coalesce("count", F.lit(0)).cast("int")
     return (
-        lookup_join(lengths, sizes, keys, spread_by=key)
+        sizes.join(lengths, keys, spread_by=key)
         .join(own.hint("merge"), key, "left")
         .select(key, *keys, "n_speeches", "n_terms", n_own_terms.alias("n_own_terms"))
     )
@@ -86,11 +85,11 @@ def threshold_keywords(
     """
     if keep not in ("below", "above"):
         raise ValueError(f"keep is 'below' or 'above', not {keep!r}")
-    vocabulary = select_vocabulary(pooled_statistics(bags, by), rule, by)
-    vocabulary = checkpoint(vocabulary.select(*by, "term", "term_id", "idf"))
+    vocabulary, _ = fit_vocabularies(pooled_statistics(bags, by), rule, by)
     is_low = F.col("tf") * F.col("idf") < threshold
     return (
-        lookup_join(bags, vocabulary, [*by, "term"], spread_by=keys[0])
+        LookupTable.stored(vocabulary.select(*by, "term", "term_id", "idf"))
+        .join(bags, [*by, "term"], spread_by=keys[0])
         .where(is_low if keep == "below" else ~is_low)
         .groupBy(*by, *keys)
         .agg(
@@ -103,7 +102,8 @@ def threshold_keywords(
 
 def top_group_keywords(bags: DataFrame, keys: Sequence[str], n: int, max_df: float) -> DataFrame:
     """The ``n`` terms of highest TF-IDF ``score`` in each stored bag, out of all eligible terms."""
-    eligible = with_idf(pooled_statistics(bags)).where(is_eligible(max_df)).select("term", "idf")
+    statistics = checkpoint(pooled_statistics(bags))
+    eligible = with_idf(statistics).where(is_eligible(max_df)).select("term", "idf")
     scored = lookup_join(bags, eligible, ["term"], spread_by=None).withColumn(
         "score", F.col("tf") * F.col("idf")
     )
@@ -134,7 +134,7 @@ def vectorise_groups(
 ) -> tuple[DataFrame, Vocabulary]:
     """One TF-IDF vector per group: (keys, n_speeches, counts, features), and its vocabulary."""
     bags = checkpoint(pool_terms(documents, keys))
-    vocabulary = Vocabulary.select(pooled_statistics(bags), rule)
+    vocabulary = Vocabulary.select(checkpoint(pooled_statistics(bags)), rule)
     term_ids = F.broadcast(vocabulary.to_frame(bags.sparkSession).select("term", "term_id"))
     is_known = F.col("term_id").isNotNull()
     cell = F.when(is_known, F.struct("term_id", "tf"))

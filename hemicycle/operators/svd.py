@@ -5,18 +5,17 @@ gets their products back, so what moves depends on the vocabulary size and never
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hemicycle.functions.vectors import stored_indices, stored_values
-from hemicycle.linalg.eigen import DirectionSearch, oriented
-from hemicycle.linalg.sparse import SparseRows, as_lists
+from hemicycle.linalg.eigen import DirectionSearch
+from hemicycle.linalg.sparse import SparseRows
 from hemicycle.sources.workspace import cached
 
 # Partial products are added up in the cluster, this many at a time, until they fit the limit.
@@ -87,61 +86,3 @@ def decompose(vectors: DataFrame, width: int, count: int, min_gain: float = 0.0)
     """The ``count`` leading singular values and right singular vectors of the ``features``."""
     with row_blocks(vectors) as matrix:
         return DirectionSearch(width, count, min_gain=min_gain).run(matrix.gram_times)
-
-
-def decompose_side_by_side(
-    vectors: DataFrame, widths: Sequence[int], count: int
-) -> list[Decomposition]:
-    """:func:`decompose` several matrices in the same passes.
-
-    The matrices occupy consecutive column ranges of the given ``widths``, and each vector lies
-    within one range.
-    """
-    searches = [DirectionSearch(width, count) for width in widths]
-    ranges = [slice(end - width, end) for width, end in zip(widths, np.cumsum(widths))]
-    with row_blocks(vectors) as matrix:
-        while not all(search.done for search in searches):
-            probe = np.zeros((max(len(search.probe) for search in searches), sum(widths)))
-            for search, columns in zip(searches, ranges):
-                probe[: len(search.probe), columns] = search.probe
-            products = matrix.gram_times(probe)
-            for search, columns in zip(searches, ranges):
-                if not search.done:
-                    search.absorb(products[: len(search.probe), columns])
-    return [search.result() for search in searches]
-
-
-def decompose_each(cells: DataFrame, by: str, count: int, n_groups: int) -> DataFrame:
-    """Decompose many small matrices, each in the task that receives it.
-
-    ``cells`` has the columns (by, row, term_id, value), and the caller bounds the cells of a
-    group. The result has a row per group and term_id, with arrays of ``weights`` and
-    ``singular_values``.
-    """
-
-    def solve(group: pa.Table) -> pa.Table:
-        keys, columns, values = (group[name].to_numpy() for name in ("row", "term_id", "value"))
-        width = int(columns.max()) + 1
-        matrix = SparseRows.from_cells(keys, columns, values)
-        if matrix.n_rows < width:
-            # Searching along the shorter side is cheaper, and the other side follows from it.
-            by_term = matrix.transposed(width)
-            singular_values, left = DirectionSearch(matrix.n_rows, count).run(by_term.gram_times)
-            directions = oriented((by_term.dots(left) / singular_values).T)
-        else:
-            singular_values, directions = DirectionSearch(width, count).run(matrix.gram_times)
-        return pa.table(
-            {
-                by: pa.repeat(group[by][0], width),
-                "term_id": np.arange(width, dtype=np.int32),
-                "weights": as_lists(directions.T),
-                "singular_values": as_lists(np.tile(singular_values, (width, 1))),
-            }
-        )
-
-    factors = "term_id int, weights array<double>, singular_values array<double>"
-    schema = StructType([cells.schema[by], *StructType.fromDDL(factors)])
-    # A stated number of tasks is not coalesced by size; these rows are few but costly.
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(2 * n_groups + 1, 8 * cores)
-    return cells.repartition(n_tasks, by).groupBy(by).applyInArrow(solve, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -21,8 +22,9 @@ from hemicycle.operators.vocabulary import Vocabulary
 from hemicycle.settings import SVM_ITERATIONS, SVM_PENALTY
 from hemicycle.sources.workspace import cached
 
-# Training takes dozens of passes. Tasks with fewer rows than this cost more to start than to run.
-_MIN_ROWS_PER_TASK = 10_000
+# Training takes dozens of passes, so tasks must be worth starting. Their number and their size both
+# grow with the square root of the rows.
+_ROWS_IN_FIRST_TASK = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,13 +86,14 @@ def fit_svms(
 
 
 def _laid_out(training: DataFrame, n_rows: int) -> DataFrame:
-    n_tasks = 1 + n_rows // _MIN_ROWS_PER_TASK
-    examples = training.select("political_party", "features").coalesce(n_tasks)
-    if n_tasks > 1:
-        return examples
-    # With few examples the optimiser lands on kinks of the hinge loss, where the last bit of a sum
-    # decides its way. A fixed order makes the model independent of how the input was stored.
-    return examples.sortWithinPartitions(F.xxhash64("political_party", "features"))
+    """The examples dealt out by ``speech_id`` and sorted, however the input was stored.
+
+    The optimiser lands on kinks of the hinge loss, where the last bit of a sum decides its way.
+    """
+    dealt = training.select("speech_id", "political_party", "features").repartition(
+        math.ceil(math.sqrt((n_rows + 1) / _ROWS_IN_FIRST_TASK)), "speech_id"
+    )
+    return dealt.drop("speech_id").sortWithinPartitions(F.xxhash64("political_party", "features"))
 
 
 def explain_plane(

@@ -18,12 +18,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.functions.numbers import SCORE_DECIMALS, excess_over_share
+from hemicycle.functions.numbers import SCORE_DECIMALS, excess_over_share, total
 from hemicycle.functions.tokens import DOCUMENT_MARK, is_mark, marked
-from hemicycle.operators.joins import with_group_values
+from hemicycle.operators.joins import LookupTable, row_bytes
 from hemicycle.operators.ranking import top_k
 from hemicycle.settings import VocabularyRule
-from hemicycle.sources.workspace import cached, checkpoint
+from hemicycle.sources.workspace import cached, checkpoint, checkpoint_measured
 
 MAX_TERMS_IN_ONE_TASK = 1_000_000
 
@@ -56,10 +56,13 @@ def term_statistics(
     )
 
 
-def with_idf(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The terms of stored or cached ``statistics``, with ``n_documents`` and ``idf`` added."""
-    sizes = statistics.where(is_mark()).select(*by, F.col("df").alias("n_documents"))
-    terms = with_group_values(statistics.where(~is_mark()), sizes, by, spread_by="term")
+def with_idf(statistics: DataFrame) -> DataFrame:
+    """The terms of one corpus's stored ``statistics``, with ``n_documents`` and ``idf`` added."""
+    n_documents = statistics.where(is_mark()).select("df").scalar()
+    return _add_idf(statistics.where(~is_mark()).withColumn("n_documents", n_documents))
+
+
+def _add_idf(terms: DataFrame) -> DataFrame:
     return terms.withColumn("idf", F.log((F.col("n_documents") + 1) / (F.col("df") + 1)))
 
 
@@ -73,17 +76,36 @@ def is_eligible(max_df: float | None) -> Column:
     return (df > 0) & (excess_over_share(df, max_df, F.col("n_documents")) <= 0)
 
 
-def select_vocabulary(
+def select_vocabulary(statistics: DataFrame, rule: VocabularyRule) -> DataFrame:
+    """One corpus's vocabulary: the rows of :func:`with_idf` it keeps, with ``term_id`` from 0."""
+    # The chosen terms are one bounded group; what they have in common is N.
+    return _numbered(_commonest(statistics, rule), rule, ["n_documents"])
+
+
+def fit_vocabularies(
     statistics: DataFrame, rule: VocabularyRule, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`select_vocabulary` for each ``by`` group, and ``statistics`` as stored for it."""
+    stored, sizes = checkpoint_measured(
+        statistics,
+        n_terms=F.count("*"),
+        group_bytes=total(F.when(is_mark(), row_bytes(statistics))),
+    )
+    if not by:
+        return select_vocabulary(stored, rule), stored
+    groups = stored.where(is_mark()).select(*by, F.col("df").alias("n_documents"))
+    terms = LookupTable(groups, sizes["group_bytes"]).join(
+        stored.where(~is_mark()), by, spread_by="term"
+    )
+    eligible = _add_idf(terms).where(is_eligible(rule.max_df))
+    spread_by = "term" if sizes["n_terms"] > MAX_TERMS_IN_ONE_TASK else None
+    return _numbered(eligible, rule, by, spread_by), stored
+
+
+def _numbered(
+    terms: DataFrame, rule: VocabularyRule, by: Sequence[str], spread_by: str | None = None
 ) -> DataFrame:
-    """Each group's vocabulary: the rows of :func:`with_idf` it keeps, with ``term_id`` from 0."""
-    if by:
-        eligible = with_idf(statistics, by).where(is_eligible(rule.max_df))
-        is_large = statistics.count() > MAX_TERMS_IN_ONE_TASK
-        chosen = top_k(eligible, rule.size, by, _commonest_first(), "term" if is_large else None)
-    else:
-        # The chosen terms are one bounded group; what they have in common is N.
-        chosen = top_k(_commonest(statistics, rule), rule.size, ["n_documents"], _commonest_first())
+    chosen = top_k(terms, rule.size, by, _commonest_first(), spread_by)
     return chosen.withColumn("term_id", F.col("rank") - 1).drop("rank")
 
 

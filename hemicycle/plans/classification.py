@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from hemicycle.functions.draws import is_training
 from hemicycle.functions.numbers import at_decimals
 from hemicycle.operators import evaluation, metrics
-from hemicycle.operators.features import hash_tokens
+from hemicycle.operators.evaluation import LABELLED, Holdout
 from hemicycle.operators.naive_bayes import NaiveBayes
 from hemicycle.operators.ranking import top_k
 from hemicycle.operators.selection import of_parties, parties_by_size
 from hemicycle.operators.svm import explain_plane
 from hemicycle.operators.vocabulary import vectorise
 from hemicycle.plans.inputs import Inputs
-from hemicycle.settings import CLASSIFIER_VOCABULARY, HASH_BUCKETS, SPEAKER, VocabularyRule
+from hemicycle.settings import CLASSIFIER_VOCABULARY, SPEAKER
 from hemicycle.sources.workspace import output_folder, small_frame
 
 
@@ -25,26 +25,25 @@ def party_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_party_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest party of each held-out speech, and its posterior probability."""
-    inputs = Inputs(spark, data_dir)
-    return _predicted(evaluation.naive_bayes_holdout(inputs.party_documents(), inputs.parties))
+    return _predicted(_holdout(spark, data_dir).naive_bayes_predictions())
+
+
+def naive_bayes_party_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out speech's log score and probability for every party that was trained."""
+    holdout = _holdout(spark, data_dir)
+    return holdout.naive_bayes().scores(holdout.tested, LABELLED)
 
 
 def hashed_party_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes predictions for held-out speeches from hashed features, with no vocabulary."""
     inputs = Inputs(spark, data_dir)
-    predictions = evaluation.naive_bayes_holdout(
-        hash_tokens(inputs.party_documents()),
-        inputs.parties,
-        rule=VocabularyRule(size=HASH_BUCKETS),
-        n_features=HASH_BUCKETS,
-    )
-    return _predicted(predictions)
+    holdout = Holdout.of_buckets(inputs.party_documents(), inputs.parties)
+    return _predicted(holdout.naive_bayes_predictions())
 
 
 def svm_party_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out speech's margin for every party's SVM, and the party with the largest."""
-    inputs = Inputs(spark, data_dir)
-    return _predicted(evaluation.svm_holdout(inputs.party_documents(), inputs.parties))
+    return _predicted(_holdout(spark, data_dir).svm_predictions())
 
 
 def naive_bayes_model(
@@ -68,16 +67,16 @@ def party_telling_terms(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def naive_bayes_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parties naive Bayes mistakes for which."""
-    inputs = Inputs(spark, data_dir)
-    predictions = evaluation.naive_bayes_holdout(inputs.party_documents(), inputs.parties)
-    return metrics.confusion_matrix(predictions, inputs.parties)
+    holdout = _holdout(spark, data_dir)
+    return metrics.confusion_matrix(holdout.naive_bayes_predictions(), holdout.parties)
 
 
 def leak_free_party_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per party when test speeches do not even shape the features."""
     inputs = Inputs(spark, data_dir)
     documents = inputs.party_documents()
-    predictions = evaluation.naive_bayes_holdout(documents, inputs.parties, fit_on="train")
+    model = NaiveBayes.fit(documents, inputs.parties, is_training(), fit_on="train")
+    predictions = model.predict(documents.where(~is_training()), LABELLED)
     return metrics.with_party_scores(metrics.party_counts(predictions, parties=inputs.parties))
 
 
@@ -117,7 +116,7 @@ def binary_party_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that separate the largest focus party from the others, by one linear SVM."""
     inputs = Inputs(spark, data_dir)
     documents = inputs.party_documents()
-    vectors, vocabulary = vectorise(documents, CLASSIFIER_VOCABULARY, ["political_party"])
+    vectors, vocabulary = vectorise(documents, CLASSIFIER_VOCABULARY, LABELLED)
     if not vocabulary.terms:
         numbers = ("feature_sd", "coefficient", "intercept", "objective")
         return small_frame(spark, [], "term string, " + ", ".join(f"{n} double" for n in numbers))
@@ -130,5 +129,12 @@ def svm_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.search_penalties(inputs.party_documents(), inputs.parties, (-2, -1, 0))
 
 
+def _holdout(spark: SparkSession, data_dir: str) -> Holdout:
+    inputs = Inputs(spark, data_dir)
+    return Holdout.of_terms(inputs.party_documents(), inputs.parties)
+
+
 def _predicted(predictions: DataFrame) -> DataFrame:
-    return predictions.dropna(subset="predicted_party")
+    # Unlike a filter, exploding is not pushed below the scoring, which would then run twice.
+    party = F.explode(F.array_compact(F.array("predicted_party")))
+    return predictions.withColumn("predicted_party", party)

@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from hemicycle.functions.vectors import entries
 from hemicycle.operators import features
 from hemicycle.operators.coverage import compare_vocabularies
-from hemicycle.operators.vocabulary import select_vocabulary, term_statistics, vectorise
+from hemicycle.operators.vocabulary import fit_vocabularies, term_statistics, vectorise
 from hemicycle.plans.inputs import Inputs
 from hemicycle.settings import CLUSTER_VOCABULARY, TOPIC_VOCABULARY
-from hemicycle.sources.workspace import checkpoint
 
 
 def shard_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's topic vocabulary, with its counts and inverse document frequencies."""
     documents = Inputs(spark, data_dir).topic_documents("shard")
-    statistics = checkpoint(term_statistics(documents, ["shard"]))
-    vocabularies = select_vocabulary(statistics, TOPIC_VOCABULARY, ["shard"])
+    statistics = term_statistics(documents, ["shard"])
+    vocabularies, _ = fit_vocabularies(statistics, TOPIC_VOCABULARY, ["shard"])
     return vocabularies.select("shard", "term", "term_id", "cf", "df", "idf")
 
 

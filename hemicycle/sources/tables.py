@@ -85,11 +85,11 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     return read_list(spark, path, "word")
 
 
-def read_parties(spark: SparkSession, path: str) -> list[str]:
-    """The parties that the classifiers tell apart, in code-point order."""
-    rows = read_list(spark, path, "political_party").dropna().take(MAX_PARTIES + 1)
-    if len(rows) > MAX_PARTIES:
-        raise InputError(f"{path} lists more than {MAX_PARTIES} parties")
+def read_parties(spark: SparkSession, path: str, max_parties: int = MAX_PARTIES) -> list[str]:
+    """The parties that the classifiers tell apart, in code-point order. Too many are an error."""
+    rows = read_list(spark, path, "political_party").dropna().take(max_parties + 1)
+    if len(rows) > max_parties:
+        raise InputError(f"{path} lists more than {max_parties} parties")
     return sorted({row.political_party for row in rows})
 
 

@@ -47,4 +47,9 @@ def parliament(made_up_dirs) -> str:
 
 @pytest.fixture
 def data_dir(table_set, made_up_dirs) -> str:
-    return made_up_dirs.get(table_set) or str(Path(os.environ["TEST_DATA_DIR"]) / table_set)
+    if table_set in made_up_dirs:
+        return made_up_dirs[table_set]
+    folder = Path(os.environ["TEST_DATA_DIR"]) / table_set
+    if table_set == "odd" and not folder.exists():
+        pytest.skip("the optional tables with nulls and repeated rows are not installed")
+    return str(folder)

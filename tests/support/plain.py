@@ -26,7 +26,7 @@ def tokenised(data_dir: str, min_length: int, rows: list[dict] | None = None) ->
         elements = [text] if isinstance(text, str) else [e for e in text or [] if e is not None]
         pieces = [piece for element in elements for piece in element.lower().split(",")]
         kept = [piece for piece in pieces if len(piece) >= min_length and piece not in stop_words]
-        result.append(row | {"tokens": kept})
+        result.append(row | {"spoken": pieces, "tokens": kept})
     return result
 
 
@@ -60,8 +60,12 @@ def pooled(rows: list[dict], *keys: str) -> list[dict]:
     ]
 
 
+def draw(purpose: str, row: dict) -> int:
+    return int(hashlib.md5(f"{purpose}:{row['speech_id']}".encode()).hexdigest()[:8], 16) % 10000
+
+
 def split_draw(row: dict) -> int:
-    return int(hashlib.md5(f"split:{row['speech_id']}".encode()).hexdigest()[:8], 16) % 10000
+    return draw("split", row)
 
 
 @dataclass
@@ -181,6 +185,41 @@ def naive_bayes(matrix: np.ndarray, rows: list[dict]) -> list[tuple]:
     ]
 
 
+@dataclass
+class Bayes:
+    """Naive Bayes over a vocabulary. The ``parties`` are in the order that breaks ties."""
+
+    space: Space
+    parties: list[str]
+    n_train: list[int]
+    log_priors: np.ndarray
+    log_likelihoods: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: list[dict], training: list[dict], leak_free: bool = False) -> "Bayes":
+        space = Space.fit(training if leak_free else rows, 5000, 50)
+        sizes = Counter(row["political_party"] for row in rows)
+        taught = grouped(training, "political_party")
+        ranked = sorted(taught, key=lambda party: (-sizes[party], party))
+        n_train = [len(taught[party]) for party in ranked]
+        masses = np.array([space.matrix(taught[party]).sum(axis=0) + 1 for party in ranked])
+        priors = (np.array(n_train) + 1) / (len(training) + len(ranked))
+        likelihoods = masses / masses.sum(axis=1, keepdims=True)
+        return cls(space, ranked, n_train, np.log(priors), np.log(likelihoods))
+
+    def scores(self, rows: list[dict]) -> np.ndarray:
+        return self.space.matrix(rows) @ self.log_likelihoods.T + self.log_priors
+
+    def predict(self, rows: list[dict]) -> list[dict]:
+        """The rows with ``predicted`` and its ``probability``."""
+        scores = self.scores(rows)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return [
+            row | {"predicted": self.parties[own.round(9).argmax()], "probability": 1 / own.sum()}
+            for row, own in zip(rows, odds)
+        ]
+
+
 @cache
 def hash_bucket(term: str, n_buckets: int = 5000) -> int:
     """MurmurHash3, x86 32-bit with seed 42, read as signed."""
