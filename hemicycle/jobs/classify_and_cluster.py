@@ -23,6 +23,8 @@ from hemicycle.operators.selection import of_parties, sample_shards
 from hemicycle.settings import MIN_MODEL_TOKEN_LENGTH, SPEAKER
 from hemicycle.sources import sinks, tables
 from hemicycle.sources.folders import Folder
+from hemicycle.sources.provenance import claim_output
+from hemicycle.sources.shards import read_archive
 from hemicycle.sources.workspace import spread
 
 _IDENTITY = ("speech_id", *SPEAKER)
@@ -38,13 +40,16 @@ def run(
 ) -> DataFrame:
     """Complete the output folder and return one row of scores.
 
-    With ``sample``, the corpus is shard 0 and a tenth of every other shard.
+    The speeches are one table or one location per shard. With ``sample``, the corpus is shard 0
+    and a tenth of every other shard. A folder begun with other inputs or settings is refused.
     """
     columns = (*_IDENTITY, "cleaned_speech", *(["shard"] if sample else []))
-    speeches = tables.read_table(spark, speeches_path, columns)
+    speeches = read_archive(spark, speeches_path, columns)
     stop_list = StopList(tables.read_stop_words(spark, stop_words_path))
     parties = tables.read_parties(spark, parties_path)
     output = Folder(spark, output_dir)
+    inputs = {"speeches": speeches_path, "stop_words": stop_words_path, "parties": parties_path}
+    claim_output(output, inputs, sample=sample)
 
     def clean() -> DataFrame:
         chosen = spread(sample_shards(speeches) if sample else speeches, "speech_id")

@@ -2,10 +2,10 @@
 
 The output folder holds JSON lines in ``topics/``, ``keywords/`` and ``summary/``, each with a
 ``shard=<n>`` folder per shard. A shard's summary is published last and marks it as finished, so a
-run that was stopped goes on with the remaining shards.
+run that was stopped goes on with the remaining shards. It refuses to if the inputs have changed.
 """
 
-from itertools import batched
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,12 @@ from hemicycle.operators.topics import leading_terms, topic_records
 from hemicycle.settings import SPEAKER
 from hemicycle.sources import sinks, tables
 from hemicycle.sources.folders import Folder
+from hemicycle.sources.provenance import claim_output
+from hemicycle.sources.shards import read_archive
 from hemicycle.sources.workspace import cached, checkpoint, small_frame, spread
 
-SHARDS_AT_ONCE = 64
+SHARDS_AT_ONCE = 24
+SPEECHES_AT_ONCE = 10_000_000
 
 SUMMARY_SCHEMA = (
     "shard int, n_speeches bigint, n_documents bigint, n_terms int, n_topics int,"
@@ -36,21 +39,25 @@ def run(
     stop_words_path: str,
     output_dir: str,
     shards_at_once: int = SHARDS_AT_ONCE,
+    speeches_at_once: int = SPEECHES_AT_ONCE,
 ) -> DataFrame:
     """Analyse the unfinished shards, and return what every shard has produced.
 
-    Shards are analysed ``shards_at_once`` in one plan. Fewer at once lose less work to a stop.
+    The speeches are one table or one location per shard. Shards are analysed and published in
+    waves of at most ``shards_at_once`` and ``speeches_at_once``, a larger shard being a wave of
+    its own. A stop loses only the wave in hand.
     """
     columns = ("speech_id", "shard", *SPEAKER, "cleaned_speech")
-    speeches = tables.read_table(spark, speeches_path, columns)
+    speeches = read_archive(spark, speeches_path, columns)
     stop_list = StopList(tables.read_stop_words(spark, stop_words_path))
     output = Folder(spark, output_dir)
+    claim_output(output, {"speeches": speeches_path, "stop_words": stop_words_path})
     pending = [
         (shard, n_speeches)
         for shard, n_speeches in sorted(speeches.groupBy("shard").count().collect())
         if not (output / "summary" / f"shard={shard}").exists()
     ]
-    for sizes in map(dict, batched(pending, shards_at_once)):
+    for sizes in _waves(pending, shards_at_once, speeches_at_once):
         with output.staging() as staged:
             _analyse(speeches, sizes, stop_list, staged)
             for shard in sizes:
@@ -66,6 +73,19 @@ def read_summary(output: Folder) -> DataFrame:
     return output.spark.read.json((output / "summary").path, SUMMARY_SCHEMA).select(*empty.columns)
 
 
+def _waves(
+    sizes: Iterable[tuple[int, int]], max_shards: int, max_speeches: int
+) -> Iterator[dict[int, int]]:
+    wave: dict[int, int] = {}
+    for shard, n_speeches in sizes:
+        if wave and (len(wave) >= max_shards or sum(wave.values()) + n_speeches > max_speeches):
+            yield wave
+            wave = {}
+        wave[shard] = n_speeches
+    if wave:
+        yield wave
+
+
 def _analyse(
     speeches: DataFrame, sizes: dict[int, int], stop_list: StopList, staged: Folder
 ) -> None:
@@ -74,18 +94,22 @@ def _analyse(
     chosen = spread(speeches.where(F.col("shard").isin(list(sizes))), "speech_id")
 
     def find_topics() -> DataFrame:
-        topics = fit_group_topics(documents, "shard")
+        topics = fit_group_topics(documents, "shard", stop_list=stop_list)
         records = topic_records(leading_terms(topics, ["shard"]), ["shard"])
         sinks.write_json(records, (staged / "topics").path, "shard")
         return topics
 
     def find_keywords() -> tuple[DataFrame, DataFrame]:
-        bags = checkpoint(pool_terms(documents, ["shard", *SPEAKER], tokens="spoken"))
+        bags = checkpoint(pool_terms(documents, ["shard", *SPEAKER]))
         keywords = checkpoint(threshold_keywords(bags, SPEAKER, by=["shard"]))
         sinks.write_json(keywords, (staged / "keywords").path, "shard")
         return bags, keywords
 
-    with cached(prepare_documents(chosen, stop_list).drop("cleaned_speech")) as documents:
+    # Keywords need the stop words, and topics can do without them once terms are counted.
+    spoken = prepare_documents(chosen, stop_list).select(
+        "speech_id", "shard", *SPEAKER, F.col("spoken").alias("tokens")
+    )
+    with cached(spoken) as documents:
         topics, (bags, keywords) = run_all(spark, find_topics, find_keywords)
     shards = small_frame(spark, sizes.items(), "shard int, n_speeches bigint")
     sinks.write_json(_summarise(shards, topics, bags, keywords), (staged / "summary").path, "shard")

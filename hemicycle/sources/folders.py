@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -84,6 +84,28 @@ class Folder:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path)
 
+    def write_text(self, text: str) -> None:
+        """Make this location a small file. It must not exist yet."""
+        system, path = self._location
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        system, path = self._location
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def describe(self) -> dict[str, str | int]:
+        """What tells this location's present content from another, short of reading it."""
+        system, path = self._location
+        content = system.getContentSummary(path)
+        return {
+            "path": system.makeQualified(path).toString(),
+            "files": content.getFileCount(),
+            "bytes": content.getLength(),
+            "modified": system.getFileStatus(path).getModificationTime(),
+        }
+
     @cached_property
     def _location(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path."""
