@@ -1,99 +1,152 @@
 """Nearest neighbours by cosine among unit-length ``features`` vectors.
 
-Pairs are never listed. Items meet in tiles of bounded size, a task multiplies two tiles as
-matrices, and only each item's few best matches leave the task.
+Candidates are arranged in a tree. One in ``fan_out``, chosen by a hash, leads the cell of those
+nearest to it, the leaders are arranged in the same way, and so on up to a single cell. Cells thus
+keep their size while their number follows the data. A search descends along its ``beam`` nearest
+leaders at each level, and is scored exactly against the members of the cells where it ends.
+
+Pairs are never listed, and no vector is collected or broadcast. Items meet in tiles of bounded
+size, a task multiplies two tiles as matrices, and only each item's few best matches leave it.
 """
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hemicycle.functions.numbers import bucket_of
-from hemicycle.functions.vectors import over_rows, stored_indices, stored_values
+from hemicycle.functions.numbers import bucket_of, total
+from hemicycle.functions.vectors import stored_indices, stored_values
 from hemicycle.linalg.sparse import SparseRows, take_largest
-from hemicycle.operators.joins import lookup_join
+from hemicycle.operators.joins import LookupTable, row_bytes
 from hemicycle.operators.ranking import top_k
-from hemicycle.sources.workspace import checkpoint
+from hemicycle.sources.workspace import checkpoint, checkpoint_measured
 
+FAN_OUT = 64
+TOLERANCE = 0.1
 MAX_TILE_ITEMS = 2048
-MIN_TILE_ITEMS = 64
 
-# An exact search takes time quadratic in the number of items. Beyond this many it goes by cells.
-MAX_EXACT_ITEMS = 20_000
-MAX_CELLS = 2048
-N_TRIAL_ITEMS = 1000
+_FIRST_BEAM = 4
+# An item is given its cell by a search this wide.
+_HOUSING_BEAM = 4
+_ITEMS_PER_TASK = 50_000
+_NOISE = 1e-9
 
 
 def nearest_neighbours(
-    items: DataFrame, key: str, width: int, n: int, recall: float = 0.93
+    queries: DataFrame,
+    key: str,
+    width: int,
+    n: int,
+    candidates: DataFrame | None = None,
+    tolerance: float = TOLERANCE,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """(key, rank, neighbour, similarity): the ``n`` most similar others of each stored item.
+    """(key, rank, neighbour, similarity): each query's ``n`` most similar candidates.
 
-    Similarities are always true cosines. Among many items the choice is approximate: items are
-    grouped into cells of like ones, and each searches only its closest cells. How many it takes
-    to find the share ``recall`` of the true neighbours is measured on the data, not assumed.
+    The candidates are by default the queries, and a query never finds its own key. Similarities
+    are true cosines, but the choice is approximate. The beam is doubled until that improves no
+    more than the share ``tolerance`` of all the results, and every query has ``n`` of them. At a
+    ``tolerance`` below 0 it is doubled until the search is exact.
     """
-    n_items = items.count()
-    if n_items <= MAX_EXACT_ITEMS:
-        return exact_neighbours(items, key, width, n)
-    n_cells = min(MAX_CELLS, max(2, math.isqrt(n_items)))
-    cells = KMeans(k=n_cells, maxIter=5, initMode="random", seed=1).fit(items)
-    centres = np.array(cells.clusterCenters())
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    housed = checkpoint(items.select(key, "features", _closest(centres, 1)[0].alias("cell")))
-    n_probes = _probes_needed(housed, key, n, centres, recall)
-    queries = checkpoint(housed.withColumn("cell", _closest(centres, n_probes)))
-    return _search(queries.withColumn("cell", F.explode("cell")), housed, key, width, n)
+    asking, sizes = checkpoint_measured(_items(queries, key), n_queries=F.count("*"))
+    offered = asking if candidates is None else _items(candidates, key)
+    # However many copies of a vector there are, the first few answer every query equally well.
+    distinct = top_k(offered, n + 1, ["columns", "values"], ["item"]).drop("rank")
+    tree, found = _LeaderTree(distinct, width, fan_out), None
+    for doublings in count():
+        beam = _FIRST_BEAM << doublings
+        wider = _with_former(tree.search(asking, beam, n), found)
+        is_settled = F.col("similarity") <= F.col("former") + _NOISE
+        found, tally = checkpoint_measured(wider, rows=F.count("*"), settled=F.count_if(is_settled))
+        is_full = tally["rows"] == n * sizes["n_queries"]
+        if beam >= tree.n_cells or is_full and tally["settled"] >= (1 - tolerance) * tally["rows"]:
+            return found.select(F.col("item").alias(key), "rank", "neighbour", "similarity")
 
 
 def exact_neighbours(
     items: DataFrame, key: str, width: int, n: int, decimals: int | None = None
 ) -> DataFrame:
     """The true neighbours, for a bounded set. They compare at ``decimals``, ties by lower key."""
-    together = _in_one_cell(items)
-    return _search(together, together, key, width, n, decimals)
-
-
-def _in_one_cell(items: DataFrame) -> DataFrame:
-    return items.withColumn("cell", F.lit(0))
+    together = _in_top_cell(_items(items, key))
+    best = _best(together, together, width, n, others_only=True, decimals=decimals)
+    return best.select(F.col("item").alias(key), "rank", "neighbour", "similarity")
+
+
+class _LeaderTree:
+    """Levels of items with their ``cell``, from the top. The last level holds all the items."""
+
+    def __init__(self, items: DataFrame, width: int, fan_out: int):
+        if fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, not {fan_out}")
+        draw = (F.shiftrightunsigned(F.xxhash64("item", F.lit("height")), 11) + 1) / 2**53
+        items = checkpoint(items.withColumn("height", F.floor(-F.log(float(fan_out), draw))))
+        heights = dict(items.groupBy("height").count().collect())
+
+        def n_reaching(height: int) -> int:
+            return sum(size for own, size in heights.items() if own >= height)
+
+        # A level that the first beam would take in whole guides nobody.
+        top = next(height for height in count() if n_reaching(height + 1) <= _FIRST_BEAM)
+        self.n_cells, self._width = n_reaching(1) if top else 1, width
+        self._levels = [_in_top_cell(items.where(F.col("height") >= top))]
+        for height in reversed(range(top)):
+            leaders = items.where(F.col("height") > height).withColumn("cell", _cell_of("item"))
+            followers = self._visits(items.where(F.col("height") == height), self._levels, 1)
+            self._levels.append(checkpoint(leaders.unionByName(followers)))
+
+    def search(self, queries: DataFrame, beam: int, n: int) -> DataFrame:
+        *guides, members = self._levels
+        return _best(self._visits(queries, guides, beam), members, self._width, n, others_only=True)
+
+    def _visits(self, items: DataFrame, guides: list[DataFrame], n_cells: int) -> DataFrame:
+        """Each item in the cells of its ``n_cells`` nearest leaders on the last of ``guides``."""
+        visits = _in_top_cell(items)
+        for level in guides:
+            beam = n_cells if level is guides[-1] else max(n_cells, _HOUSING_BEAM)
+            nearest = _best(visits, level, self._width, beam, others_only=False)
+            cells = checkpoint(nearest.select("item", _cell_of("neighbour").alias("cell")))
+            visits = items.join(cells, "item")
+        return visits
+
+
+def _items(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.select(
+        F.col(key).alias("item"),
+        stored_indices("features").alias("columns"),
+        stored_values("features").alias("values"),
+    )
 
 
-def _closest(centres: np.ndarray, n: int) -> Column:
-    """The ``n`` cells whose centres are most like an item, the closest first."""
+def _in_top_cell(items: DataFrame) -> DataFrame:
+    return items.withColumn("cell", F.lit(0).cast("bigint"))
 
-    def rank_cells(rows: SparseRows) -> np.ndarray:
-        similarities = rows.dense(centres.shape[1]) @ centres.T
-        return np.argsort(-similarities, axis=1, kind="stable")[:, :n].astype(np.int32)
 
-    return over_rows(rank_cells, "array<int>", "features")
+def _cell_of(leader: str) -> Column:
+    return F.xxhash64(leader)
 
 
-def _probes_needed(housed: DataFrame, key: str, n: int, centres: np.ndarray, recall: float) -> int:
-    """Search exactly for some trial items, and see how far off their neighbours' cells lie."""
-    trial = checkpoint(housed.orderBy(F.xxhash64(key)).limit(N_TRIAL_ITEMS))
-    truth = _search(_in_one_cell(trial), _in_one_cell(housed), key, centres.shape[1], n)
-    homes = housed.select(F.col(key).alias("neighbour"), "cell")
-    routes = trial.select(key, _closest(centres, len(centres)).alias("route"))
-    found = lookup_join(homes, checkpoint(truth), ["neighbour"], spread_by=None).join(routes, key)
-    steps = F.array_position("route", F.col("cell"))
-    needed = found.where(found.similarity > 0).agg(F.percentile(steps, recall)).first()[0]
-    return len(centres) if needed is None else math.ceil(needed)
+def _with_former(results: DataFrame, former: DataFrame | None) -> DataFrame:
+    """Add ``former``: the similarity that an earlier search had at the same rank, if any."""
+    if former is None:
+        return results.withColumn("former", F.lit(None).cast("double"))
+    earlier = former.select("item", "rank", F.col("similarity").alias("former"))
+    return results.join(earlier, ["item", "rank"], "left")
 
 
-def _search(
-    queries: DataFrame,
-    candidates: DataFrame,
-    key: str,
+def _best(
+    visits: DataFrame,
+    members: DataFrame,
     width: int,
     n: int,
+    *,
+    others_only: bool,
     decimals: int | None = None,
 ) -> DataFrame:
-    """Each query's ``n`` best candidates, other than itself, out of all in the cells it visits."""
+    """Each visiting ``item``'s ``n`` best among the members of all the cells that it visits."""
 
     def best_in_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("item")
@@ -104,8 +157,9 @@ def _search(
         scores = left.dense(width) @ right.dense(width).T
         if decimals is not None:
             scores.round(decimals, out=scores)
-        own = pc.index_in(asking["item"], offered["item"]).fill_null(-1).to_numpy()
-        scores[own >= 0, own[own >= 0]] = -np.inf
+        if others_only:
+            own = pc.index_in(asking["item"], offered["item"]).fill_null(-1).to_numpy()
+            scores[own >= 0, own[own >= 0]] = -np.inf
         rows, columns, best = take_largest(scores, n)
         return pa.table(
             {
@@ -115,42 +169,42 @@ def _search(
             }
         )
 
-    query_tiles = _tiles_per_cell(queries)
-    candidate_tiles = query_tiles if candidates is queries else _tiles_per_cell(candidates)
-    n_tasks = max(1, sum(a * b for a, b in zip(query_tiles, candidate_tiles)))
-    n_tiles = {"query_tile": query_tiles, "candidate_tile": candidate_tiles}
-    meeting = ("meeting_cell", *n_tiles)
+    tiles, n_tasks = _tiles_per_cell(visits, members)
+    meeting = ("meeting_cell", "visit_tile", "member_tile")
 
     def deal(items: DataFrame, own: str, other: str) -> GroupedData:
         """Put each item in one tile of its own side, and send it to each tile of the other."""
-        n_own, n_other = (
-            F.coalesce(F.get(F.lit(n_tiles[side]), "cell"), F.lit(1)) for side in (own, other)
-        )
-        dealt = items.select(
+        dealt = tiles.join(items, ["cell"], spread_by="item").select(
             F.col("cell").alias("meeting_cell"),
-            bucket_of(key, n_own).alias(own),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
-            F.col(key).alias("item"),
-            stored_indices("features").alias("columns"),
-            stored_values("features").alias("values"),
+            bucket_of("item", F.col(f"n_{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+            *(F.col(name).alias(name) for name in ("item", "columns", "values")),
         )
         return dealt.repartition(n_tasks, *meeting).groupBy(*meeting)
 
-    key_type = dict(queries.dtypes)[key]
+    asker, found = (dict(side.dtypes)["item"] for side in (visits, members))
     matches = (
-        deal(queries, "query_tile", "candidate_tile")
-        .cogroup(deal(candidates, "candidate_tile", "query_tile"))
-        .applyInArrow(best_in_tile, f"item {key_type}, neighbour {key_type}, similarity double")
+        deal(visits, "visit_tile", "member_tile")
+        .cogroup(deal(members, "member_tile", "visit_tile"))
+        .applyInArrow(best_in_tile, f"item {asker}, neighbour {found}, similarity double")
     )
-    ranked = top_k(matches, n, ["item"], [F.desc("similarity"), "neighbour"])
-    return ranked.select(F.col("item").alias(key), "rank", "neighbour", "similarity")
-
-
-def _tiles_per_cell(items: DataFrame) -> list[int]:
-    """How many tiles each cell needs, so that a crowded cell is divided rather than cut short."""
-    sizes = dict(items.groupBy("cell").count().collect())
-    # Few items are still cut into enough tiles for their meetings to occupy every core.
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    tile_items = sum(sizes.values()) / math.sqrt(cores)
-    tile_items = min(MAX_TILE_ITEMS, max(MIN_TILE_ITEMS, tile_items))
-    return [math.ceil(sizes.get(cell, 1) / tile_items) for cell in range(max(sizes, default=0) + 1)]
+    return top_k(matches, n, ["item"], [F.desc("similarity"), "neighbour"])
+
+
+def _tiles_per_cell(visits: DataFrame, members: DataFrame) -> tuple[LookupTable, int]:
+    """How many tiles each side of a cell needs, and how many tasks all their meetings do."""
+
+    def n_tiles(side: DataFrame, name: str) -> DataFrame:
+        size = F.count("*")
+        return side.groupBy("cell").agg(
+            size.alias(f"n_{name}s"),
+            F.ceil(size / MAX_TILE_ITEMS).cast("int").alias(f"n_{name}_tiles"),
+        )
+
+    both = n_tiles(visits, "visit").join(n_tiles(members, "member"), "cell")
+    n_dealt = F.expr("n_visits * n_member_tiles + n_members * n_visit_tiles")
+    tiles, sizes = checkpoint_measured(both, n_bytes=total(row_bytes(both)), n_dealt=total(n_dealt))
+    # A stated number of tasks is not coalesced by size; these rows are small but costly.
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(sizes["n_dealt"] / _ITEMS_PER_TASK))
+    return LookupTable(tiles, sizes["n_bytes"]), n_tasks

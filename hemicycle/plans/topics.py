@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from hemicycle.operators import topics
 from hemicycle.operators.cleaning import prepare_documents
 from hemicycle.operators.group_topics import fit_group_topics, group_document_weights
+from hemicycle.operators.similarity import nearest_neighbours
 from hemicycle.operators.topics import TopicModel
 from hemicycle.operators.versions import latest_versions
 from hemicycle.operators.vocabulary import vectorise
 from hemicycle.plans.inputs import Inputs
 from hemicycle.settings import SPEAKER, TOPIC_VOCABULARY
 from hemicycle.sources import sinks
+from hemicycle.sources.folders import Folder
+from hemicycle.sources.provenance import claim_output
 from hemicycle.sources.workspace import cached, checkpoint, output_folder
 
 
@@ -108,13 +111,42 @@ def fold_in_new_speeches(
     The model saved in ``output_dir`` is used. If there is none yet, it is fitted and saved first.
     """
     inputs = Inputs(spark, data_dir)
-    saved = output_folder(spark, output_dir, "topic-model") / "model"
+    saved = _model_folder(inputs, output_dir, "topic-model") / "model"
     saved.publish(lambda path: archive_topics(inputs)[1].save(spark, path))
     model = TopicModel.load(spark, saved.path)
     documents = prepare_documents(latest_versions(inputs.feed()), inputs.stop_list)
     return model.weights(model.vocabulary.transform(documents), ["speech_id"])
 
 
+def search_archive_by_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 5
+) -> DataFrame:
+    """For each current speech of the feed, the archived speeches closest to it in subject.
+
+    Closeness is the cosine of two speeches' positions in the archive's topic space; one that lies
+    at the origin takes no part. The model and the archive's positions saved in ``output_dir`` are
+    used. If there are none yet, they are worked out and saved first.
+    """
+    inputs = Inputs(spark, data_dir)
+
+    def positions(model: TopicModel, vectors: DataFrame) -> DataFrame:
+        return model.bearings(vectors, ["speech_id"]).where(F.col("norm") > 0)
+
+    def save_index(path: str) -> None:
+        vectors, fitted = archive_topics(inputs)
+        fitted.save(spark, f"{path}/model")
+        positions(fitted, vectors).write.parquet(f"{path}/positions")
+
+    index = _model_folder(inputs, output_dir, "topic-index") / "index"
+    index.publish(save_index)
+    model = TopicModel.load(spark, (index / "model").path)
+    documents = prepare_documents(latest_versions(inputs.feed()), inputs.stop_list)
+    searches = positions(model, model.vocabulary.transform(documents))
+    width = max(len(model.singular_values), 1)
+    matches = nearest_neighbours(searches, "speech_id", width, n, (index / "positions").read())
+    return matches.withColumnRenamed("neighbour", "match_id")
+
+
 def archive_topics(inputs: Inputs, *columns: str) -> tuple[DataFrame, TopicModel]:
     """The archive's vectors, with ``speech_id`` and ``columns``, and the topics fitted to them."""
     documents = inputs.topic_documents(*columns)
@@ -122,6 +154,13 @@ def archive_topics(inputs: Inputs, *columns: str) -> tuple[DataFrame, TopicModel
     return vectors, TopicModel.fit(vectors, vocabulary)
 
 
+def _model_folder(inputs: Inputs, output_dir: str | None, label: str) -> Folder:
+    """The folder for a model of the archive, which must not hold one of another archive."""
+    folder = output_folder(inputs.spark, output_dir, label)
+    claim_output(folder, {table: inputs.path(table) for table in ("speeches", "stop_words")})
+    return folder
+
+
 def _topics_per(inputs: Inputs, by: str) -> DataFrame:
     documents = inputs.topic_documents(by).dropna(subset=by)
     with cached(documents.select(by, "speech_id", "tokens")) as tokenised:

@@ -7,12 +7,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators import cleaning, group_topics, joins, similarity, svd, versions, vocabulary
+from hemicycle.operators import (
+    cleaning,
+    group_svd,
+    group_topics,
+    joins,
+    similarity,
+    svd,
+    versions,
+    vocabulary,
+)
 from hemicycle.operators.ranking import top_k
 from hemicycle.operators.topics import concept_terms
 from hemicycle.plans import classification, corpus, features, keywords, maintenance, streams
 from hemicycle.plans.inputs import Inputs
 from hemicycle.plans.topics import archive_topics
+from hemicycle.sources.workspace import checkpoint_measured
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
 from tests.test_sql_equivalence import STATEMENTS
@@ -81,9 +91,23 @@ def test_a_hot_key_is_shared_among_tasks(spark, monkeypatch):
     assert sum(sizes) == 400_000 and max(sizes) < 200_000
 
 
-def test_large_shards_are_decomposed_by_distributed_passes(spark, parliament, monkeypatch):
-    monkeypatch.setattr(group_topics, "MAX_TOKENS_IF_DOMINANT", 100)
-    monkeypatch.setattr(group_topics, "LARGE_GROUPS_AT_ONCE", 2)
+def test_only_the_hot_keys_of_a_large_table_are_repeated(spark):
+    rows = spark.range(300_000).withColumn("key", F.greatest("id", F.lit(100_000)).cast("int"))
+    table = spark.range(100_000, 300_000).toDF("key")
+    _, salted = joins._salt_hot_keys(rows, table, ["key"], "id")
+    assert salted.where("key = 100000").count() > 300 and salted.count() < 1.1 * table.count()
+
+
+def test_a_checkpoint_measures_itself_and_leaves_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    stored, sizes = checkpoint_measured(spark.range(9).repartition(3), n=F.count("*"))
+    assert (stored.count(), sizes, spark.conf.get(setting)) == (9, {"n": 9}, "false")
+
+
+def test_shards_of_many_blocks_are_decomposed_exactly(spark, parliament, monkeypatch):
+    monkeypatch.setattr(group_svd, "CELLS_PER_BLOCK", 1500)
+    monkeypatch.setattr(group_svd, "FAN_IN", 3)
+    monkeypatch.setattr(group_topics, "GROUPS_AT_ONCE", 3)
     documents = Inputs(spark, parliament).topic_documents("shard")
     fitted = group_topics.fit_group_topics(documents, "shard")
     expected = [
@@ -122,9 +146,8 @@ def test_a_fit_survives_losing_everything_the_executors_hold(spark, parliament,
 
 
 @pytest.mark.parametrize("noise", [0.3, 30], ids=["clustered", "shapeless"])
-def test_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, noise):
-    monkeypatch.setattr(similarity, "MAX_EXACT_ITEMS", 100)
-    monkeypatch.setattr(similarity, "N_TRIAL_ITEMS", 300)
+def test_a_deep_tree_of_cells_finds_most_true_neighbours(spark, monkeypatch, noise):
+    monkeypatch.setattr(similarity, "MAX_TILE_ITEMS", 200)
     chance = np.random.default_rng(2)
     matrix = np.tile(chance.normal(size=(30, 16)), (30, 1)) + noise * chance.normal(size=(900, 16))
     matrix[:300] = matrix[0]
@@ -132,8 +155,9 @@ def test_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, noise):
     cosines = matrix @ matrix.T
     np.fill_diagonal(cosines, -1)
 
-    found = records(similarity.nearest_neighbours(dense_items(spark, matrix), "id", 16, 5))
-    assert len({(row["id"], row["neighbour"]) for row in found}) == len(found)
+    items = dense_items(spark, matrix)
+    found = records(similarity.nearest_neighbours(items, "id", 16, 5, fan_out=8))
+    assert len({(row["id"], row["neighbour"]) for row in found}) == len(found) == 5 * 900
     assert all(np.isclose(row["similarity"], cosines[row["id"], row["neighbour"]]) for row in found)
     assert sum(row["similarity"] for row in found) >= 0.97 * np.sort(cosines)[:, -5:].sum()
 

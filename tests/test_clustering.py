@@ -220,6 +220,27 @@ def test_similar_members(spark, data_dir):
         assert np.allclose([cosines[place, places[row["similar_member"]]] for row in ranked], best)
 
 
+@pytest.mark.tables("sf0.1")
+@pytest.mark.parametrize("n_copies", [0, 1500])
+def test_similar_members_reach_nine_tenths_of_the_best_total(spark, data_dir, tmp_path, n_copies):
+    speeches = plain.table(data_dir, "speeches")
+    wording = max(plain.documents(data_dir, 3, speeches[:50]), key=lambda row: len(row["tokens"]))
+    copies = [made_up.speech(n, wording["tokens"], member_name=str(n)) for n in range(n_copies)]
+    stop_lines = [row["word"] for row in plain.table(data_dir, "stop_words")]
+    data_dir = made_up.write_tables(tmp_path, speeches + copies, stop_lines=stop_lines)
+    members, matrix = member_vectors(data_dir, "member_name")
+    places = {row["member_name"]: place for place, row in enumerate(members)}
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, 0)
+    reached = np.zeros(len(members))
+    for member, _, other, similarity in clustering.similar_members(spark, data_dir).collect():
+        assert similarity == pytest.approx(cosines[places[member], places[other]])
+        reached[places[member]] += similarity
+    best, n_real = np.sort(cosines)[:, -5:].sum(axis=1), len(members) - n_copies
+    assert reached[:n_real].sum() >= 0.9 * best[:n_real].sum()
+    assert np.allclose(reached[n_real:], 5)
+
+
 def test_streamed_deliveries_go_to_the_nearest_archive_cluster(spark, data_dir, standard):
     distinct = {row["delivery_id"]: row for row in plain.table(data_dir, "speech_feed")}
     deliveries = plain.documents(data_dir, 3, list(distinct.values()))

@@ -5,9 +5,10 @@ import json
 import numpy as np
 import pytest
 
+from hemicycle.operators import group_svd
 from hemicycle.operators.topics import TopicModel
 from hemicycle.plans import maintenance, topics
-from tests.support import plain
+from tests.support import made_up, plain
 from tests.support.compare import assert_same_rows, records
 
 LAST_DECIMAL = 1.1e-6
@@ -190,3 +191,45 @@ def test_wide_topic_model_captures_nearly_all_it_could(spark, data_dir):
     assert (np.diff(energies) <= 0).all()
     assert energies.sum() >= 0.97 * (fit.spectrum[:100] ** 2).sum()
     assert all(direction.max() >= -direction.min() - 1e-6 for direction in directions)
+
+
+def test_enlarging_one_shard_leaves_the_tied_topics_of_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(group_svd, "CELLS_PER_BLOCK", 50)
+    # Shards 0 and 1, of one and of two blocks, each have nothing but equal singular values.
+    tied = [made_up.speech(n, f"a{n} b{n}", shard=int(n >= 20)) for n in range(60)]
+
+    def tied_rows(n_others: int) -> list:
+        others = [made_up.speech(100 + n, f"c{n % 7} d{n % 11}", shard=2) for n in range(n_others)]
+        (folder := tmp_path / str(n_others)).mkdir()
+        found = topics.shard_topics(spark, made_up.write_tables(folder, others + tied))
+        return sorted(found.where("shard < 2").collect())
+
+    before = tied_rows(12)
+    assert len(before) == 160 and before == tied_rows(700)
+
+
+@pytest.mark.tables("parliament", "handful", "monotone", "sf0.01")
+def test_search_archive_by_topic(spark, data_dir, tmp_path):
+    fit = plain.archive_topics(data_dir)
+
+    def bearings(documents: list[dict]) -> dict[int, np.ndarray]:
+        positions = fit.space.matrix(documents) @ fit.directions.T
+        lengths = np.linalg.norm(positions, axis=1)
+        placed = zip(documents, positions, lengths)
+        return {row["speech_id"]: own / length for row, own, length in placed if length >= 0.001}
+
+    feed = plain.current_versions(plain.table(data_dir, "speech_feed"))
+    archive, searches = bearings(fit.documents), bearings(plain.documents(data_dir, 0, feed))
+    result = records(topics.search_archive_by_topic(spark, data_dir, str(tmp_path)))
+    found, n_good = plain.grouped(sorted(result, key=lambda row: row["rank"]), "speech_id"), 0
+    assert found.keys() == searches.keys()
+    for key, rows in found.items():
+        cosines = {other: own @ searches[key] for other, own in archive.items() if other != key}
+        best = sorted(cosines.values(), reverse=True)[:5]
+        similarities = [row["similarity"] for row in rows]
+        assert len({row["match_id"] for row in rows}) == len(best) == rows[-1]["rank"]
+        assert np.allclose(similarities, [cosines[row["match_id"]] for row in rows])
+        assert similarities == sorted(similarities, reverse=True)
+        n_good += sum(similarity >= best[-1] - 1e-4 for similarity in similarities)
+    assert n_good >= 0.95 * len(result)
+    assert spark.read.parquet(str(tmp_path / "index" / "positions")).count() == len(archive)
