@@ -7,16 +7,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemicycle.jobs import classify_and_cluster, corpus_statistics, merge_feed, topics_and_keywords
+from hemicycle.jobs import (
+    classify_and_cluster,
+    corpus_statistics,
+    merge_feed,
+    topics_and_keywords,
+    whole_archive,
+)
+from hemicycle.jobs.topics_and_keywords import SHARDS_AT_ONCE, SPEECHES_AT_ONCE
 from hemicycle.plans import classification, clustering, corpus, features, keywords, topics
 from hemicycle.plans.inputs import Inputs
-from hemicycle.plans.streams import FEED_JOBS
+from hemicycle.plans.streams import FEED_JOBS, open_job
 from hemicycle.session import build_session
 from hemicycle.sources.folders import Folder
-from hemicycle.sources.tables import InputError
+from hemicycle.sources.tables import InputError, read_feed, read_table
+from hemicycle.sources.workspace import small_frame
+from hemicycle.streaming.feed import BACKFILL_BATCHES, as_received
 
 LOCATIONS = {
-    "speeches": "the speech archive (Parquet)",
+    "speeches": "the speech archive (Parquet); the two analysis jobs also take a file per shard",
     "feed": "deliveries of new speeches and corrections (Parquet)",
     "stop-words": "the stop list (text with one word per line, or Parquet)",
     "parties": "the parties to tell apart (text with one name per line, or Parquet)",
@@ -46,16 +55,26 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         return command
 
-    add("topics-and-keywords", _topics_and_keywords, "speeches", "stop-words", "output")
-    models = add("classify-and-cluster", _models, "speeches", "stop-words", "parties", "output")
-    models.add_argument("--sample", action="store_true", help="shard 0 and a tenth of the others")
+    shards = add("topics-and-keywords", _topics_and_keywords, "speeches", "stop-words", "output")
+    for unit, default in (("shards", SHARDS_AT_ONCE), ("speeches", SPEECHES_AT_ONCE)):
+        purpose = f"the most {unit} to analyse before their results are published"
+        shards.add_argument(f"--{unit}-at-once", type=int, default=default, help=purpose)
+    for name, run in (("classify-and-cluster", _models), ("whole-archive", _whole_archive)):
+        models = add(name, run, "speeches", "stop-words", "parties", "output")
+        models.add_argument("--sample", action="store_true", help="shard 0 and a tenth of the rest")
     add("merge-feed", _merge_feed, "speeches", "feed", "output")
+    add("compact", _compact, "output")
     add("refresh-vocabulary", _refresh_vocabulary, "speeches", "feed", "stop-words", "output")
 
     stream = add("stream", _stream, "data", "output")
     stream.add_argument("job", choices=FEED_JOBS)
     stream.add_argument("--inbox", help="the folder to follow; by default the stored feed is read")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
+    stream.add_argument("--feed", help="stored deliveries to read instead of the data folder's")
+    stream.add_argument("--receipts", help="a receiving log (Parquet) to replay the stored feed by")
+    stream.add_argument(
+        "--batches", type=int, default=BACKFILL_BATCHES, help="the batches of a stored feed"
+    )
 
     analyse = add("analyse", _analyse, "data")
     analyse.add_argument("analysis", choices=analyses())
@@ -78,7 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _topics_and_keywords(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the topics and member keywords of every shard."""
-    return topics_and_keywords.run(spark, options.speeches, options.stop_words, options.output)
+    locations = (options.speeches, options.stop_words, options.output)
+    waves = (options.shards_at_once, options.speeches_at_once)
+    return topics_and_keywords.run(spark, *locations, *waves)
 
 
 def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -88,12 +109,25 @@ def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _whole_archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run both analysis jobs, and report their results shard by shard."""
+    return whole_archive.run(
+        spark, options.speeches, options.stop_words, options.parties, options.output, options.sample
+    )
+
+
 def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Upsert deliveries into a stored copy of the archive."""
     merged = merge_feed.run(spark, options.speeches, options.feed, options.output)
     return merged.groupBy("origin").count()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold the later loads of a merged archive into it, and list the folders no longer read."""
+    superseded = merge_feed.compact(Folder(spark, options.output))
+    return small_frame(spark, [(folder.path,) for folder in superseded], "superseded string")
+
+
 def _refresh_vocabulary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Update the stored term statistics from deliveries."""
     return corpus_statistics.run(
@@ -104,9 +138,13 @@ def _refresh_vocabulary(spark: SparkSession, options: argparse.Namespace) -> Dat
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job over the feed."""
     inputs = Inputs(spark, options.data)
-    job = FEED_JOBS[options.job](inputs, Folder(spark, options.output))
+    job = open_job(options.job, inputs, Folder(spark, options.output))
     if options.inbox is None:
-        return job.backfill(inputs.feed())
+        feed = read_feed(spark, options.feed) if options.feed else inputs.feed()
+        if options.receipts:
+            receipts = read_table(spark, options.receipts, ("delivery_id", "received_at"))
+            feed = as_received(feed, receipts)
+        return job.backfill(feed, options.batches)
     job.start(options.inbox, options.every).awaitTermination()
     return job.result()
 

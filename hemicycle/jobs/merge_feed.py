@@ -1,25 +1,28 @@
 """Upsert new speeches and corrections into a stored copy of the archive.
 
-A merge writes the shards it changes to ``speeches/step=<n>/`` and publishes them with one rename.
-The table consists of the newest copy of each shard, so nothing is overwritten and a merge that
-stops leaves the previous table as it was. Rows remember the delivery they came from, which is how
-an older version that is loaded later is known to be outdated. Deliveries without a speech id are
-kept in ``quarantine/``.
+The first merge writes the whole table to ``speeches/step=1/``. A later one writes only its newer
+versions, to ``deltas/step=<n>/``, and reads nothing of the rows that no delivery has touched.
+:func:`read_merged` lays the deltas over the table, and :func:`compact` stores the outcome as a new
+whole table. Each step is published by one rename and nothing is overwritten, so a merge that stops
+leaves the previous table as it was. Rows remember the delivery they came from, which is how an
+older version that is loaded later is known to be outdated. Deliveries without a speech id are kept
+in ``quarantine/``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.concurrency import run_all
-from hemicycle.operators.joins import lookup_join
 from hemicycle.operators.versions import (
     CORRECTED_COLUMNS,
     as_first_versions,
     latest_versions,
-    upserts,
+    newer_versions,
+    overlay,
 )
 from hemicycle.sources import tables
 from hemicycle.sources.folders import Folder
+from hemicycle.sources.provenance import claim_output
 from hemicycle.sources.shards import with_token_lists
 from hemicycle.sources.stepped import AppendTable, finished_steps, next_step, step_folder
 from hemicycle.sources.workspace import checkpoint
@@ -30,6 +33,7 @@ def run(spark: SparkSession, speeches_path: str, feed_path: str, output_dir: str
     archive = tables.read_table(spark, speeches_path)
     tables.require_columns(archive, ("speech_id", "shard", *CORRECTED_COLUMNS), speeches_path)
     deliveries, output = tables.read_feed(spark, feed_path), Folder(spark, output_dir)
+    claim_output(output, {"speeches": speeches_path})
     merged, _ = run_all(
         spark,
         lambda: _merge(archive, deliveries, output),
@@ -40,16 +44,26 @@ def run(spark: SparkSession, speeches_path: str, feed_path: str, output_dir: str
 
 def read_merged(output: Folder) -> DataFrame | None:
     """The current table, or None if no rows have been stored yet."""
-    table = output / "speeches"
-    newest = {
-        shard.name: shard.path
-        for step in finished_steps(table)
-        for shard in step_folder(table, step).children()
-    }
-    if not newest:
-        return None
-    stored = output.spark.read.option("basePath", table.path).parquet(*newest.values())
-    return stored.drop("step").withColumn("shard", F.col("shard").cast("int"))
+    whole, step = _whole_table(output)
+    if whole is None or _next_step(output) == step + 1:
+        return whole
+    return overlay(whole, with_token_lists(latest_versions(_deltas(output).read_after(step))))
+
+
+def compact(output: Folder) -> list[Folder]:
+    """Fold the deltas into a new whole table, so that readers need no join.
+
+    Returns the folders that are no longer read. They may be deleted once their readers are done.
+    """
+    whole, step = _whole_table(output)
+    if whole is not None and _next_step(output) > step + 1:
+        step = _store_whole(read_merged(output), output)
+    return [
+        step_folder(table, earlier)
+        for table in (output / "speeches", _deltas(output).folder)
+        for earlier in finished_steps(table)
+        if earlier < step
+    ]
 
 
 def read_quarantine(output: Folder) -> DataFrame:
@@ -57,26 +71,44 @@ def read_quarantine(output: Folder) -> DataFrame:
 
 
 def _merge(archive: DataFrame, deliveries: DataFrame, output: Folder) -> DataFrame:
-    stored = current = read_merged(output)
-    if stored is None:
-        current = as_first_versions(with_token_lists(archive)).withColumn("origin", F.lit("kept"))
-    offered = checkpoint(with_token_lists(latest_versions(deliveries)))
-    changed = checkpoint(upserts(current, offered))
-
-    affected = current
-    if stored is not None:
-        shards = [row.shard for row in changed.select("shard").distinct().collect()]
-        if not shards:
-            return stored
-        is_inserted = stored.shard.isNull() & F.lit(None in shards)
-        affected = stored.where(stored.shard.isin(shards) | is_inserted)
-    ids = changed.select("speech_id")
-    unchanged = lookup_join(affected, ids, ["speech_id"], "left_anti", spread_by=None)
-    writer = unchanged.unionByName(changed.hint("rebalance", "shard")).write.partitionBy("shard")
-    table = output / "speeches"
-    step_folder(table, next_step(table)).publish(writer.parquet)
-    merged = read_merged(output)
-    return current if merged is None else merged
+    whole, step = _whole_table(output)
+    if whole is None:
+        kept = as_first_versions(with_token_lists(archive)).withColumn("origin", F.lit("kept"))
+        first = overlay(kept, with_token_lists(latest_versions(deliveries)))
+        _store_whole(first, output)
+        stored = read_merged(output)
+        return first if stored is None else stored
+    deltas, stamp = _deltas(output), ("speech_id", "sent_at", "delivery_id")
+    touched = whole.where(F.col("origin") != "kept")
+    held = touched.select(*stamp).union(deltas.read_after(step).select(*stamp))
+    newer = checkpoint(newer_versions(checkpoint(latest_versions(deliveries)), held))
+    if not newer.isEmpty():
+        deltas.append(newer, _next_step(output))
+    return read_merged(output)
+
+
+def _whole_table(output: Folder) -> tuple[DataFrame | None, int]:
+    """The newest whole table, unless it has no rows, and its step."""
+    step = next_step(output / "speeches") - 1
+    folder = step_folder(output / "speeches", step)
+    if not folder.children():
+        return None, step
+    return folder.read().withColumn("shard", F.col("shard").cast("int")), step
+
+
+def _store_whole(table: DataFrame, output: Folder) -> int:
+    step = _next_step(output)
+    writer = table.write.partitionBy("origin", "shard")
+    step_folder(output / "speeches", step).publish(writer.parquet)
+    return step
+
+
+def _next_step(output: Folder) -> int:
+    return max(next_step(output / "speeches"), next_step(_deltas(output).folder))
+
+
+def _deltas(output: Folder) -> AppendTable:
+    return AppendTable(output / "deltas", tables.FEED_SCHEMA)
 
 
 def _quarantine(deliveries: DataFrame, output: Folder) -> None:

@@ -35,14 +35,16 @@ class Centres:
     mean_squares: np.ndarray
 
     @classmethod
-    def measure(cls, clustered: DataFrame, vector: str = "features") -> Centres:
-        """Add up the vectors of each ``cluster``, of which there must be few."""
-        sums = Summarizer.metrics("count", "sum", "normL2").summary(F.col(vector))
+    def measure(
+        cls, clustered: DataFrame, vector: str = "features", weight: Column | float = 1.0
+    ) -> Centres:
+        """Add up the vectors of each ``cluster``, of which there must be few, by ``weight``."""
+        sums = Summarizer.metrics("sum", "normL2").summary(F.col(vector), F.lit(weight))
         parts = (
             clustered.withColumn("part", F.spark_partition_id() % _PARTS_PER_CLUSTER)
             .groupBy("cluster", "part")
-            .agg(sums.alias("sums"))
-            .select("cluster", "part", "sums.*")
+            .agg(F.sum(F.lit(weight)).alias("size"), sums.alias("sums"))
+            .select("cluster", "part", "size", "sums.*")
             .collect()
         )
         labels = np.unique([part.cluster for part in parts]).astype(int)

@@ -58,20 +58,40 @@ def signed_changes(known: DataFrame, offered: DataFrame) -> DataFrame:
     return versions.withColumn("is_change", is_change).where("is_change").drop("is_change")
 
 
-def upserts(table: DataFrame, offered: DataFrame) -> DataFrame:
-    """The rows that stored :func:`latest_versions` replace in ``table`` or add to it.
+def newer_versions(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """Those of stored :func:`latest_versions` that are newer than any in ``held``."""
+    stamp = F.struct("sent_at", "delivery_id")
+    rivals = LookupTable(offered.select("speech_id")).join(
+        held, ["speech_id"], "left_semi", spread_by=None
+    )
+    rivals = rivals.select(F.col("speech_id").alias("held_id"), stamp.alias("held_stamp"))
+    is_outdated = (F.col("speech_id") == F.col("held_id")) & (stamp <= F.col("held_stamp"))
+    return offered.join(rivals, is_outdated, "left_anti")
+
 
-    Columns that deliveries do not carry keep their stored values. ``origin`` becomes 'updated'
-    for a speech that came from the archive and 'inserted' for any other.
+def overlay(table: DataFrame, versions: DataFrame) -> DataFrame:
+    """``table`` with newer ``versions``, one per speech, put in place of its rows or added.
+
+    Columns that deliveries do not carry keep their stored values. ``origin`` turns from 'kept' to
+    'updated', and is 'inserted' for a speech that the table lacks.
     """
-    version = F.struct("sent_at", "delivery_id")
-    carried = [*CORRECTED_COLUMNS, "sent_at", "delivery_id"]
-    found = find_speeches(table, LookupTable(offered.select("speech_id")))
-    held = found.withColumn("held_version", version).drop(*carried)
-    paired = offered.select("speech_id", *carried).join(held.hint("merge"), "speech_id", "left")
-    origin = F.when(paired.origin.isin("kept", "updated"), "updated").otherwise("inserted")
-    newer = paired.where(paired.held_version["sent_at"].isNull() | (version > paired.held_version))
-    return newer.withColumn("origin", origin).select(*table.columns)
+    carried = {name: f"_new_{name}" for name in (*CORRECTED_COLUMNS, "sent_at", "delivery_id")}
+    new = LookupTable.stored(versions.select("speech_id", *carried).withColumnsRenamed(carried))
+    is_replaced, origin = F.col(carried["delivery_id"]).isNotNull(), F.col("origin")
+    replacements = {
+        name: F.when(is_replaced, F.col(twin)).otherwise(F.col(name))
+        for name, twin in carried.items()
+    }
+    replaced = (
+        new.join(table, ["speech_id"], "left", spread_by=None)
+        .withColumns(replacements)
+        .withColumn("origin", F.when(is_replaced & (origin == "kept"), "updated").otherwise(origin))
+        .select(*table.columns)
+    )
+    known = new.join(table.select("speech_id"), ["speech_id"], "left_semi", spread_by=None)
+    added = new.table.join(known, "speech_id", "left_anti").toDF("speech_id", *carried)
+    inserted = added.withColumn("origin", F.lit("inserted"))
+    return replaced.unionByName(inserted, allowMissingColumns=True)
 
 
 def _newest_first() -> list[Column]:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hemicycle.sources.folders import Folder
 from hemicycle.sources.tables import FEED_SCHEMA
 from hemicycle.sources.workspace import cached, is_local
+from hemicycle.streaming.forgetting import seconds
 
 MAX_BATCH_BYTES = 64 * 2**30
 BACKFILL_BATCHES = 3
@@ -37,16 +38,17 @@ class FeedJob(ABC):
     repeats an unfinished batch with the same rows after a restart, so nothing is lost or doubled.
     """
 
-    # Whether a delivery received again is dropped before it reaches ``process``.
-    drops_repeats = True
-
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
 
+    def sift(self, deliveries: DataFrame) -> DataFrame:
+        """What is new in the stream, by the help of keyed state: by default, each delivery once."""
+        return drop_repeats(deliveries)
+
     @abstractmethod
-    def process(self, deliveries: DataFrame, step: int) -> None:
-        """Store what follows from one micro-batch. Doing a step again must change nothing."""
+    def process(self, batch: DataFrame, step: int) -> None:
+        """Store what follows from a sifted micro-batch. Doing a step again must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -61,10 +63,9 @@ class FeedJob(ABC):
             deliveries = reader.option("maxFilesPerTrigger", max_files).parquet(inbox)
         else:
             deliveries = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
-        if self.drops_repeats:
-            deliveries = drop_repeats(deliveries)
         writer = (
-            deliveries.writeStream.foreachBatch(self._handle)
+            self.sift(deliveries)
+            .writeStream.foreachBatch(self._handle)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
@@ -72,18 +73,29 @@ class FeedJob(ABC):
             return writer.start()
 
     def backfill(self, feed: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream stored deliveries in ``n_batches`` equal spans of time, and return the result."""
+        """Stream stored deliveries in ``n_batches`` equal spans of time, and return the result.
+
+        The time is ``received_at`` if the feed has that column, and otherwise ``sent_at``. A load
+        is named by its deliveries: the same one is resumed or passed over, and another is added.
+        """
         waiting, inbox = self.folder / "backfill", self.folder / "inbox"
-        waiting.publish(lambda path: _write_spans(feed, n_batches, path))
+        second = seconds("received_at" if "received_at" in feed.columns else "sent_at")
+        digest = F.sum(F.xxhash64("delivery_id").cast("decimal(38,0)")).cast("string")
+        name = F.md5(F.concat_ws(":", F.count("*"), digest))
+        first, last, load = feed.agg(F.min(second), F.max(second) + 1, name).first()
+        span = F.width_bucket(second, F.lit(first), F.lit(last), n_batches)
+        spans = feed.withColumn("span", F.format_string("%06d", span)).write.partitionBy("span")
+        (waiting / load).publish(spans.parquet)
         if inbox.exists():
             self.start(inbox.path).awaitTermination()
-        for span in waiting.children():
-            span.move_to(inbox / span.name)
-            self.start(inbox.path).awaitTermination()
+        for staged in waiting.children():
+            for part in staged.children():
+                part.move_to(inbox / staged.name / part.name)
+                self.start(inbox.path).awaitTermination()
         return self.result()
 
     def _settings(self) -> dict[str, str]:
-        settings = dict(_STATE_SETTINGS) if self.drops_repeats else {}
+        settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
             # A stream's partitions are not merged when small, and one machine has no use for 200.
             cores = self.spark.sparkContext.defaultParallelism
@@ -91,11 +103,8 @@ class FeedJob(ABC):
         return settings
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.drops_repeats:
-            self.process(batch, batch_id + 1)
-            return
         with cached(batch) as deliveries:
-            # Counting also makes Spark save the ids seen when a repeated step reads nothing.
+            # Counting also makes Spark save its state when a repeated step reads nothing.
             n_tasks = 2 + deliveries.count() // _MIN_DELIVERIES_PER_TASK
             self.process(deliveries.coalesce(n_tasks), batch_id + 1)
 
@@ -112,12 +121,14 @@ def drop_repeats(deliveries: DataFrame) -> DataFrame:
     return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates(["delivery_id"])
 
 
-def _write_spans(feed: DataFrame, n_spans: int, path: str) -> None:
-    second = F.timestamp_diff("second", F.to_timestamp_ntz(F.lit("1970-01-01")), F.col("sent_at"))
-    first, last = feed.agg(F.min(second), F.max(second) + 1).first()
-    span = F.width_bucket(second, F.lit(first), F.lit(last), n_spans)
-    spans = feed.withColumn("span", F.format_string("%06d", span))
-    spans.write.partitionBy("span").parquet(path)
+def as_received(feed: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each delivery once for every time it came in, with that time as ``received_at``.
+
+    A delivery that ``receipts`` does not list counts as received when it was sent.
+    """
+    times = receipts.select("delivery_id", F.col("received_at").cast("timestamp_ntz"))
+    received = feed.dropDuplicates(["delivery_id"]).join(times, "delivery_id", "left")
+    return received.withColumn("received_at", F.coalesce("received_at", "sent_at"))
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """The batch jobs resume after a stop, and loading the feed is repeatable."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from hemicycle.jobs import corpus_statistics, merge_feed, topics_and_keywords
+from hemicycle.jobs import corpus_statistics, merge_feed, topics_and_keywords, whole_archive
 from hemicycle.operators.versions import CORRECTED_COLUMNS
 from hemicycle.plans import corpus, keywords_sql, maintenance, maintenance_sql
 from hemicycle.sources import sinks
@@ -10,7 +12,7 @@ from hemicycle.sources.folders import Folder
 from hemicycle.sources.tables import InputError
 from tests.support import made_up, plain
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.faults import files_in, stopped_before_publishing
+from tests.support.faults import STOPPED, files_in, stopped_before_publishing
 
 
 @pytest.fixture
@@ -83,7 +85,7 @@ def test_a_missing_column_is_named(spark, parliament, tmp_path, job):
 def test_merging_in_loads_and_twice_equals_merging_once(spark, parliament, loads, tmp_path):
     archive, output = f"{parliament}/speeches.parquet", Folder(spark, str(tmp_path / "merged"))
     first = merge_feed.run(spark, archive, loads[0], output.path).collect()
-    with stopped_before_publishing("speeches/step=2"):
+    with stopped_before_publishing("deltas/step=2"):
         merge_feed.run(spark, archive, loads[1], output.path)
     assert_same_rows(merge_feed.read_merged(output).collect(), first)
 
@@ -98,13 +100,79 @@ def test_merging_in_loads_and_twice_equals_merging_once(spark, parliament, loads
     assert_same_rows(stored.select(*others.columns), others)
 
 
-def test_a_later_merge_rewrites_only_the_shards_it_changes(spark, parliament, tmp_path):
-    n_rows = maintenance.merge_speech_feed(spark, parliament, str(tmp_path)).count()
+def test_a_correction_rewrites_no_shard_until_the_table_is_compacted(spark, parliament, tmp_path):
+    folder, output = tmp_path / "merged", Folder(spark, str(tmp_path / "merged"))
+    n_rows = maintenance.merge_speech_feed(spark, parliament, output.path).count()
+    written = files_in(folder / "speeches")
     load = made_up.write_feed(tmp_path / "load.parquet", [made_up.delivery(900, 1, 500, "a,b")])
-    merged = merge_feed.run(spark, f"{parliament}/speeches.parquet", load, str(tmp_path))
-    assert [shard.name for shard in tmp_path.glob("speeches/step=2/shard=*")] == ["shard=2"]
-    assert merged.count() == n_rows
-    assert merged.where("delivery_id = 900").first().cleaned_speech == ["a", "b"]
+    merged = merge_feed.run(spark, f"{parliament}/speeches.parquet", load, output.path).collect()
+    assert files_in(folder / "speeches") == written
+    assert (output / "deltas").read().count() == 1 and len(merged) == n_rows
+    (row,) = (row for row in merged if row.delivery_id == 900)
+    assert (row.cleaned_speech, row.shard, row.origin) == (["a", "b"], 2, "updated")
+
+    for _ in range(2):
+        superseded = [old.path.removeprefix(output.path) for old in merge_feed.compact(output)]
+        assert superseded == ["/speeches/step=1", "/deltas/step=2"]
+    compacted = merge_feed.read_merged(output)
+    assert all("step=3" in file for file in compacted.inputFiles())
+    assert_same_rows(compacted.collect(), merged)
+
+
+def test_a_stop_during_analysis_keeps_the_earlier_waves(spark, parliament, tmp_path, monkeypatch):
+    fit = topics_and_keywords.fit_group_topics
+
+    def fit_or_stop(documents, *arguments, **options):
+        if not documents.where("shard = 2").isEmpty():
+            raise OSError(STOPPED)
+        return fit(documents, *arguments, **options)
+
+    monkeypatch.setattr(topics_and_keywords, "fit_group_topics", fit_or_stop)
+    inputs = [f"{parliament}/{name}.parquet" for name in ("speeches", "stop_words")]
+    with pytest.raises(OSError, match=STOPPED):
+        topics_and_keywords.run(spark, *inputs, str(tmp_path), speeches_at_once=300)
+    finished = topics_and_keywords.read_summary(Folder(spark, str(tmp_path)))
+    assert sorted(row.shard for row in finished.collect()) == [0, 1]
+
+
+def test_a_restart_with_other_settings_or_inputs_is_refused(spark, made_up_dirs, tmp_path):
+    first, other = made_up_dirs["handful"], made_up_dirs["monotone"]
+    with stopped_before_publishing("/corpus"):
+        maintenance.classify_and_cluster_job(spark, first, str(tmp_path), sample=True)
+    with pytest.raises(InputError, match="other inputs or settings: sample"):
+        maintenance.classify_and_cluster_job(spark, first, str(tmp_path))
+    for job in (
+        maintenance.classify_and_cluster_job,
+        maintenance.topics_and_keywords_job,
+        maintenance.merge_speech_feed,
+        maintenance.refresh_vocabulary,
+    ):
+        with pytest.raises(InputError, match="other inputs or settings: .*speeches"):
+            job(spark, other, str(tmp_path))
+
+
+def test_part_files_give_the_results_of_one_table(spark, parliament, tmp_path):
+    (tmp_path / "parts").mkdir()
+    for shard, speeches in plain.grouped(plain.table(parliament, "speeches"), "shard").items():
+        part = pa.Table.from_pylist(speeches, made_up.SPEECHES).drop_columns("shard")
+        if shard % 4:
+            lists = part["cleaned_speech"].to_pylist()
+            texts = [w and ",".join(word for word in w if word is not None) or None for w in lists]
+            part = part.drop_columns("cleaned_speech").append_column("cleaned_speech", [texts])
+        pq.write_table(part, tmp_path / "parts" / f"part-{shard:05d}-made-up.snappy.parquet")
+    lists = [f"{parliament}/{name}.parquet" for name in ("stop_words", "focus_parties")]
+    archives = [str(tmp_path / "parts"), f"{parliament}/speeches.parquet"]
+    from_parts, from_table = (
+        whole_archive.run(spark, archive, *lists, str(tmp_path / f"results-{number}")).collect()
+        for number, archive in enumerate(archives)
+    )
+    assert_same_rows(from_parts, from_table)
+    clustered = plain.grouped(plain.documents(parliament, 3), "shard")
+    assert all(row.n_clustered == len(clustered.get(row.shard, [])) for row in from_parts)
+
+    pq.write_table(part.drop_columns("member_name"), tmp_path / "parts" / "part-00011-x.parquet")
+    with pytest.raises(InputError, match="shard 11 .* member_name"):
+        whole_archive.run(spark, str(tmp_path / "parts"), *lists, str(tmp_path / "refused"))
 
 
 def test_statistics_refreshed_in_loads_equal_a_fresh_fit(spark, parliament, loads, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hemicycle.operators.profiling import count_shards
+from hemicycle.plans.keywords import shard_member_keywords
 from hemicycle.sources import sinks, tables, workspace
 from hemicycle.sources.folders import Folder
 from hemicycle.sources.shards import read_shards
@@ -108,3 +109,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_shard_keywords_are_published_in_both_formats(spark, parliament, tmp_path):
+    report = shard_member_keywords(spark, parliament, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        shard_member_keywords(spark, parliament, str(tmp_path))
+    as_json = spark.read.json(str(tmp_path / "json"), report.schema)
+    as_csv = sinks.read_csv(spark, str(tmp_path / "csv"), report.schema, header=True)
+    for published in (as_json, as_csv):
+        assert_same_rows(published.select(*report.columns), report)
+    assert not report.isEmpty()
+
+
+def test_the_limit_on_parties_is_a_parameter(spark, parliament):
+    with pytest.raises(InputError, match="more than 2 parties"):
+        tables.read_parties(spark, f"{parliament}/focus_parties.parquet", max_parties=2)
