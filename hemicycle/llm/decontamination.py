@@ -16,7 +16,7 @@ occurrence, and the benchmark is broadcast only if it measures small.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hemicycle.llm.rows import join_by_key, keyed_texts
@@ -85,19 +85,27 @@ class BenchmarkOverlap:
         self._occurrences = checkpoint(_verified(candidates, self._shingles, rule))
 
     def spans(self) -> DataFrame:
-        """One row per id, ``item_id`` and occurrence: its words from ``start`` up to ``end``."""
-        found = self._with_items(self._occurrences)
-        return found.select(F.col("key.id").alias(self._id_col), "item_id", "start", "end")
+        """One row per id, ``item_id`` and passage: its words from ``start`` up to ``end``.
+
+        A passage is a run of the item's windows that overlap or touch in the document.
+        """
+        item = ("key", "item_id")
+        opens = F.coalesce(F.col("start") > _reached(*item), F.lit(True))
+        return (
+            self._with_items(self._occurrences)
+            .withColumn("opens", opens)
+            .withColumn("passage", F.count_if("opens").over(_in_order(*item)))
+            .groupBy(*item, "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .select(F.col("key.id").alias(self._id_col), "item_id", "start", "end")
+        )
 
     def summary(self) -> DataFrame:
         """One row per input row: its id, ``n_words``, ``n_hit`` and the sorted ``item_ids``.
 
         ``n_hit`` counts the words that lie inside any occurrence.
         """
-        earlier = (
-            Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        new_from = F.greatest("start", F.max("end").over(earlier))
+        new_from = F.greatest("start", _reached("key"))
         hits = (
             self._with_items(self._occurrences)
             .withColumn("n_new", F.greatest(F.col("end") - new_from, F.lit(0)))
@@ -125,6 +133,15 @@ class BenchmarkOverlap:
         return self._item_windows.join(occurrences, ["window"], spread_by="key")
 
 
+def _in_order(*by: str) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy("start")
+
+
+def _reached(*by: str) -> Column:
+    """The furthest ``end`` of a group's earlier occurrences."""
+    return F.max("end").over(_in_order(*by).rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _words(text: str) -> Column:
     return ascii_folded_words(text, ASCII_NON_ALPHANUMERIC)
 

@@ -24,6 +24,7 @@ SCOPES = ("document", "paragraph", "line")
 _COPYRIGHT_NOTICE = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4})[^\n]*"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _LINE_DRESSING = rf"\n[^\p{{L}}\p{{N}}\n]{{0,16}}?(?:{_COPYRIGHT_NOTICE}|{_LIST_NUMBER})"
+_RUN_IN_LIST_NUMBER = r"[.:;] +\(?\d{1,2}[.)](?=\s)"
 _RESERVATION = "all rights reserved "
 
 
@@ -101,7 +102,8 @@ def _plain_lines(text: str) -> Column:
     """Line for line, the lower-cased words, without copyright notices and list numbers."""
     lines = F.concat(F.lit("\n"), F.lower(text))
     undressed = F.substr(F.regexp_replace(lines, _LINE_DRESSING, "\n"), F.lit(2))
-    spelled_out = F.replace(undressed, F.lit("&"), F.lit(" and "))
+    unnumbered = F.regexp_replace(undressed, _RUN_IN_LIST_NUMBER, " ")
+    spelled_out = F.replace(unnumbered, F.lit("&"), F.lit(" and "))
     return F.regexp_replace(spelled_out, r"[^\p{L}\p{N}\n]+", " ")
 
 
