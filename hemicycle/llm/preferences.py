@@ -9,13 +9,16 @@ turns is rendered in several parts, so no row and no task has to hold all of it.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import LookupTable
+from hemicycle.sources.workspace import checkpoint
 
 TURNS_PER_PART = 1024
 
+_TURN = ("turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -82,8 +85,8 @@ def format_preferences(
     and ``has_markers`` that a turn imitates the template. Turns are common if they agree in
     number, role and text.
 
-    Nearly always a pair is one row, part 0. One with a side of over ``turns_per_part`` rows is
-    divided by turn number, and each of its three texts is that of its parts put together. Masks
+    Nearly always a pair is one row, part 0. A pair of over ``turns_per_part`` different turns has
+    a row for every so many, and each of its three texts is that of its parts put together. Masks
     and flags are then per part.
 
     A null text is empty, and a null role is ``template.missing_role``. Turns without a number come
@@ -93,7 +96,7 @@ def format_preferences(
     give an empty result.
     """
     turns = _turns(chosen, id_col, template, True).union(_turns(rejected, id_col, template, False))
-    turn = F.struct("turn", "role", "text")
+    turn = F.struct(*_TURN)
     sides = {"chosen": F.col("is_chosen"), "rejected": ~F.col("is_chosen")}
     pairs = (
         _with_parts(turns, turns_per_part)
@@ -138,24 +141,38 @@ def _turns(side: DataFrame, id_col: str, template: ChatTemplate, is_chosen: bool
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each turn's ``part``, and ``is_after_fork``: whether an earlier part's sides differ."""
-    n_rows = F.greatest(F.count_if("is_chosen"), F.count_if(~F.col("is_chosen")))
     long_pairs = LookupTable.stored(
-        turns.groupBy("id")
-        .agg(n_rows.alias("n_rows"), F.min("turn").alias("first"), F.max("turn").alias("last"))
-        .where(F.col("n_rows") > turns_per_part)
+        turns.groupBy("id").count().where(F.col("count") > turns_per_part).select("id")
+    )
+    short, long = (
+        long_pairs.join(turns, ["id"], how, spread_by="text") for how in ("left_anti", "left_semi")
     )
-    first = F.col("first").cast("double")
-    progress = (F.col("turn") - first) / (F.col("last") - first + 1)
-    part = F.coalesce(F.floor(progress * F.col("n_rows") / turns_per_part), F.lit(0))
-    forks = LookupTable.stored(
-        long_pairs.join(turns, ["id"], spread_by="turn")
-        .groupBy("id", part.alias("part"), "turn", "role", F.sha2("text", 256))
-        .agg((F.bool_or("is_chosen") == F.bool_and("is_chosen")).alias("is_one_sided"))
-        .where("is_one_sided")
-        .groupBy("id")
-        .agg(F.min("part").alias("fork"))
+    merged = long.groupBy("id", *_TURN).agg(F.collect_set("is_chosen").alias("sides"))
+    parted = _with_positions(merged).withColumn("part", F.floor(F.col("position") / turns_per_part))
+    forks = parted.where(F.size("sides") == 1).groupBy("id").agg(F.min("part").alias("fork"))
+    divided = (
+        LookupTable.stored(forks)
+        .join(parted, ["id"], "left", spread_by="position")
+        .withColumn("is_chosen", F.explode("sides"))
+        .withColumn("is_after_fork", F.coalesce(F.col("part") > F.col("fork"), F.lit(False)))
     )
-    placed = long_pairs.join(turns, ["id"], "left", spread_by="turn").withColumn("part", part)
-    return forks.join(placed, ["id"], "left", spread_by="turn").withColumn(
-        "is_after_fork", F.coalesce(F.col("part") > F.col("fork"), F.lit(False))
+    whole = short.withColumns({"part": F.lit(0), "is_after_fork": F.lit(False)})
+    return whole.union(divided.select(*whole.columns))
+
+
+def _with_positions(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its pair, without a window over a whole pair.
+
+    All turns are sorted across the tasks. Each task numbers its own, and is told how many of the
+    same pair lie in the tasks before it.
+    """
+    numbers = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = checkpoint(turns.orderBy("id", *_TURN).withColumns(numbers))
+    n_before = F.sum("n_turns").over(Window.partitionBy("id").orderBy("task")) - F.col("n_turns")
+    shifts = (
+        numbered.groupBy("id", "task")
+        .agg(F.count("*").alias("n_turns"), F.min("serial").alias("first_serial"))
+        .select("id", "task", (n_before - F.col("first_serial")).alias("shift"))
     )
+    shifted = LookupTable.stored(shifts).join(numbered, ["id", "task"], spread_by=None)
+    return shifted.withColumn("position", F.col("serial") + F.col("shift"))
