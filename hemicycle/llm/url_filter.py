@@ -56,17 +56,23 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "verdict",
     )
     table = LookupTable.stored(usable)
+    # A URL tries each length that its domain's prefixes have, not each of the domain's rules.
+    lengths = table.table.select("domain", F.length("prefix").alias("length")).distinct()
     n_labels = F.size(F.split("host", r"\."))
     deepest = table.table.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.transform(
         F.sequence(F.lit(1), F.least(n_labels, F.lit(deepest))),
         lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth),
     )
+    tried = (
+        LookupTable.stored(lengths)
+        .join(urls.withColumn("domain", F.explode(domains)), ["domain"], spread_by="key")
+        .withColumn("prefix", F.left("path", "length"))
+    )
     rule = F.concat("domain", "prefix")
     precedence = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
     decided = (
-        table.join(urls.withColumn("domain", F.explode(domains)), ["domain"], spread_by="key")
-        .where(F.col("path").startswith(F.col("prefix")))
+        table.join(tried, ["domain", "prefix"], spread_by="key")
         .groupBy("key")
         .agg(F.max(precedence).alias("winner"))
         .select("key", "winner.rule", "winner.verdict")
