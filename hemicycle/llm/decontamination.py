@@ -28,7 +28,7 @@ from hemicycle.llm.words import (
     shingle_words,
 )
 from hemicycle.operators.joins import LookupTable
-from hemicycle.sources.workspace import checkpoint, checkpoint_measured, spread
+from hemicycle.sources.workspace import checkpoint, checkpoint_measured
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class BenchmarkOverlap:
         tokens, measures = checkpoint_measured(
             _window_tokens(self._item_windows.table, rule), sizes=F.collect_set("size")
         )
-        texts = spread(keyed_texts(docs, id_col, text_col), "key")
+        texts = keyed_texts(docs, id_col, text_col)
         sizes = sorted(measures["sizes"]) or [rule.shingle_words]
         self._shingles = checkpoint(_shared_shingles(texts, tokens, sizes))
         candidates = _candidates(self._shingles, _prefixes(tokens, self._shingles, rule))
@@ -106,15 +106,19 @@ class BenchmarkOverlap:
         ``n_hit`` counts the words that lie inside any occurrence.
         """
         new_from = F.greatest("start", _reached("key"))
-        hits = (
-            self._with_items(self._occurrences)
-            .withColumn("n_new", F.greatest(F.col("end") - new_from, F.lit(0)))
+        n_hit = (
+            self._occurrences.withColumn("n_new", F.greatest(F.col("end") - new_from, F.lit(0)))
+            .groupBy("key")
+            .agg(F.sum("n_new").alias("n_hit"))
+        )
+        items = (
+            self._with_items(self._occurrences.select("key", "window").distinct())
             .groupBy("key")
-            .agg(F.sum("n_new").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
+            .agg(F.collect_set("item_id").alias("item_ids"))
         )
         return (
             self._shingles.where("is_first")
-            .join(hits, "key", "left")
+            .join(n_hit.join(items, "key"), "key", "left")
             .select(
                 F.col("key.id").alias(self._id_col),
                 F.col("n_words").cast("bigint"),

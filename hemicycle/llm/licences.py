@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hemicycle.llm.licence_catalogue import EQUIVALENT_SPELLINGS, known_wordings
 from hemicycle.llm.rows import keyed_texts
 from hemicycle.operators.joins import LookupTable
-from hemicycle.sources.workspace import small_frame, spread
+from hemicycle.sources.workspace import small_frame
 
 SCOPES = ("document", "paragraph", "line")
 
@@ -88,8 +88,7 @@ def _matches(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
         .otherwise(F.array(plain))
     )
     digests = (
-        spread(texts, "key")
-        .select("key", _plain_lines("text").alias("plain"))
+        texts.select("key", _plain_lines("text").alias("plain"))
         # Exploding something that needs the plain text makes Spark work that out only once.
         .withColumn("scope", F.explode(F.when(plain != "", F.lit(list(SCOPES)))))
         .select("key", "scope", F.posexplode(units).alias("position", "unit"))
