@@ -11,7 +11,7 @@ shaped. Both are therefore calibrated against brute force, to a target recall, a
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
@@ -89,6 +89,7 @@ class PermutationIndex:
     pivots: Broadcast
     n_files: int
     shape: IndexShape
+    _contenders_by_k: dict[int, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
     def build(cls, vectors: DataFrame, shape: IndexShape = IndexShape()) -> Self:
@@ -160,11 +161,17 @@ class PermutationIndex:
             queries, k, self.n_files, lambda asked, stored: np.ones((len(asked), len(stored)), bool)
         )
 
+    def _contenders(self, k: int) -> DataFrame:
+        """The postings that can be among ``k`` nearest: of a vector's copies, only the first."""
+        if k not in self._contenders_by_k:
+            firsts = top_k(self.postings, k + 1, ["vector"], ["id"], spread_by="id")
+            self._contenders_by_k[k] = checkpoint(firsts.drop("rank"))
+        return self._contenders_by_k[k]
+
     def _search(
         self, queries: DataFrame, k: int, n_files: int, shortlist: Shortlister
     ) -> DataFrame:
-        # Among copies of a vector ties go to the smaller id, so only the first few can be found.
-        stored = checkpoint(top_k(self.postings, k + 1, ["vector"], ["id"]).drop("rank"))
+        stored = self._contenders(k)
         sizes = dict(stored.groupBy("file").count().collect())
         # Even the smallest files must hold enough between them.
         held = np.cumsum(sorted(sizes.get(file, 0) for file in range(self.n_files)))
