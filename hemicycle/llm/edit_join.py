@@ -10,6 +10,7 @@ a crowded bucket, such as the instances of a template, lose all that they have i
 cut again. What is left is verified in tiles of bounded size. No candidate is ever dropped.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hemicycle.functions.numbers import bucket_of
+from hemicycle.functions.numbers import bucket_of, total
 from hemicycle.llm.kernels.edits import verify_tiles
 from hemicycle.llm.screen import Screen
 from hemicycle.operators.joins import LookupTable, lookup_join
@@ -29,23 +30,25 @@ from hemicycle.sources.workspace import checkpoint, checkpoint_measured
 # long, and its own is longer by ``excess``.
 _MEMBER = ("bucket", "hash", "hosts", "rest", "width", "excess")
 
+# A cut may only take out more constant text and so leave about as many pairs, before one helps.
+_HARMLESS_GROWTH = 1.1
+
 
 @dataclass(frozen=True)
 class EditJoin:
-    """The result depends on ``max_edits`` alone; the other settings only shape the work.
+    """The result depends on ``max_edits`` alone; ``block_size`` only shapes the work.
 
-    A bucket of more than ``block_size`` strings is crowded. It is cut again up to ``max_recuts``
-    times. If it is still crowded then, it is divided into blocks of that size, and each pair of
-    blocks is one tile.
+    A bucket of more than ``block_size`` strings is crowded. Crowded buckets are cut again for as
+    long as that does not add to the pairs in them. One that is still crowded then is divided into
+    blocks of that size, and each pair of blocks is one tile.
     """
 
     max_edits: int = 2
     block_size: int = 256
-    max_recuts: int = 3
 
     def __post_init__(self):
-        if self.max_edits < 0 or self.max_recuts < 0 or self.block_size < 1:
-            raise ValueError("max_edits and max_recuts must be at least 0, block_size at least 1")
+        if self.max_edits < 0 or self.block_size < 1:
+            raise ValueError("max_edits must be at least 0, and block_size at least 1")
 
     def earliest_partners(self, strings: DataFrame) -> DataFrame:
         """Link each distinct ``text`` to the earliest other one in range that comes before it.
@@ -132,25 +135,28 @@ class EditJoin:
 
     def _tiles(self, members: DataFrame) -> Iterator[DataFrame]:
         """``tile``, ``hash`` and ``hosts``, for the buckets that are final after each cut."""
-        for n_recuts in range(self.max_recuts + 1):
-            can_cut = (F.min("width") > self.max_edits) & F.lit(n_recuts < self.max_recuts)
+        size, former_pairs = F.count("*"), math.inf
+        while True:
             buckets, measures = checkpoint_measured(
                 members.groupBy("bucket")
                 .agg(
                     (F.bool_or("hosts") & (F.min("hash") != F.max("hash"))).alias("is_shared"),
-                    F.ceil(F.count("*") / self.block_size).cast("int").alias("n_blocks"),
-                    ((F.count("*") > self.block_size) & can_cut).alias("recut"),
+                    (size.cast("double") * F.count_if("hosts")).alias("n_pairs"),
+                    F.ceil(size / self.block_size).cast("int").alias("n_blocks"),
+                    ((size > self.block_size) & (F.min("width") > self.max_edits)).alias("recut"),
                 )
                 .where("is_shared"),
-                n_crowded=F.count_if("recut"),
+                n_pairs=total(F.when(F.col("recut"), F.col("n_pairs"))),
             )
-            yield _deal(members.join(buckets.where(~F.col("recut")), "bucket"))
-            if not measures["n_crowded"]:
+            if not 0 < measures["n_pairs"] <= _HARMLESS_GROWTH * former_pairs:
+                yield _deal(members.join(buckets, "bucket"))
                 return
+            yield _deal(members.join(buckets.where(~F.col("recut")), "bucket"))
             crowded = lookup_join(
                 members, buckets.where("recut"), ["bucket"], "left_semi", spread_by="hash"
             )
             members = self._cut(_without_common_ends(checkpoint(crowded)))
+            former_pairs = measures["n_pairs"]
 
 
 def _whole(strings: DataFrame, shorter_by: Column) -> DataFrame:
