@@ -1,7 +1,7 @@
 """Byte-pair encoding of a batch of texts, each distinct word only once."""
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,16 @@ import pyarrow as pa
 # The first bytes of every character that a pre-tokeniser may take for white space.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# The pre-tokeniser overflows its stack on a run of about a million blanks.
+_LONGEST_BLANK_RUN = 2**16
+
+
+def encode_long_word(word: str, encode: Callable[[str], list[int]]) -> list[int]:
+    """``encode(word)``, except that a huge run of white space is encoded in stretches."""
+    places = range(_LONGEST_BLANK_RUN, len(word), _LONGEST_BLANK_RUN)
+    cuts = [0, *(at for at in places if word[at - _LONGEST_BLANK_RUN : at].isspace()), len(word)]
+    return list(chain.from_iterable(encode(word[start:end]) for start, end in pairwise(cuts)))
+
 
 def encode_texts(texts: pa.Array, encode: Callable[[str], list[int]]) -> list[np.ndarray]:
     """``encode`` of each non-null text, if that starts anew at every space before a word."""

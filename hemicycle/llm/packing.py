@@ -55,7 +55,8 @@ def pack_sequences(
 
     Every document ends in the end mark, so a null or empty text is that one token. Each input row
     is packed, also if its id is null or repeated. Other columns are ignored, and an empty table
-    gives no sequences. A pool holds about ``pool_bytes`` of text.
+    gives no sequences. A pool holds about ``pool_bytes`` of text. Copies of a text are spread over
+    the pools by their ids, so only rows that are equal in both always share one.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:

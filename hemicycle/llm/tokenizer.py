@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.llm.kernels.tokens import encode_texts
+from hemicycle.llm.kernels.tokens import encode_long_word, encode_texts
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokeniser that the public rank files were made with.
@@ -67,7 +67,8 @@ class Tokenizer:
             remembered = lru_cache(_REMEMBERED_WORDS)(afresh)
 
             def encode_word(word: str) -> list[int]:
-                return remembered(word) if len(word) <= _LONGEST_REMEMBERED else afresh(word)
+                is_short = len(word) <= _LONGEST_REMEMBERED
+                return remembered(word) if is_short else encode_long_word(word, afresh)
 
             for texts in batches:
                 portions = np.cumsum(pc.binary_length(texts)) // _BYTES_AT_ONCE

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -81,6 +82,13 @@ def test_sequences_give_every_document_back(spark, tokenizer, encode):
     assert sum(row["n_padding"] for row in found) < 0.01 * sum(row["capacity"] for row in found)
 
 
+def test_millions_of_blanks_in_a_row_are_encoded(spark, tokenizer):
+    text, spelling = "a" + " \n" * 10**6 + "b", {rank: t for t, rank in tokenizer.ranks.items()}
+    (ids,) = documents(spark, [(1, text)]).select(tokenizer.encode(spark, "text")).first()
+    *ranks, last = np.frombuffer(ids, tokenizer.id_type).tolist()
+    assert b"".join(map(spelling.get, ranks)).decode() == text and last == tokenizer.end_of_document
+
+
 def test_an_empty_table_and_unusable_lengths(spark, tokenizer):
     assert pack_sequences(documents(spark, []), tokenizer).isEmpty()
     with pytest.raises(ValueError, match="length"):
