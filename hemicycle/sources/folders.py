@@ -6,12 +6,16 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_FINGERPRINTED_FILES = 64
+_FINGERPRINTED_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -95,16 +99,21 @@ class Folder:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def describe(self) -> dict[str, str | int]:
-        """What tells this location's present content from another, short of reading it."""
+    def fingerprint(self) -> str:
+        """What tells this location's content from another, wherever it is, short of reading it.
+
+        It covers the total size and the ends of the first files. That is all of a short list, and
+        of a Parquet file the footer, with its row counts and value ranges.
+        """
         system, path = self._location
-        content = system.getContentSummary(path)
-        return {
-            "path": system.makeQualified(path).toString(),
-            "files": content.getFileCount(),
-            "bytes": content.getLength(),
-            "modified": system.getFileStatus(path).getModificationTime(),
-        }
+        files, digests = system.listFiles(path, True), []
+        while len(digests) < _FINGERPRINTED_FILES and files.hasNext():
+            file = files.next()
+            with closing(system.open(file.getPath())) as stream:
+                stream.seek(max(file.getLen() - _FINGERPRINTED_BYTES, 0))
+                digests.append(sha256(stream.readAllBytes()).digest())
+        n_bytes = system.getContentSummary(path).getLength()
+        return f"{n_bytes}:{sha256(b''.join(sorted(digests))).hexdigest()}"
 
     @cached_property
     def _location(self) -> tuple[JavaObject, JavaObject]:

@@ -12,9 +12,9 @@ RECORD_NAME = "_made_from.json"
 def claim_output(output: Folder, inputs: Mapping[str, str], **settings: object) -> None:
     """Record what ``output`` is made from, or check that an earlier run recorded the same.
 
-    An input is known by its location, its size and its time of change.
+    An input is known by its content, so it may have been moved or copied in between.
     """
-    wanted = {name: Folder(output.spark, path).describe() for name, path in inputs.items()}
+    wanted = {name: Folder(output.spark, path).fingerprint() for name, path in inputs.items()}
     wanted |= settings
     recorded = publish_json(output / RECORD_NAME, wanted)
     changed = sorted(name for name in wanted | recorded if wanted.get(name) != recorded.get(name))

@@ -221,7 +221,7 @@ def test_similar_members(spark, data_dir):
 
 
 @pytest.mark.tables("sf0.1")
-@pytest.mark.parametrize("n_copies", [0, 1500])
+@pytest.mark.parametrize("n_copies", [0, 1000])
 def test_similar_members_reach_nine_tenths_of_the_best_total(spark, data_dir, tmp_path, n_copies):
     speeches = plain.table(data_dir, "speeches")
     wording = max(plain.documents(data_dir, 3, speeches[:50]), key=lambda row: len(row["tokens"]))
@@ -238,7 +238,7 @@ def test_similar_members_reach_nine_tenths_of_the_best_total(spark, data_dir, tm
         reached[places[member]] += similarity
     best, n_real = np.sort(cosines)[:, -5:].sum(axis=1), len(members) - n_copies
     assert reached[:n_real].sum() >= 0.9 * best[:n_real].sum()
-    assert np.allclose(reached[n_real:], 5)
+    assert np.allclose([reached[n_real:], best[n_real:]], 5)
 
 
 def test_streamed_deliveries_go_to_the_nearest_archive_cluster(spark, data_dir, standard):

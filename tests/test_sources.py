@@ -9,6 +9,7 @@ from hemicycle.operators.profiling import count_shards
 from hemicycle.plans.keywords import shard_member_keywords
 from hemicycle.sources import sinks, tables, workspace
 from hemicycle.sources.folders import Folder
+from hemicycle.sources.provenance import claim_output
 from hemicycle.sources.shards import read_shards
 from hemicycle.sources.stepped import RunningTotals, finished_steps
 from hemicycle.sources.tables import InputError
@@ -125,3 +126,13 @@ def test_shard_keywords_are_published_in_both_formats(spark, parliament, tmp_pat
 def test_the_limit_on_parties_is_a_parameter(spark, parliament):
     with pytest.raises(InputError, match="more than 2 parties"):
         tables.read_parties(spark, f"{parliament}/focus_parties.parquet", max_parties=2)
+
+
+def test_an_input_may_move_but_not_change(spark, tmp_path):
+    output = Folder(spark, str(tmp_path / "output"))
+    for name, text in (("first", "the"), ("copy", "the"), ("edited", "and")):
+        (tmp_path / name).write_text(text)
+    for name in ("first", "copy"):
+        claim_output(output, {"stop_words": str(tmp_path / name)})
+    with pytest.raises(InputError, match="stop_words"):
+        claim_output(output, {"stop_words": str(tmp_path / "edited")})
