@@ -79,7 +79,7 @@ def is_eligible(max_df: float | None) -> Column:
 def select_vocabulary(statistics: DataFrame, rule: VocabularyRule) -> DataFrame:
     """One corpus's vocabulary: the rows of :func:`with_idf` it keeps, with ``term_id`` from 0."""
     # The chosen terms are one bounded group; what they have in common is N.
-    return _numbered(_commonest(statistics, rule), rule, ["n_documents"])
+    return _numbered(_commonest(with_idf(statistics), rule), rule, ["n_documents"])
 
 
 def fit_vocabularies(
@@ -109,9 +109,8 @@ def _numbered(
     return chosen.withColumn("term_id", F.col("rank") - 1).drop("rank")
 
 
-def _commonest(statistics: DataFrame, rule: VocabularyRule) -> DataFrame:
-    eligible = with_idf(statistics).where(is_eligible(rule.max_df))
-    return eligible.orderBy(_commonest_first()).limit(rule.size)
+def _commonest(terms: DataFrame, rule: VocabularyRule) -> DataFrame:
+    return terms.where(is_eligible(rule.max_df)).orderBy(_commonest_first()).limit(rule.size)
 
 
 def _commonest_first() -> list[Column]:
@@ -128,12 +127,15 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, documents: DataFrame, rule: VocabularyRule) -> Vocabulary:
-        return cls.select(checkpoint(term_statistics(documents)), rule)
+        """From stored or cached ``documents``. Only the chosen terms outlast their count."""
+        terms = term_statistics(documents).where(~is_mark())
+        sized = _add_idf(terms.withColumn("n_documents", F.lit(documents.count()).cast("bigint")))
+        return cls.from_table(_commonest(sized, rule).toArrow())
 
     @classmethod
     def select(cls, statistics: DataFrame, rule: VocabularyRule) -> Vocabulary:
         """The vocabulary that ``rule`` picks from stored :func:`term_statistics`."""
-        return cls.from_table(_commonest(statistics, rule).toArrow())
+        return cls.from_table(_commonest(with_idf(statistics), rule).toArrow())
 
     @classmethod
     def from_table(cls, table: pa.Table) -> Vocabulary:

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     # A hot key is worth splitting even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs more than the default 100 generated classes, and every wave or batch needs them
+    # again. A class loader per session would have each one compiled anew for every cache or stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

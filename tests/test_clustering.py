@@ -224,8 +224,9 @@ def test_similar_members(spark, data_dir):
 @pytest.mark.parametrize("n_copies", [0, 1000])
 def test_similar_members_reach_nine_tenths_of_the_best_total(spark, data_dir, tmp_path, n_copies):
     speeches = plain.table(data_dir, "speeches")
-    wording = max(plain.documents(data_dir, 3, speeches[:50]), key=lambda row: len(row["tokens"]))
-    copies = [made_up.speech(n, wording["tokens"], member_name=str(n)) for n in range(n_copies)]
+    copies = [
+        made_up.speech(n, f"made{n % 4} upword{n % 4}", member_name=str(n)) for n in range(n_copies)
+    ]
     stop_lines = [row["word"] for row in plain.table(data_dir, "stop_words")]
     data_dir = made_up.write_tables(tmp_path, speeches + copies, stop_lines=stop_lines)
     members, matrix = member_vectors(data_dir, "member_name")
