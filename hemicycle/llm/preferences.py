@@ -141,23 +141,27 @@ def _turns(side: DataFrame, id_col: str, template: ChatTemplate, is_chosen: bool
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each turn's ``part``, and ``is_after_fork``: whether an earlier part's sides differ."""
+    whole = turns.withColumns({"part": F.lit(0).cast("bigint"), "is_after_fork": F.lit(False)})
     long_pairs = LookupTable.stored(
         turns.groupBy("id").count().where(F.col("count") > turns_per_part).select("id")
     )
-    short, long = (
-        long_pairs.join(turns, ["id"], how, spread_by="text") for how in ("left_anti", "left_semi")
-    )
-    merged = long.groupBy("id", *_TURN).agg(F.collect_set("is_chosen").alias("sides"))
+    if long_pairs.table.isEmpty():
+        return whole
+    short = long_pairs.join(whole, ["id"], "left_anti", spread_by="text")
+    long = long_pairs.join(turns, ["id"], "left_semi", spread_by="text")
+    return short.union(_divided(long, turns_per_part).select(*short.columns))
+
+
+def _divided(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    merged = turns.groupBy("id", *_TURN).agg(F.collect_set("is_chosen").alias("sides"))
     parted = _with_positions(merged).withColumn("part", F.floor(F.col("position") / turns_per_part))
     forks = parted.where(F.size("sides") == 1).groupBy("id").agg(F.min("part").alias("fork"))
-    divided = (
+    return (
         LookupTable.stored(forks)
         .join(parted, ["id"], "left", spread_by="position")
         .withColumn("is_chosen", F.explode("sides"))
         .withColumn("is_after_fork", F.coalesce(F.col("part") > F.col("fork"), F.lit(False)))
     )
-    whole = short.withColumns({"part": F.lit(0), "is_after_fork": F.lit(False)})
-    return whole.union(divided.select(*whole.columns))
 
 
 def _with_positions(turns: DataFrame) -> DataFrame:
