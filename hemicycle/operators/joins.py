@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from hemicycle.functions.numbers import bucket_of, total
-from hemicycle.sources.workspace import checkpoint_measured, small_frame
+from hemicycle.sources.workspace import checkpoint_measured, in_few_files, small_frame
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 # A key is hot if it holds more than this share of the rows. It gets one salt per such share.
@@ -50,7 +50,7 @@ class LookupTable:
     @classmethod
     def stored(cls, table: DataFrame) -> Self:
         """Compute ``table`` into the shared folder, and measure it on the way."""
-        stored, measures = checkpoint_measured(table, n_bytes=total(row_bytes(table)))
+        stored, measures = checkpoint_measured(in_few_files(table), n_bytes=total(row_bytes(table)))
         return cls(stored, measures["n_bytes"])
 
     def join(

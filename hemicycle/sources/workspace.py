@@ -17,6 +17,8 @@ from hemicycle.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARTITIONS_PER_FILE = 32
+
 log = logging.getLogger(__name__)
 
 
@@ -59,6 +61,18 @@ def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+def in_few_files(frame: DataFrame) -> DataFrame:
+    """Prepare for storing a table that is far smaller than the data it comes from.
+
+    The session's shuffle partitions suit that data. One file for each would make thousands of tiny
+    files, and as many tasks for every later read.
+    """
+    spark = frame.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_files = max(spark.sparkContext.defaultParallelism, n_partitions // _PARTITIONS_PER_FILE)
+    return frame.repartition(n_files) if n_partitions > 2 * n_files else frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors inside the block. Lost parts are recomputed."""

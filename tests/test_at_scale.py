@@ -22,7 +22,7 @@ from hemicycle.operators.topics import concept_terms
 from hemicycle.plans import classification, corpus, features, keywords, maintenance, streams
 from hemicycle.plans.inputs import Inputs
 from hemicycle.plans.topics import archive_topics
-from hemicycle.sources.workspace import checkpoint_measured
+from hemicycle.sources.workspace import checkpoint_measured, in_few_files
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
 from tests.test_sql_equivalence import STATEMENTS
@@ -98,10 +98,11 @@ def test_only_the_hot_keys_of_a_large_table_are_repeated(spark):
     assert salted.where("key = 100000").count() > 300 and salted.count() < 1.1 * table.count()
 
 
-def test_a_checkpoint_measures_itself_and_leaves_the_session_as_it_was(spark):
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    stored, sizes = checkpoint_measured(spark.range(9).repartition(3), n=F.count("*"))
-    assert (stored.count(), sizes, spark.conf.get(setting)) == (9, {"n": 9}, "false")
+def test_a_small_table_is_measured_and_stored_in_few_files(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    stored, sizes = checkpoint_measured(in_few_files(session.range(0, 9, 1, 99)), n=F.count("*"))
+    assert (stored.count(), sizes, stored.rdd.getNumPartitions()) == (9, {"n": 9}, cores)
 
 
 def test_shards_of_many_blocks_are_decomposed_exactly(spark, parliament, monkeypatch):
