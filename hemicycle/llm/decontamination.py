@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.rows import join_by_key, keyed_texts
 from hemicycle.llm.screen import Screen
+from hemicycle.llm.storage import store, store_measured
 from hemicycle.llm.words import (
     ASCII_NON_ALPHANUMERIC,
     ascii_folded_words,
@@ -28,7 +29,6 @@ from hemicycle.llm.words import (
     shingle_words,
 )
 from hemicycle.operators.joins import LookupTable
-from hemicycle.sources.workspace import checkpoint, checkpoint_measured
 
 
 @dataclass(frozen=True)
@@ -75,14 +75,14 @@ class BenchmarkOverlap:
     ):
         self._docs, self._id_col, self._text_col = docs, id_col, text_col
         self._item_windows = LookupTable.stored(_item_windows(items, rule))
-        tokens, measures = checkpoint_measured(
+        tokens, measures = store_measured(
             _window_tokens(self._item_windows.table, rule), sizes=F.collect_set("size")
         )
         texts = keyed_texts(docs, id_col, text_col)
         sizes = sorted(measures["sizes"]) or [rule.shingle_words]
-        self._shingles = checkpoint(_shared_shingles(texts, tokens, sizes))
+        self._shingles = store(_shared_shingles(texts, tokens, sizes))
         candidates = _candidates(self._shingles, _prefixes(tokens, self._shingles, rule))
-        self._occurrences = checkpoint(_verified(candidates, self._shingles, rule))
+        self._occurrences = store(_verified(candidates, self._shingles, rule))
 
     def spans(self) -> DataFrame:
         """One row per id, ``item_id`` and passage: its words from ``start`` up to ``end``.

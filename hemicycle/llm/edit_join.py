@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from hemicycle.functions.numbers import bucket_of, total
 from hemicycle.llm.kernels.edits import verify_tiles
 from hemicycle.llm.screen import Screen
+from hemicycle.llm.storage import store, store_and_release, store_measured
 from hemicycle.operators.joins import LookupTable, lookup_join
-from hemicycle.sources.workspace import checkpoint, checkpoint_measured
 
 # A member's ``rest`` is its text without the segments cut out so far. That of a host is ``width``
 # long, and its own is longer by ``excess``.
@@ -57,7 +57,7 @@ class EditJoin:
         known by its smallest label. The result has ``label``, ``partner`` and their ``distance``
         in inserted, deleted or replaced characters. ``strings`` is read three times.
         """
-        contested = checkpoint(self._contested(strings.withColumn("hash", F.xxhash64("text"))))
+        contested = store(self._contested(strings.withColumn("hash", F.xxhash64("text"))))
         members = self._first_cut(contested).where(F.array_contains("buckets", F.col("bucket")))
         tiles = reduce(DataFrame.union, self._tiles(members.select(*_MEMBER)))
         label = strings.schema["label"].dataType
@@ -81,8 +81,8 @@ class EditJoin:
         own = self._cut(_whole(strings, shorter_by=F.lit(0))).where("hosts")
         # With one row per bucket on this side the join makes no pairs, and as that side is stored,
         # Spark is free to split the visits of a string that is everywhere.
-        index = checkpoint(own.groupBy("bucket").agg(F.min("hash").alias("first_host")))
-        shared = checkpoint(
+        index = store_and_release(own.groupBy("bucket").agg(F.min("hash").alias("first_host")))
+        shared = store_and_release(
             self._first_cut(strings)
             .join(index.hint("shuffle_hash"), "bucket")
             .where(F.col("hash") != F.col("first_host"))
@@ -137,7 +137,7 @@ class EditJoin:
         """``tile``, ``hash`` and ``hosts``, for the buckets that are final after each cut."""
         size, former_pairs = F.count("*"), math.inf
         while True:
-            buckets, measures = checkpoint_measured(
+            buckets, measures = store_measured(
                 members.groupBy("bucket")
                 .agg(
                     (F.bool_or("hosts") & (F.min("hash") != F.max("hash"))).alias("is_shared"),
@@ -155,7 +155,7 @@ class EditJoin:
             crowded = lookup_join(
                 members, buckets.where("recut"), ["bucket"], "left_semi", spread_by="hash"
             )
-            members = self._cut(_without_common_ends(checkpoint(crowded)))
+            members = self._cut(_without_common_ends(store(crowded)))
             former_pairs = measures["n_pairs"]
 
 

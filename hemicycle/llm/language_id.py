@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from hemicycle.llm.kernels.ngrams import N_BUCKETS, Centroids, count_ngrams, fit_language
 from hemicycle.llm.rows import document_key, keyed_texts, unused_name
 from hemicycle.llm.sampling import bounded_sample
-from hemicycle.sources.workspace import checkpoint_measured
+from hemicycle.llm.storage import store_measured
 
 UNDETERMINED = "und"
 
@@ -69,7 +69,7 @@ class LanguageModel:
         drawn = bounded_sample(
             keyed_texts(usable, id_col, text_col), offers, sample_bytes_per_language
         )
-        sample, measures = checkpoint_measured(
+        sample, measures = store_measured(
             drawn.select("label", _letters("text").alias("letters")), n_texts=F.count("*")
         )
         if sample.select("label").distinct().count() > max_languages:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.edit_join import EditJoin
 from hemicycle.llm.rows import join_by_key, keyed_texts, unused_name
+from hemicycle.llm.storage import store, store_and_release
 from hemicycle.sources.workspace import checkpoint, spread
 
 MIN_LINE_LENGTH = 20
@@ -33,8 +34,8 @@ class RepeatedLines:
     ):
         self._docs, self._id_col, self._text_col = docs, id_col, text_col
         lines = _lines(spread(keyed_texts(docs, id_col, text_col), "key"), min_length)
-        copies = checkpoint(_copies(lines))
-        self._repeats = copies.union(checkpoint(join.earliest_partners(lines)))
+        copies = store(_copies(lines))
+        self._repeats = copies.union(store(join.earliest_partners(lines)))
 
     def links(self) -> DataFrame:
         """One row per repeat: its id and ``line``, those of its source, and their ``distance``.
@@ -103,7 +104,7 @@ def _copies(lines: DataFrame) -> DataFrame:
     """Link each later copy of a line to the first. Only digests are shuffled."""
     digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
     places = checkpoint(lines.select("label", digest.alias("digest")))
-    firsts = checkpoint(
+    firsts = store_and_release(
         places.groupBy("digest")
         .agg(F.min("label").alias("partner"), F.count("*").alias("n_places"))
         .where(F.col("n_places") > 1)

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from hemicycle.functions.numbers import bucket_of
 from hemicycle.llm.kernels import permutations
 from hemicycle.llm.kernels.permutations import as_matrix
+from hemicycle.llm.storage import store
 from hemicycle.operators.joins import LookupTable
 from hemicycle.operators.ranking import top_k
-from hemicycle.sources.workspace import checkpoint, small_frame
+from hemicycle.sources.workspace import small_frame
 
 TARGET_RECALL = 0.98
 N_TRIAL_QUERIES = 200
@@ -94,7 +95,7 @@ class PermutationIndex:
     @classmethod
     def build(cls, vectors: DataFrame, shape: IndexShape = IndexShape()) -> Self:
         """Index :func:`usable_vectors`. If their lengths differ, only the commonest takes part."""
-        vectors = checkpoint(vectors)
+        vectors = store(vectors)
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         vectors = vectors.where(F.size("vector") == dimension)
@@ -111,7 +112,7 @@ class PermutationIndex:
                 "permutation": _nearest_pivots(pivots, shape.depth),
             }
         )
-        return cls(checkpoint(postings), pivots, n_files, shape)
+        return cls(store(postings), pivots, n_files, shape)
 
     def calibrate(
         self, k: int, target_recall: float = TARGET_RECALL, n_trials: int = N_TRIAL_QUERIES
@@ -120,7 +121,7 @@ class PermutationIndex:
 
         Half of the allowed misses go to unopened files, and half to the footrule radius.
         """
-        trials = checkpoint(_draw(self.postings, n_trials, "trial").select("id", "vector"))
+        trials = store(_draw(self.postings, n_trials, "trial").select("id", "vector"))
         truth = self.exact_search(trials, k).join(trials, F.col("query_id") == F.col("id"))
         wanted = LookupTable.stored(truth.selectExpr("vec_id AS id", "vector AS query"))
         pairs = wanted.join(self.postings.drop("vector"), ["id"], spread_by=None).toArrow()
@@ -165,7 +166,7 @@ class PermutationIndex:
         """The postings that can be among ``k`` nearest: of a vector's copies, only the first."""
         if k not in self._contenders_by_k:
             firsts = top_k(self.postings, k + 1, ["vector"], ["id"], spread_by="id")
-            self._contenders_by_k[k] = checkpoint(firsts.drop("rank"))
+            self._contenders_by_k[k] = store(firsts.drop("rank"))
         return self._contenders_by_k[k]
 
     def _search(
@@ -176,7 +177,7 @@ class PermutationIndex:
         # Even the smallest files must hold enough between them.
         held = np.cumsum(sorted(sizes.get(file, 0) for file in range(self.n_files)))
         n_files = max(n_files, int(np.searchsorted(held, k + 1)) + 1)
-        routed = checkpoint(
+        routed = store(
             queries.where(F.size("vector") == self.pivots.value.shape[1]).select(
                 "id", "vector", _nearest_pivots(self.pivots, n_files, self.n_files).alias("files")
             )

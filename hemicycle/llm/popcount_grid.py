@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.sources.workspace import checkpoint, checkpoint_measured
+from hemicycle.llm.storage import store, store_measured
 
 N_BITS = 64
 
@@ -54,7 +54,7 @@ class PopcountGrid:
         points = fingerprints.select("fingerprint", self.embed(F.col("fingerprint")).alias("point"))
         homes = self._place(points, n_grids=self.radius // 2 + 1)
         visits = self._down(homes, min(self.radius, 1))
-        crowded, measures = checkpoint_measured(
+        crowded, measures = store_measured(
             homes.groupBy("axes", "cell").count().where(F.col("count") > self.cell_capacity),
             n_cells=F.count("*"),
         )
@@ -63,7 +63,7 @@ class PopcountGrid:
         cell = ["axes", "cell"]
         roomy = self._meet(visits.join(crowded, cell, "anti"), homes.join(crowded, cell, "anti"))
         pressed = visits.join(crowded, cell, "semi").select("fingerprint", "point").distinct()
-        return roomy.union(self._links_over_all_axes(checkpoint(pressed)))
+        return roomy.union(self._links_over_all_axes(store(pressed)))
 
     def embed(self, fingerprint: Column) -> Column:
         """The point of a fingerprint: in each segment, the set bits moved to the low end."""

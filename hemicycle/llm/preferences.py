@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemicycle.llm.storage import store
 from hemicycle.operators.joins import LookupTable
-from hemicycle.sources.workspace import checkpoint
 
 TURNS_PER_PART = 1024
 
@@ -171,7 +171,7 @@ def _with_positions(turns: DataFrame) -> DataFrame:
     same pair lie in the tasks before it.
     """
     numbers = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    numbered = checkpoint(turns.orderBy("id", *_TURN).withColumns(numbers))
+    numbered = store(turns.orderBy("id", *_TURN).withColumns(numbers))
     n_before = F.sum("n_turns").over(Window.partitionBy("id").orderBy("task")) - F.col("n_turns")
     shifts = (
         numbered.groupBy("id", "task")

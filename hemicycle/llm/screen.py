@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.sources.workspace import checkpoint
+from hemicycle.llm.storage import store
 
 # The table never has more rows than this, of 64 bits each: some 30 MB as a hash table.
 N_SLOTS = 2**19
@@ -18,7 +18,7 @@ class Screen:
 
     def __init__(self, members: DataFrame, value: Column):
         bits = F.bit_or(_bit(value)).alias("_bits")
-        self._table = checkpoint(members.groupBy(_slot(value).alias("_slot")).agg(bits))
+        self._table = store(members.groupBy(_slot(value).alias("_slot")).agg(bits))
 
     def keep(self, rows: DataFrame, value: Column, also: Column | None = None) -> DataFrame:
         """The rows whose ``value`` may be a member, and those for which ``also`` holds."""

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.numbers import total
+from hemicycle.llm.storage import store_measured
 from hemicycle.llm.words import lower_case_matches
-from hemicycle.sources.workspace import checkpoint_measured
 
 MAX_WORD_LENGTH = 24
 # Each letter makes an unknown word this many times less likely than a word seen once.
@@ -27,7 +27,7 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     it instead, which gives a lattice of bounded size for the Viterbi search. Of equally likely
     splits the first in alphabetical order wins. Null and empty names give no row.
     """
-    unigrams, measures = checkpoint_measured(
+    unigrams, measures = store_measured(
         unigrams.where(F.col("count") > 0).select("word", "count"), n_words=total("count")
     )
     start, end, length = F.col("start"), F.col("end"), F.length("name")

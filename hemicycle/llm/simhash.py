@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hemicycle.llm.components import component_roots
 from hemicycle.llm.popcount_grid import N_BITS, PopcountGrid
 from hemicycle.llm.rows import join_by_key, keyed_texts
+from hemicycle.llm.storage import store
 from hemicycle.llm.words import ASCII_WHITESPACE, ascii_folded_words, shingle_starts, shingle_words
-from hemicycle.sources.workspace import checkpoint, spread
+from hemicycle.sources.workspace import spread
 
 SHINGLE_LENGTH = 3
 MAX_DISTANCE = 3
@@ -44,13 +45,13 @@ class NearDuplicates:
             raise ValueError("shingle_length must be at least 1")
         self._docs, self._id_col, self._text_col = docs, id_col, text_col
         texts = spread(keyed_texts(docs, id_col, text_col), "key")
-        self._fingerprints = checkpoint(_fingerprints(texts, shingle_length))
+        self._fingerprints = store(_fingerprints(texts, shingle_length))
         # Sorting unnamed documents last keeps a null id from naming a group of others.
         seniority = F.struct(F.col("key.id").isNull().alias("is_unnamed"), "key")
-        distinct = checkpoint(
+        distinct = store(
             self._fingerprints.groupBy("fingerprint").agg(F.min(seniority).alias("first"))
         )
-        self._leaders = checkpoint(_leaders(distinct, component_roots(grid.links(distinct))))
+        self._leaders = store(_leaders(distinct, component_roots(grid.links(distinct))))
 
     def groups(self) -> DataFrame:
         """One row per input row: its id, its ``fingerprint``, and ``component_id``.
@@ -111,7 +112,7 @@ def _leaders(distinct: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     # Once stored, this side is shuffled anew, which lets Spark split the rows of a large group.
-    firsts = checkpoint(rooted.groupBy("root").agg(F.min("first")["key"].alias("leader")))
+    firsts = store(rooted.groupBy("root").agg(F.min("first")["key"].alias("leader")))
     return rooted.join(firsts, "root").select(
         "fingerprint", "leader", (F.col("first.key") == F.col("leader")).alias("holds_leader")
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from hemicycle.functions.numbers import total
 from hemicycle.llm.rows import document_key
 from hemicycle.llm.segmentation import segment
+from hemicycle.llm.storage import store, store_measured
 from hemicycle.llm.words import lower_case_matches
 from hemicycle.operators.joins import LookupTable
-from hemicycle.sources.workspace import checkpoint, checkpoint_measured
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -96,7 +96,7 @@ class UrlClassifier:
         labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
         tallies = [F.count_if(F.col("verdict") == kind).alias(kind) for kind in (BLOCK, ALLOW)]
         sums = {kind: total(kind) for kind in (BLOCK, ALLOW)}
-        counts, totals = checkpoint_measured(
+        counts, totals = store_measured(
             names_of(labelled)
             .groupBy("field", "name")
             .agg(*tallies)
@@ -174,11 +174,11 @@ def judge_urls(
     :func:`~hemicycle.llm.segmentation.count_words`. Null and repeated ids and URLs are judged like
     any others, further columns are ignored, and an empty table gives an empty result.
     """
-    urls = checkpoint(apply_rules(parse_urls(pages, id_col, url_col), rules))
+    urls = store(apply_rules(parse_urls(pages, id_col, url_col), rules))
     known = urls.select("host", "path", "verdict")
     if examples is not None:
         known = known.union(parse_urls(examples, "verdict").select("host", "path", "key.id"))
-    splits = checkpoint(segment(names_of(known), unigrams))
+    splits = store(segment(names_of(known), unigrams))
     learned = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
     return (
         UrlClassifier.fit(known, splits)
