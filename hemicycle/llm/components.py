@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.functions.numbers import total
 from hemicycle.llm.kernels.forest import contract
-from hemicycle.sources.workspace import checkpoint, checkpoint_measured
+from hemicycle.llm.storage import store, store_measured
+from hemicycle.operators.joins import LookupTable, row_bytes
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -12,40 +14,39 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two non-null bigint columns. The number of passes grows with the logarithm of the
     largest component, and each pass is stored in the shared folder. A node's neighbours are only
-    ever reduced to their minimum, so no task gathers a component.
+    ever reduced to their minimum, and the links of a hub are salted, so no task gathers a group.
     """
     links = _contracted(links)
     while True:
         both_ways = links.union(links.select("other", "node"))
-        smallest, measures = checkpoint_measured(
-            both_ways.groupBy("node").agg(
-                F.least("node", F.min("other")).alias("smallest"),
-                F.max("other").alias("largest"),
-            ),
-            # In a star, a node that has a smaller neighbour has no other.
-            n_unsettled=F.count_if(
-                (F.col("smallest") < F.col("node")) & (F.col("smallest") != F.col("largest"))
-            ),
+        ends = both_ways.groupBy("node").agg(
+            F.least("node", F.min("other")).alias("smallest"), F.max("other").alias("largest")
+        )
+        # In a star, a node that has a smaller neighbour has no other.
+        is_unsettled = (F.col("smallest") < F.col("node")) & (F.col("smallest") != F.col("largest"))
+        smallest, measures = store_measured(
+            ends, n_unsettled=F.count_if(is_unsettled), n_bytes=total(row_bytes(ends))
         )
         if not measures["n_unsettled"]:
             leaves = smallest.where(F.col("smallest") < F.col("node"))
             return leaves.select("node", F.col("smallest").alias("root"))
-        links = _contracted(_small_stars(_large_stars(links, smallest)))
+        links = _contracted(_small_stars(_large_stars(links, smallest, measures["n_bytes"])))
 
 
 def _contracted(links: DataFrame) -> DataFrame:
     """Fewer links with the same components, each from a ``node`` to a smaller ``other``."""
-    return checkpoint(links.toDF("node", "other").mapInArrow(contract, "node bigint, other bigint"))
+    return store(links.toDF("node", "other").mapInArrow(contract, "node bigint, other bigint"))
 
 
-def _large_stars(links: DataFrame, smallest: DataFrame) -> DataFrame:
+def _large_stars(links: DataFrame, smallest: DataFrame, n_bytes: int) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    targets = smallest.select(F.col("node").alias("other"), "smallest")
-    return links.join(targets, "other").select("node", F.col("smallest").alias("other"))
+    targets = LookupTable(smallest.select(F.col("node").alias("other"), "smallest"), n_bytes)
+    handed = targets.join(links, ["other"], spread_by="node")
+    return handed.select("node", F.col("smallest").alias("other"))
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours over to the smallest of them."""
-    targets = links.groupBy("node").agg(F.min("other").alias("smallest"))
-    handed = links.join(targets, "node").where(F.col("other") != F.col("smallest"))
-    return targets.union(handed.select("other", "smallest")).distinct()
+    targets = LookupTable.stored(links.groupBy("node").agg(F.min("other").alias("smallest")))
+    handed = targets.join(links, ["node"], spread_by="other").select("other", "smallest")
+    return targets.table.union(handed).distinct()
