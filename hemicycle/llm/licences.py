@@ -8,13 +8,13 @@ changed word, or one that a sentence merely mentions, is not reported.
 Everything is a DataFrame function, and no text is shuffled.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.llm.licence_catalogue import EQUIVALENT_SPELLINGS, known_wordings
 from hemicycle.llm.rows import keyed_texts
+from hemicycle.llm.screen import Screen
+from hemicycle.llm.storage import store
 from hemicycle.operators.joins import LookupTable
 from hemicycle.sources.workspace import small_frame
 
@@ -26,6 +26,7 @@ _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _LINE_DRESSING = rf"\n[^\p{{L}}\p{{N}}\n]{{0,16}}?(?:{_COPYRIGHT_NOTICE}|{_LIST_NUMBER})"
 _RUN_IN_LIST_NUMBER = r"[.:;] +\(?\d{1,2}[.)](?=\s)"
 _RESERVATION = "all rights reserved "
+_OPENING_LENGTH = 12
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
@@ -75,26 +76,30 @@ def scan_licences(
 
 
 def _matches(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    known = LookupTable.stored(
-        catalogue.select("licence", _plain_lines("text").alias("unit"))
-        .where(F.col("licence").isNotNull() & F.col("unit").rlike(r"\S"))
-        .select("licence", _digest(F.col("unit")).alias("digest"))
+    wordings = store(
+        catalogue.select("licence", _one_line(_plain_lines("text")).alias("words"))
+        .where(F.col("licence").isNotNull() & (F.col("words") != ""))
+        .select("licence", _opening("words").alias("opening"), _digest("words").alias("digest"))
         .distinct()
     )
     plain, scope = F.col("plain"), F.col("scope")
-    units = (
+    parts = (
         F.when(scope == "line", F.split(plain, "\n"))
         .when(scope == "paragraph", F.split(plain, r"\n ?\n[ \n]*"))
         .otherwise(F.array(plain))
     )
-    digests = (
+    units = (
         texts.select("key", _plain_lines("text").alias("plain"))
-        # Exploding something that needs the plain text makes Spark work that out only once.
+        # What an explode needs or yields is worked out once, and not again in each later filter.
         .withColumn("scope", F.explode(F.when(plain != "", F.lit(list(SCOPES)))))
-        .select("key", "scope", F.posexplode(units).alias("position", "unit"))
-        .select("key", "scope", "position", _digest(F.col("unit")).alias("digest"))
+        .select("key", "scope", F.posexplode(parts).alias("position", "unit"))
+        .withColumn("words", F.explode(F.array(_one_line(F.col("unit")))))
+        .withColumn("opening", F.explode(F.array(_opening("words"))))
     )
-    return known.join(digests, ["digest"], spread_by="key")
+    # Respelling is the costly step, and most units already begin unlike every known wording.
+    screened = Screen(wordings, F.col("opening")).keep(units, F.col("opening"))
+    digests = screened.select("key", "scope", "position", _digest("words").alias("digest"))
+    return LookupTable(wordings.drop("opening")).join(digests, ["digest"], spread_by="key")
 
 
 def _plain_lines(text: str) -> Column:
@@ -106,13 +111,24 @@ def _plain_lines(text: str) -> Column:
     return F.regexp_replace(spelled_out, r"[^\p{L}\p{N}\n]+", " ")
 
 
-def _digest(plain: Column) -> Column:
-    """The SHA-256 of plain lines as one line, in the standard spelling."""
-    words = F.trim(F.regexp_replace(plain, r" ?\n[ \n]*", " "))
+def _one_line(plain: Column) -> Column:
+    joined = F.when(plain.contains("\n"), F.regexp_replace(plain, r" ?\n[ \n]*", " "))
     # Ahead of further words the reservation belongs to a copyright notice. Alone it is a statement.
-    canonical = reduce(
-        lambda text, spelling: F.replace(text, *map(F.lit, spelling)),
-        [(_RESERVATION, ""), *EQUIVALENT_SPELLINGS.items()],
-        words,
-    )
-    return F.sha2(canonical, 256)
+    return F.replace(F.trim(F.coalesce(joined, plain)), F.lit(_RESERVATION), F.lit(""))
+
+
+def _respelled(words: Column) -> Column:
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        words = F.replace(words, F.lit(variant), F.lit(standard))
+    return words
+
+
+def _opening(words: str) -> Column:
+    """A hash of the first characters of the canonical form, which its first words alone decide."""
+    head = F.substring(words, 1, 2 * _OPENING_LENGTH + max(map(len, EQUIVALENT_SPELLINGS)))
+    return F.xxhash64(F.substring(_respelled(head), 1, _OPENING_LENGTH))
+
+
+def _digest(words: str) -> Column:
+    """The SHA-256 of the canonical form."""
+    return F.sha2(_respelled(F.col(words)), 256)
