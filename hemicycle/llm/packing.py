@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.numbers import bucket_of, total
 from hemicycle.llm.kernels.bins import best_fit
+from hemicycle.llm.rows import keyed_texts
 from hemicycle.llm.tokenizer import Tokenizer
+from hemicycle.operators.joins import LookupTable
 from hemicycle.sources.workspace import spread
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -25,6 +27,9 @@ POOL_BYTES = 4 * 2**20
 # What a document takes up in its pool besides its text.
 _BYTES_PER_DOCUMENT = 64
 _POOL_SHIFT = 32
+# Equal rows hash alike. They are told apart by a number if they would fill this share of a pool.
+_HEAVY_SHARE = 1 / 8
+_LISTINGS_PER_BATCH = 2**14
 
 
 def training_costs(
@@ -55,16 +60,23 @@ def pack_sequences(
 
     Every document ends in the end mark, so a null or empty text is that one token. Each input row
     is packed, also if its id is null or repeated. Other columns are ignored, and an empty table
-    gives no sequences. A pool holds about ``pool_bytes`` of text. Copies of a text are spread over
-    the pools by their ids, so only rows that are equal in both always share one.
+    gives no sequences. A pool holds about ``pool_bytes`` of text, however often a text or a whole
+    row is repeated.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    n_bytes = total(F.octet_length("text")) + _BYTES_PER_DOCUMENT * F.count("*")
-    n_pools = max(math.ceil(texts.agg(n_bytes).first()[0] / pool_bytes), 1)
-    pieces = _pieces(spread(texts, "id"), tokenizer, max(costs))
+    texts = keyed_texts(docs, id_col, text_col)
+    weight = total(F.octet_length("text")) + _BYTES_PER_DOCUMENT * F.count("*")
+    loads = texts.groupBy("key").agg(F.count("*").alias("n_rows"), weight.alias("n_bytes"))
+    is_heavy = (F.col("n_rows") > 1) & (F.col("n_bytes") > _HEAVY_SHARE * pool_bytes)
+    n_bytes, n_heavy = loads.agg(total("n_bytes"), F.count_if(is_heavy)).first()
+    n_pools = max(math.ceil(n_bytes / pool_bytes), 1)
+    texts = spread(texts, "key")
+    if n_heavy:
+        pieces = _numbered_pieces(texts, loads.where(is_heavy), tokenizer, max(costs))
+    else:
+        pieces = _pieces(texts, tokenizer, max(costs)).withColumn("listing", F.lit(None))
     id_type = tokenizer.id_type
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -86,12 +98,13 @@ def pack_sequences(
         )
 
     lists = (
-        f"doc_ids array<{texts.schema['id'].dataType.simpleString()}>, starts array<int>,"
+        f"doc_ids array<{pieces.schema['id'].dataType.simpleString()}>, starts array<int>,"
         " lengths array<int>, token_ids array<int>"
     )
     n_tokens = F.size("token_ids")
     return (
-        pieces.withColumn("pool", bucket_of(F.struct("id", "start", "tokens"), n_pools))
+        pieces.withColumn("pool", bucket_of(F.struct("id", "start", "tokens", "listing"), n_pools))
+        .drop("listing")
         .groupBy("pool")
         .applyInArrow(pack, f"sequence_id bigint, capacity int, {lists}")
         .withColumns({"n_tokens": n_tokens, "n_padding": F.col("capacity") - n_tokens})
@@ -103,8 +116,32 @@ def _pieces(texts: DataFrame, tokenizer: Tokenizer, longest: int) -> DataFrame:
     width = tokenizer.id_type.itemsize
     n_tokens = (F.octet_length("tokens") / width).cast("int")
     return (
-        texts.select("id", tokenizer.encode(texts.sparkSession, "text").alias("tokens"))
+        texts.select("*", "key.id", tokenizer.encode(texts.sparkSession, "text").alias("tokens"))
+        .drop("key", "text")
         .withColumn("start", F.explode(F.sequence(F.lit(0), n_tokens - 1, F.lit(longest))))
         .withColumn("tokens", F.substring("tokens", F.col("start") * width + 1, longest * width))
         .withColumn("length", n_tokens)
     )
+
+
+def _numbered_pieces(
+    texts: DataFrame, heavy: DataFrame, tokenizer: Tokenizer, longest: int
+) -> DataFrame:
+    """:func:`_pieces`, with a ``listing`` that counts the ``n_rows`` of each ``heavy`` key.
+
+    Such a text is tokenised once, and its pieces are multiplied again by many tasks.
+    """
+    counts = LookupTable.stored(heavy.select("key", "n_rows"))
+    by_task = texts.withColumn("task", F.spark_partition_id())
+    light = counts.join(by_task, ["key"], "left_anti", spread_by="task").drop("task")
+    once = counts.join(by_task, ["key"], spread_by="task").drop("task").distinct()
+    first, last = F.col("first"), F.col("n_rows") - 1
+    batch = F.sequence(first, F.least(first + _LISTINGS_PER_BATCH - 1, last))
+    repeated = (
+        _pieces(once, tokenizer, longest)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_LISTINGS_PER_BATCH))))
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "id", "start", "first")
+        .withColumn("listing", F.explode(batch))
+        .drop("first", "n_rows")
+    )
+    return _pieces(light, tokenizer, longest).unionByName(repeated, allowMissingColumns=True)

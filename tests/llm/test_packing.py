@@ -1,7 +1,7 @@
 """Packed sequences give every document back, and are filled as best fit fills them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hemicycle.llm import packing
 from hemicycle.llm.kernels.bins import best_fit
 from hemicycle.llm.kernels.tokens import encode_texts
 from hemicycle.llm.packing import pack_sequences, training_costs
 from hemicycle.llm.tokenizer import SPLIT_PATTERN, Tokenizer
+from hemicycle.operators import joins
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.compare import records
 
@@ -82,6 +84,30 @@ def test_sequences_give_every_document_back(spark, tokenizer, encode):
     assert sum(row["n_padding"] for row in found) < 0.01 * sum(row["capacity"] for row in found)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_equal_rows_are_spread_over_pools(spark, tokenizer, encode, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(packing, "_LISTINGS_PER_BATCH", 500)
+    chance = random.Random(21)
+    listed = [(key, prose(chance, 8)) for key in range(1000)]
+    listed += [*[(None, prose(chance, 8))] * 2001, *[(7, prose(chance, 50))] * 500]
+    listed += [(8, None)] * 499
+    costs = training_costs((32, 64), 8)
+    found = records(pack_sequences(documents(spark, listed), tokenizer, costs, 50_000))
+
+    pieces, pools = Counter(), Counter()
+    for row in found:
+        pools[row["sequence_id"] >> packing._POOL_SHIFT] += row["n_tokens"]
+        own = np.split(row["token_ids"], np.cumsum(row["lengths"])[:-1])
+        pieces.update(zip(row["doc_ids"], row["starts"], map(tuple, own), strict=True))
+    expected = Counter()
+    for key, text in listed:
+        ids = (*encode(text or ""), tokenizer.end_of_document)
+        expected.update((key, start, ids[start : start + 64]) for start in range(0, len(ids), 64))
+    assert pieces == expected
+    assert len(pools) >= 10 and max(pools.values()) < 1.5 * min(pools.values())
+
+
 def test_millions_of_blanks_in_a_row_are_encoded(spark, tokenizer):
     text, spelling = "a" + " \n" * 10**6 + "b", {rank: t for t, rank in tokenizer.ranks.items()}
     (ids,) = documents(spark, [(1, text)]).select(tokenizer.encode(spark, "text")).first()
