@@ -41,6 +41,10 @@ class EditJoin:
     A bucket of more than ``block_size`` strings is crowded. Crowded buckets are cut again for as
     long as that does not add to the pairs in them. One that is still crowded then is divided into
     blocks of that size, and each pair of blocks is one tile.
+
+    Variants of one text that each differ from it in another spot part only after many cuts. A
+    bucket is *vast*, and is cut again in any case, if tiles would repeat its strings more often
+    than all those cuts. That limits the work per variant by its length, however many there are.
     """
 
     max_edits: int = 2
@@ -135,28 +139,42 @@ class EditJoin:
 
     def _tiles(self, members: DataFrame) -> Iterator[DataFrame]:
         """``tile``, ``hash`` and ``hosts``, for the buckets that are final after each cut."""
-        size, former_pairs = F.count("*"), math.inf
+        size, width, former_pairs = F.count("*"), F.min("width"), math.inf
+        n_blocks = F.ceil(size / self.block_size).cast("int")
+        is_crowded = (n_blocks > 1) & (width > self.max_edits)
         while True:
-            buckets, measures = store_measured(
+            buckets, n_pairs = store_measured(
                 members.groupBy("bucket")
                 .agg(
                     (F.bool_or("hosts") & (F.min("hash") != F.max("hash"))).alias("is_shared"),
                     (size.cast("double") * F.count_if("hosts")).alias("n_pairs"),
-                    F.ceil(size / self.block_size).cast("int").alias("n_blocks"),
-                    ((size > self.block_size) & (F.min("width") > self.max_edits)).alias("recut"),
+                    n_blocks.alias("n_blocks"),
+                    is_crowded.alias("crowded"),
+                    (is_crowded & (n_blocks > self._repeats_by_cutting(width))).alias("vast"),
                 )
                 .where("is_shared"),
-                n_pairs=total(F.when(F.col("recut"), F.col("n_pairs"))),
+                crowded=total(F.when(F.col("crowded"), F.col("n_pairs"))),
+                vast=total(F.when(F.col("vast"), F.col("n_pairs"))),
             )
-            if not 0 < measures["n_pairs"] <= _HARMLESS_GROWTH * former_pairs:
+            recut = "crowded" if n_pairs["crowded"] <= _HARMLESS_GROWTH * former_pairs else "vast"
+            if not n_pairs[recut]:
                 yield _deal(members.join(buckets, "bucket"))
                 return
-            yield _deal(members.join(buckets.where(~F.col("recut")), "bucket"))
+            yield _deal(members.join(buckets.where(~F.col(recut)), "bucket"))
             crowded = lookup_join(
-                members, buckets.where("recut"), ["bucket"], "left_semi", spread_by="hash"
+                members, buckets.where(recut), ["bucket"], "left_semi", spread_by="hash"
             )
             members = self._cut(_without_common_ends(store(crowded)))
-            former_pairs = measures["n_pairs"]
+            former_pairs = n_pairs[recut]
+
+    def _repeats_by_cutting(self, width: Column) -> Column:
+        """About how many buckets a variant ends up in, if a rest of ``width`` is cut to the end.
+
+        At each cut it stays in the crowd by all segments but the one with its own spot, and its
+        rest loses one segment.
+        """
+        n_common = max(self.max_edits, 1)
+        return F.pow(width / (n_common + 1), math.log(n_common, 1 + 1 / n_common))
 
 
 def _whole(strings: DataFrame, shorter_by: Column) -> DataFrame:
