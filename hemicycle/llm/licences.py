@@ -34,6 +34,18 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     return small_frame(spark, known_wordings(), "licence string, text string")
 
 
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """``licence`` and ``text`` from a folder of whole licence texts, such as the SPDX list's.
+
+    Each UTF-8 file is one wording. Its name, without ``.txt`` or ``.md``, names the licence.
+    """
+    # Spark gives the name as in a URI, where a plus sign stands for itself and not for a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, wholetext=True).select(
+        F.regexp_replace(name, r"\.(?:txt|md)$", "").alias("licence"), F.col("value").alias("text")
+    )
+
+
 def find_licences(
     docs: DataFrame, catalogue: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -52,17 +64,19 @@ def scan_licences(
 ) -> DataFrame:
     """One row per input row: its id, its sorted ``licences``, and ``is_licence_text``.
 
-    The last is true where the whole text is one known wording. Rows with a null or repeated id are
-    scanned like any others, further columns are ignored, and an empty table gives an empty result.
+    The last is true where the whole text is one known wording. That wording alone then names the
+    licence, and not its copyright notice or a header that it quotes. Rows with a null or repeated
+    id are scanned like any others, further columns are ignored, and an empty table gives an empty
+    result.
     """
     texts = keyed_texts(docs, id_col, text_col)
+    as_whole = F.collect_set(F.when(F.col("scope") == "document", F.col("licence")))
+    is_whole = F.size(as_whole) > 0
+    licences = F.when(is_whole, as_whole).otherwise(F.collect_set("licence"))
     found = (
         _matches(texts, catalogue)
         .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.bool_or(F.col("scope") == "document").alias("is_licence_text"),
-        )
+        .agg(F.sort_array(licences).alias("licences"), is_whole.alias("is_licence_text"))
     )
     return (
         texts.select("key")

@@ -8,7 +8,7 @@ import pytest
 
 from hemicycle.llm import queries
 from hemicycle.llm.licence_catalogue import TEXTS
-from hemicycle.llm.licences import find_licences, scan_licences, standard_catalogue
+from hemicycle.llm.licences import find_licences, read_catalogue, scan_licences, standard_catalogue
 from hemicycle.sources.workspace import small_frame
 from tests.llm.corpus import documents, is_native, prose, with_clashing_columns
 from tests.support import plain
@@ -66,6 +66,21 @@ def test_a_catalogue_of_ones_own_and_empty_tables(spark):
     assert scan_licences(docs.limit(0), catalogue).isEmpty()
 
 
+def test_a_catalogue_is_read_from_a_folder_of_long_texts(spark, tmp_path):
+    chance = random.Random(23)
+    files = {"Made-Up-2.0+.txt": "Made-Up-2.0+", "Made Up.md": "Made Up", "MU-1.1": "MU-1.1"}
+    cases = []
+    for file, licence in files.items():
+        text = "\n\n".join(f"{prose(chance, 80)} and this License." for _ in range(60))
+        (tmp_path / file).write_text(text)
+        cases += [(copy, [licence], True) for copy in dressed_up(text)]
+        cases += [(f"{text} Not really.", [], False)]
+    (tmp_path / "empty.txt").touch()
+    catalogue = read_catalogue(spark, str(tmp_path)).union(standard_catalogue(spark))
+    found = scan_licences(documents(spark, enumerate(case[0] for case in cases)), catalogue)
+    assert_same_rows(found, [(key, *case[1:]) for key, case in enumerate(cases)])
+
+
 @pytest.mark.tables("sf0.01")
 def test_query_finds_the_notices_of_a_stored_corpus(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in plain.table(data_dir, "documents")}
