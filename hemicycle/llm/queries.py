@@ -36,9 +36,13 @@ QUERY_EVERY = 100
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The given ``columns``, by default all, of one of the folder's tables."""
-    return read_table(spark, f"{str(data_dir).rstrip('/')}/{table}.parquet", columns)
+    return read_table(spark, table_path(data_dir, table), columns)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
