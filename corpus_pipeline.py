@@ -14,9 +14,10 @@ from hemicycle.llm.decontamination import BenchmarkOverlap
 from hemicycle.llm.language_id import LanguageModel
 from hemicycle.llm.line_dedup import RepeatedLines
 from hemicycle.llm.packing import pack_sequences
-from hemicycle.llm.queries import read
+from hemicycle.llm.queries import read, table_path
 from hemicycle.llm.simhash import NearDuplicates
 from hemicycle.llm.tokenizer import Tokenizer
+from hemicycle.sources.provenance import claim_output
 from hemicycle.sources.workspace import output_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -68,11 +69,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the packed sequences.
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new place in
-    the shared folder, and read back for the next. Existing output is never overwritten.
+    the shared folder, and read back for the next. A stage's folder is either whole or absent, so
+    a run that was stopped goes on after its last finished stage when it is given the same
+    ``output_dir``. A folder that was begun with other tables or stages is refused.
     """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read(spark, sf_dir, "documents")
+    if output_dir is not None:
+        inputs = {table: table_path(sf_dir, table) for table in ("documents", "benchmark")}
+        claim_output(folder, inputs, stages=[name for name, _ in STAGES])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
+        (folder / name).publish(lambda path: stage(spark, docs, sf_dir).write.parquet(path))
         docs = (folder / name).read()
     return docs
