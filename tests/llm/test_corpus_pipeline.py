@@ -5,9 +5,11 @@ import random
 import pytest
 
 import corpus_pipeline
+from hemicycle.sources.tables import InputError
 from hemicycle.sources.workspace import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.compare import records
+from tests.support.faults import files_in, stopped_before_publishing
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -54,6 +56,25 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {key for row in records(packed) for key in row["doc_ids"]} == kept.keys()
 
 
+def test_a_stopped_run_resumes_but_not_on_other_tables(spark, tmp_path, monkeypatch):
+    stages = [("unchanged", lambda spark, docs, sf_dir: docs), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    tables, others, out = tmp_path / "tables", tmp_path / "others", tmp_path / "out"
+    store(spark, tables, [(1, "kalo mine"), (2, "suta ripo")], "an item")
+    with stopped_before_publishing("best_fit_packing"):
+        corpus_pipeline.run(spark, str(tables), str(out))
+    finished = files_in(out / "unchanged")
+    assert finished and not (out / "best_fit_packing").exists()
+
+    packed = corpus_pipeline.run(spark, str(tables), str(out))
+    assert sorted(key for row in records(packed) for key in row["doc_ids"]) == [1, 2]
+    assert files_in(out / "unchanged") == finished
+
+    store(spark, others, [(3, "anel")], "an item")
+    with pytest.raises(InputError, match="documents"):
+        corpus_pipeline.run(spark, str(others), str(out))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_corpus_stays_empty(spark, tmp_path, stage):
     store(spark, tmp_path, [], "an item")
