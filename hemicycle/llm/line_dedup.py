@@ -15,9 +15,10 @@ class RepeatedLines:
     """The repeated lines of ``docs``. Making one runs the search.
 
     Lines end at line feeds, and are compared without the blanks at their ends. They are ordered
-    by document id and then by position. A line is a repeat if any earlier line, of its own
-    document or another, is within ``join.max_edits`` edits of it. Lines of under ``min_length``
-    characters repeat by nature and take no part.
+    by document id and then by position. A line of any length is a repeat if an earlier line, of
+    its own document or another, equals it. It is one too if an earlier line is within
+    ``join.max_edits`` edits of it and both have at least ``min_length`` characters: a few edits
+    turn a shorter line into an unrelated one. Blank lines only part paragraphs, and stay.
 
     A null text stays null and has no lines. A text that loses every line becomes empty; no row is
     dropped. An empty table gives empty results. For null and repeated ids see
@@ -33,9 +34,10 @@ class RepeatedLines:
         text_col: str = "text",
     ):
         self._docs, self._id_col, self._text_col = docs, id_col, text_col
-        lines = _lines(spread(keyed_texts(docs, id_col, text_col), "key"), min_length)
+        lines = _lines(spread(keyed_texts(docs, id_col, text_col), "key"))
         copies = store(_copies(lines))
-        self._repeats = copies.union(store(join.earliest_partners(lines)))
+        long_lines = lines.where(F.substring("text", max(min_length, 1), 1) != "")
+        self._repeats = copies.union(store(join.earliest_partners(long_lines)))
 
     def links(self) -> DataFrame:
         """One row per repeat: its id and ``line``, those of its source, and their ``distance``.
@@ -87,12 +89,14 @@ class RepeatedLines:
         return rewritten.drop(key, lines), details
 
 
-def _lines(texts: DataFrame, min_length: int) -> DataFrame:
-    """``label``, a struct of the document's ``key`` and the ``line`` number, and ``text``."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The non-blank lines: ``label``, a struct of ``key`` and the ``line`` number, and ``text``."""
+    # Filters are not pushed through a generator, so a line is trimmed once and not for each anew.
+    trimmed = F.explode(F.array(_trimmed(F.col("text"))))
     return (
         texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select(F.struct("key", "line").alias("label"), _trimmed(F.col("text")).alias("text"))
-        .where(F.substring("text", max(min_length, 1), 1) != "")
+        .select(F.struct("key", "line").alias("label"), trimmed.alias("text"))
+        .where(F.col("text") != "")
     )
 
 
