@@ -34,7 +34,7 @@ class DirectionSearch:
     Multiply each row of ``probe`` by ``AᵀA``, hand the products to :meth:`absorb`, and repeat until
     ``done``. That is when every vector is exact to ``tolerance``, or, if ``min_gain`` is set, when
     a pass raises the captured energy by less than that share. Memory depends on ``width`` and
-    ``count`` only. A ``start`` is a guess made without the ``unseen`` share of A's rows.
+    ``count`` only. A ``start`` is a guess at the vectors.
     """
 
     def __init__(
@@ -45,7 +45,6 @@ class DirectionSearch:
         tolerance: float = 1e-11,
         min_gain: float = 0.0,
         start: np.ndarray | None = None,
-        unseen: float = 1.0,
     ):
         self._count = min(count, width)
         self._block = min(count + max(2, count // 10), width)
@@ -58,7 +57,7 @@ class DirectionSearch:
         if start is not None:
             # Some noise stays, or directions that the start lacks altogether would not be found.
             known = start[: self._count]
-            noise = 0.01 * unseen / np.sqrt(max(width, 1))
+            noise = 0.01 / np.sqrt(max(width, 1))
             guess[: len(known)] = known + noise * guess[: len(known)]
         self.probe = self._unexplored(guess)
 

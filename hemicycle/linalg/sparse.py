@@ -53,10 +53,6 @@ class SparseRows:
             "values": self.values.tobytes(),
         }
 
-    def transposed(self, width: int) -> SparseRows:
-        """The ``width`` columns as rows. They can be multiplied, but not packed."""
-        return SparseRows(width, self.columns, self.rows, self.values)
-
     def squared_norms(self) -> np.ndarray:
         return self._row_sums(self.values**2)
 

@@ -1,10 +1,10 @@
 """Truncated singular value decompositions of several matrices in the same distributed passes.
 
-Every matrix, whatever its size, is dealt into blocks of rows by a hash. Its first block, a fair
-sample, gives a first guess, and passes over all its blocks then go on until the directions are
-exact. A block's content and the order of every sum depend on that matrix alone, so its result is
-the same to the last bit whatever the other matrices are. That matters where singular values are
-tied, and rounding chooses among equally good directions.
+Every matrix, whatever its size, is dealt into blocks of rows by a hash. Its search starts from
+seeded random vectors, and passes over all its blocks go on until the directions are exact. A
+block's content and the order of every sum depend on that matrix alone, so its result is the same
+to the last bit whatever the other matrices are. That matters where singular values are tied, and
+rounding chooses among equally good directions.
 """
 
 import math
@@ -25,7 +25,7 @@ from hemicycle.sources.workspace import cached
 CELLS_PER_BLOCK = 2**20
 
 _BLOCKS_PER_TASK = 8
-_BLOCK = "matrix int, block int, lengths binary, columns binary, values binary, guess binary"
+_BLOCK = "matrix int, block int, lengths binary, columns binary, values binary"
 _PRODUCT = "matrix int, block int, product binary"
 
 
@@ -46,17 +46,8 @@ def decompose_together(
     ``cells`` has (matrix, row, term_id, value), where ``matrix`` is a place in ``shapes``. Repeats
     of a cell add up.
     """
-    with cached(_blocks(cells, shapes, count)) as blocks:
-        guesses = dict(blocks.where(F.col("block") == 0).select("matrix", "guess").collect())
-        searches = [
-            DirectionSearch(
-                shape.width,
-                count,
-                start=np.frombuffer(guesses.get(matrix, b"")).reshape(-1, shape.width),
-                unseen=1 - 1 / shape.n_blocks,
-            )
-            for matrix, shape in enumerate(shapes)
-        ]
+    with cached(_blocks(cells, shapes)) as blocks:
+        searches = [DirectionSearch(shape.width, count) for shape in shapes]
         while probes := {n: search.probe for n, search in enumerate(searches) if not search.done}:
             n_blocks = max(shapes[matrix].n_blocks for matrix in probes)
             for matrix, product in _gram_times(blocks, probes, n_blocks):
@@ -64,24 +55,14 @@ def decompose_together(
     return [search.result() for search in searches]
 
 
-def _blocks(cells: DataFrame, shapes: Sequence[Shape], count: int) -> DataFrame:
-    """The packed blocks. Each first one carries its own leading directions as ``guess``."""
-    widths, n_blocks = [shape.width for shape in shapes], [shape.n_blocks for shape in shapes]
-
-    def leading_directions(rows: SparseRows, width: int) -> np.ndarray:
-        if rows.n_rows >= width:
-            return DirectionSearch(width, count).run(rows.gram_times)[1]
-        # Searching along the shorter side is cheaper, and the other side follows from it.
-        by_term = rows.transposed(width)
-        singular_values, left = DirectionSearch(rows.n_rows, count).run(by_term.gram_times)
-        return (by_term.dots(left) / singular_values).T
+def _blocks(cells: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
+    """The packed blocks."""
+    n_blocks = [shape.n_blocks for shape in shapes]
 
     def pack(block: pa.Table) -> pa.Table:
         rows = SparseRows.from_cells(*(block[n].to_numpy() for n in ("row", "term_id", "value")))
         packed = block.select(["matrix", "block"]).slice(0, 1)
-        matrix, number = packed.to_pylist()[0].values()
-        guess = b"" if number else leading_directions(rows, widths[matrix]).tobytes()
-        for name, part in (rows.pack() | {"guess": guess}).items():
+        for name, part in rows.pack().items():
             packed = packed.append_column(name, [[part]])
         return packed
 
@@ -114,7 +95,7 @@ def _gram_times(blocks: DataFrame, probes: dict[int, np.ndarray], n_blocks: int)
         product = sum(np.frombuffer(part.as_buffer()) for part in ordered).tobytes()
         return parts.select(["matrix", "block"]).slice(0, 1).append_column("product", [[product]])
 
-    asked = blocks.where(F.col("matrix").isin(list(probes))).drop("guess")
+    asked = blocks.where(F.col("matrix").isin(list(probes)))
     products = asked.mapInArrow(multiply, _PRODUCT)
     while n_blocks > 1:
         n_blocks = math.ceil(n_blocks / FAN_IN)

@@ -120,6 +120,24 @@ def test_shards_of_many_blocks_are_decomposed_exactly(spark, parliament, monkeyp
     assert_same_rows(concept_terms(fitted, ["shard"]), expected, 1e-8)
 
 
+def test_a_matrix_of_one_block_is_searched_by_shared_passes(spark, monkeypatch):
+    matrix, passes = np.random.default_rng(2).normal(size=(30, 12)), []
+    gram_times = group_svd._gram_times
+    monkeypatch.setattr(
+        group_svd, "_gram_times", lambda *given: passes.append(gram_times(*given)) or passes[-1]
+    )
+    cells = spark.createDataFrame(
+        [(0, *place, float(value)) for place, value in np.ndenumerate(matrix)],
+        "matrix int, row bigint, term_id int, value double",
+    )
+    [(values, vectors)] = group_svd.decompose_together(cells, [group_svd.Shape(12, matrix.size)], 2)
+    _, exact_values, exact_vectors = np.linalg.svd(matrix)
+    assert np.allclose(values, exact_values[:2])
+    assert np.allclose(np.abs(vectors @ exact_vectors[:2].T), np.eye(2))
+    # A single pass could only confirm directions that one task had already found.
+    assert len(passes) > 1
+
+
 def dense_items(spark, matrix: np.ndarray) -> DataFrame:
     rows = spark.createDataFrame(pa.table({"id": range(len(matrix)), "values": list(matrix)}))
     return rows.select("id", array_to_vector("values").alias("features")).checkpoint()
