@@ -200,3 +200,29 @@ def test_scans_are_pruned_and_text_is_tokenised_once(spark, parliament, capsys):
 def test_weighting_needs_no_shuffle_and_leaves_nothing_cached(spark, parliament, capsys):
     plan = plan_of(features.speech_tfidf(spark, parliament), capsys)
     assert "hashpartitioning" not in plan and "InMemory" not in plan and "Python" not in plan
+
+
+def directions(n_items: int, width: int) -> np.ndarray:
+    matrix = np.random.default_rng(3).normal(size=(n_items, width))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    """The arguments of all later calls of a function, which goes on working."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(
+        owner, name, lambda *given, **named: calls.append(given) or function(*given, **named)
+    )
+    return calls
+
+
+def test_vectors_are_shuffled_only_for_levels_too_large_to_broadcast(spark, monkeypatch):
+    items = similarity._items(dense_items(spark, directions(150, 4)), "id")
+    meetings = calls_of(monkeypatch, similarity, "_best")
+    found = similarity._LeaderTree(items, 4, 4).search(items, 4, 3).collect()
+    assert (len(found), len(meetings)) == (3 * 150, 1)
+
+    monkeypatch.setattr(similarity, "MAX_GUIDE_BYTES", 2000)
+    tree = similarity._LeaderTree(items, 4, 4)
+    assert_same_rows(tree.search(items, 4, 3), found)
+    assert len(meetings) > 2
