@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.numbers import bucket_of
 from hemicycle.linalg.eigen import DirectionSearch
-from hemicycle.linalg.sparse import SparseRows
+from hemicycle.linalg.sparse import SparseRows, packed_blocks
 from hemicycle.operators.svd import FAN_IN, Decomposition
 from hemicycle.sources.workspace import cached
 
 CELLS_PER_BLOCK = 2**20
 
-_BLOCKS_PER_TASK = 8
 _BLOCK = "matrix int, block int, lengths binary, columns binary, values binary"
 _PRODUCT = "matrix int, block int, product binary"
 
@@ -56,7 +55,7 @@ def decompose_together(
 
 
 def _blocks(cells: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """The packed blocks."""
+    """The packed blocks. A task sorts, packs and multiplies about one full block of cells."""
     n_blocks = [shape.n_blocks for shape in shapes]
 
     def pack(block: pa.Table) -> pa.Table:
@@ -67,7 +66,9 @@ def _blocks(cells: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         return packed
 
     cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(sum(n_blocks), max(cores, sum(n_blocks) // _BLOCKS_PER_TASK))
+    # A matrix of several blocks fills each more than half, so only small ones share a task.
+    n_halves = math.ceil(2 * sum(shape.n_cells for shape in shapes) / CELLS_PER_BLOCK)
+    n_tasks = min(sum(n_blocks), max(cores, n_halves))
     n_before = F.get(F.lit(np.cumsum([0, *n_blocks]).tolist()), "matrix")
     return (
         cells.withColumn("block", bucket_of("row", F.get(F.lit(n_blocks), "matrix")))
@@ -85,8 +86,8 @@ def _gram_times(blocks: DataFrame, probes: dict[int, np.ndarray], n_blocks: int)
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             products = [
-                SparseRows.unpack(block).gram_times(sent.value[block["matrix"]]).tobytes()
-                for block in batch.to_pylist()
+                SparseRows.unpack(block).gram_times(sent.value[matrix]).tobytes()
+                for matrix, block in zip(batch["matrix"].to_pylist(), packed_blocks(batch))
             ]
             yield batch.select(["matrix", "block"]).append_column("product", pa.array(products))
 

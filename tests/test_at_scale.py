@@ -226,3 +226,18 @@ def test_vectors_are_shuffled_only_for_levels_too_large_to_broadcast(spark, monk
     tree = similarity._LeaderTree(items, 4, 4)
     assert_same_rows(tree.search(items, 4, 3), found)
     assert len(meetings) > 2
+
+
+def blocks_of(spark, n_matrices: int, n_cells: int) -> DataFrame:
+    """The packed blocks of matrices with ``n_cells`` rows of one cell each."""
+    cells = spark.range(n_matrices * n_cells).selectExpr(
+        f"int(id % {n_matrices}) AS matrix", "id AS row", "int(id % 7) AS term_id", "1d AS value"
+    )
+    return group_svd._blocks(cells, [group_svd.Shape(7, n_cells)] * n_matrices)
+
+
+def test_full_blocks_do_not_share_a_task(spark, monkeypatch):
+    monkeypatch.setattr(group_svd, "CELLS_PER_BLOCK", 200)
+    n_blocks = 2 * spark.sparkContext.defaultParallelism
+    loads = blocks_of(spark, 1, 200 * n_blocks).groupBy(F.spark_partition_id()).count()
+    assert [load for _, load in loads.collect()] == [1] * n_blocks

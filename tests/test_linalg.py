@@ -1,13 +1,14 @@
 """The arithmetic inside tasks, against NumPy's dense routines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from hemicycle.linalg.eigen import DirectionSearch
-from hemicycle.linalg.sparse import SparseRows, take_largest
+from hemicycle.linalg.sparse import SparseRows, packed_blocks, take_largest
 
 COUNT_MATRICES = arrays(
     float,
@@ -73,3 +74,11 @@ def test_cells_in_any_order_add_up():
 def test_largest_scores_skip_excluded_ones_and_break_ties_to_the_left():
     scores = np.array([[0.5, 0.5, 0.9], [-np.inf, -np.inf, 0.1]])
     assert sorted(zip(*take_largest(scores, 2))) == [(0, 0, 0.5), (0, 2, 0.9), (1, 2, 0.1)]
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()], ids=str)
+def test_packed_blocks_are_views_of_their_batch(kind):
+    values = pa.array([b"abc", b"", b"de"], kind)
+    empty, last = packed_blocks(pa.record_batch({"block": [0, 1, 2], "values": values})[1:])
+    assert (bytes(empty["values"]), bytes(last["values"])) == (b"", b"de")
+    assert last["values"].address == values.buffers()[2].address + 3
