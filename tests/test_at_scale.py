@@ -241,3 +241,15 @@ def test_full_blocks_do_not_share_a_task(spark, monkeypatch):
     n_blocks = 2 * spark.sparkContext.defaultParallelism
     loads = blocks_of(spark, 1, 200 * n_blocks).groupBy(F.spark_partition_id()).count()
     assert [load for _, load in loads.collect()] == [1] * n_blocks
+
+
+def test_a_pass_over_many_tasks_collects_one_wide_product(spark, monkeypatch):
+    matrix, probe = np.split(directions(32, 8000), [10])
+    items = dense_items(spark, matrix).repartition(10)
+    collected, to_arrow = [], type(items).toArrow
+    monkeypatch.setattr(
+        type(items), "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[-1]
+    )
+    with svd.row_blocks(items) as blocks:
+        assert np.allclose(blocks.gram_times(probe), probe @ matrix.T @ matrix)
+    assert list(map(len, collected)) == [1]
