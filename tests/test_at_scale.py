@@ -17,6 +17,7 @@ from hemicycle.operators import (
     versions,
     vocabulary,
 )
+from hemicycle.operators.keywords import pool_terms
 from hemicycle.operators.ranking import top_k
 from hemicycle.operators.topics import concept_terms
 from hemicycle.plans import classification, corpus, features, keywords, maintenance, streams
@@ -253,3 +254,10 @@ def test_a_pass_over_many_tasks_collects_one_wide_product(spark, monkeypatch):
     with svd.row_blocks(items) as blocks:
         assert np.allclose(blocks.gram_times(probe), probe @ matrix.T @ matrix)
     assert list(map(len, collected)) == [1]
+
+
+def test_speeches_are_gathered_by_speaker_before_their_words_are_counted(spark, parliament, capsys):
+    documents = Inputs(spark, parliament).topic_documents("shard", "member_name")
+    pool_terms(documents, ["shard", "member_name"], "spoken").explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.find("partial_count") < plan.find("REBALANCE_PARTITIONS_BY_COL")
