@@ -73,7 +73,8 @@ def overlay(table: DataFrame, versions: DataFrame) -> DataFrame:
     """``table`` with newer ``versions``, one per speech, put in place of its rows or added.
 
     Columns that deliveries do not carry keep their stored values. ``origin`` turns from 'kept' to
-    'updated', and is 'inserted' for a speech that the table lacks.
+    'updated', and is 'inserted' for a speech that the table lacks. As long as the ids of the
+    corrected speeches can be broadcast, the other rows of the table are never shuffled.
     """
     carried = {name: f"_new_{name}" for name in (*CORRECTED_COLUMNS, "sent_at", "delivery_id")}
     new = LookupTable.stored(versions.select("speech_id", *carried).withColumnsRenamed(carried))
@@ -82,16 +83,23 @@ def overlay(table: DataFrame, versions: DataFrame) -> DataFrame:
         name: F.when(is_replaced, F.col(twin)).otherwise(F.col(name))
         for name, twin in carried.items()
     }
+    known = new.join(table.select("speech_id"), ["speech_id"], "left_semi", spread_by=None)
+    touched, untouched = table, table.limit(0)
+    if not new.is_small:
+        corrected = LookupTable.stored(known)
+        known = corrected.table
+        if corrected.is_small:
+            known = F.broadcast(known)
+            touched, untouched = (table.join(known, "speech_id", how) for how in ("semi", "anti"))
     replaced = (
-        new.join(table, ["speech_id"], "left", spread_by=None)
+        new.join(touched, ["speech_id"], "left", spread_by=None)
         .withColumns(replacements)
         .withColumn("origin", F.when(is_replaced & (origin == "kept"), "updated").otherwise(origin))
         .select(*table.columns)
     )
-    known = new.join(table.select("speech_id"), ["speech_id"], "left_semi", spread_by=None)
     added = new.table.join(known, "speech_id", "left_anti").toDF("speech_id", *carried)
     inserted = added.withColumn("origin", F.lit("inserted"))
-    return replaced.unionByName(inserted, allowMissingColumns=True)
+    return replaced.unionByName(untouched).unionByName(inserted, allowMissingColumns=True)
 
 
 def _newest_first() -> list[Column]:

@@ -261,3 +261,22 @@ def test_speeches_are_gathered_by_speaker_before_their_words_are_counted(spark,
     pool_terms(documents, ["shard", "member_name"], "spoken").explain()
     plan = capsys.readouterr().out
     assert 0 < plan.find("partial_count") < plan.find("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_a_feed_too_large_to_broadcast_moves_only_the_corrected_speeches(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+
+    def speeches(first: int, stop: int, text: str) -> DataFrame:
+        rows = spark.range(first, stop, 1, 2).toDF("speech_id")
+        return rows.withColumns({name: F.lit(text) for name in versions.CORRECTED_COLUMNS})
+
+    archive = versions.as_first_versions(speeches(0, 100, "a")).withColumn("origin", F.lit("kept"))
+    feed = versions.as_first_versions(speeches(90, 200, "b")).withColumn("delivery_id", F.lit(1))
+    merged = versions.overlay(archive, feed).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.speech_id, row.cleaned_speech, row.origin) for row in merged) == [
+        *((number, "a", "kept") for number in range(90)),
+        *((number, "b", "updated") for number in range(90, 100)),
+        *((number, "b", "inserted") for number in range(100, 200)),
+    ]
+    homes = {(row.task, row.speech_id // 50) for row in merged if row.origin == "kept"}
+    assert len(homes) == len(dict(homes)) == 2
