@@ -280,3 +280,14 @@ def test_a_feed_too_large_to_broadcast_moves_only_the_corrected_speeches(spark,
     ]
     homes = {(row.task, row.speech_id // 50) for row in merged if row.origin == "kept"}
     assert len(homes) == len(dict(homes)) == 2
+
+
+def test_the_words_of_a_dominant_speaker_are_counted_by_several_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    documents = session.range(0, 20_000, 1, 4).selectExpr(
+        "id < 0 AS speaker", "array(string(id % 500)) AS tokens"
+    )
+    bags = pool_terms(documents, ["speaker"])
+    assert sorted(row.tf for row in bags.collect()) == [40] * 500 + [20_000]
+    assert "skewed" in plan_of(bags, capsys)
