@@ -291,3 +291,19 @@ def test_the_words_of_a_dominant_speaker_are_counted_by_several_tasks(spark, cap
     bags = pool_terms(documents, ["speaker"])
     assert sorted(row.tf for row in bags.collect()) == [40] * 500 + [20_000]
     assert "skewed" in plan_of(bags, capsys)
+
+
+def test_a_wide_beam_sends_a_vector_once_to_a_district_of_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_TILE_BYTES", 30_000)
+    matrix = directions(300, 20)
+    items = similarity._items(dense_items(spark, matrix), "id")
+    tree = similarity._LeaderTree(items, 20, 20)
+    meetings = calls_of(monkeypatch, similarity, "_tiles_per_district")
+    found = tree.search(items, tree.n_cells, 2).select("item", "rank", "neighbour")
+    nearest = np.argsort(-matrix @ matrix.T)[:, 1:3]
+    assert_same_rows(found, [(row, n + 1, int(to)) for (row, n), to in np.ndenumerate(nearest)])
+
+    [(visits, members)] = meetings
+    assert tree.n_cells > 8 and visits.count() == 300
+    tiles, _ = similarity._tiles_per_district(visits, members)
+    assert_same_rows(tiles.table.select("n_visit_tiles", "n_member_tiles"), [(3, 3)])
