@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.vectors import stored_indices, stored_values
 from hemicycle.linalg.eigen import DirectionSearch
-from hemicycle.linalg.sparse import SparseRows
+from hemicycle.linalg.sparse import SparseRows, packed_blocks
 from hemicycle.sources.workspace import cached
 
 # Partial products are added up in the cluster, this many at a time, until they fit the limit.
@@ -41,7 +41,7 @@ class RowBlocks:
         def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             product = np.zeros(shape)
             for batch in batches:
-                for block in batch.to_pylist():
+                for block in packed_blocks(batch):
                     weights = np.frombuffer(block["weights"])
                     product += SparseRows.unpack(block).gram_times(sent.value, weights)
             yield pa.record_batch({"product": [product.tobytes()]})

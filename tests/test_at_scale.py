@@ -1,5 +1,7 @@
 """The ways taken for large data, forced here by lowering the limits, give the same results."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.linalg.sparse import SparseRows
 from hemicycle.operators import (
     cleaning,
     group_svd,
@@ -307,3 +310,22 @@ def test_a_wide_beam_sends_a_vector_once_to_a_district_of_bounded_tiles(spark, m
     assert tree.n_cells > 8 and visits.count() == 300
     tiles, _ = similarity._tiles_per_district(visits, members)
     assert_same_rows(tiles.table.select("n_visit_tiles", "n_member_tiles"), [(3, 3)])
+
+
+def test_a_pass_does_not_copy_its_batch_of_blocks(spark, monkeypatch):
+    items = dense_items(spark, directions(2, 4))
+    mapped = calls_of(monkeypatch, type(items), "mapInArrow")
+    with svd.row_blocks(items) as blocks:
+        blocks.gram_times(np.ones((1, 4)))
+    _, multiply, _ = mapped[-1]
+    rows = SparseRows.from_lengths(np.full(1000, 4), np.arange(4000) % 4, np.ones(4000))
+    batch = pa.RecordBatch.from_pylist([rows.pack() | {"weights": np.ones(1000).tobytes()}] * 100)
+
+    tracemalloc.start()
+    try:
+        [product] = multiply([batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.frombuffer(product["product"][0].as_py()).tolist() == [400_000] * 4
+    assert peak < batch.nbytes / 4
