@@ -329,3 +329,12 @@ def test_a_pass_does_not_copy_its_batch_of_blocks(spark, monkeypatch):
         tracemalloc.stop()
     assert np.frombuffer(product["product"][0].as_py()).tolist() == [400_000] * 4
     assert peak < batch.nbytes / 4
+
+
+@pytest.mark.parametrize("n_cells", [150, 2400])
+def test_the_cells_that_one_task_sorts_do_not_grow_with_the_shards(spark, monkeypatch, n_cells):
+    monkeypatch.setattr(group_svd, "CELLS_PER_BLOCK", 600)
+    n_shards = spark.sparkContext.defaultParallelism + 1
+    tasks = blocks_of(spark, n_shards, n_cells).groupBy(F.spark_partition_id())
+    loads = [load for _, load in tasks.agg(F.sum(F.length("values") / 8)).collect()]
+    assert sum(loads) == n_shards * n_cells and max(loads) < 2 * 600
