@@ -313,6 +313,8 @@ def test_a_wide_beam_sends_a_vector_once_to_a_district_of_bounded_tiles(spark, m
 
 
 def test_a_pass_does_not_copy_its_batch_of_blocks(spark, monkeypatch):
+    # The task is run again here after its pass, and needs its probes.
+    monkeypatch.setattr("pyspark.Broadcast.destroy", lambda _: None)
     items = dense_items(spark, directions(2, 4))
     mapped = calls_of(monkeypatch, type(items), "mapInArrow")
     with svd.row_blocks(items) as blocks:
