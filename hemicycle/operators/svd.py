@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.vectors import stored_indices, stored_values
+from hemicycle.linalg.batches import held_back
 from hemicycle.linalg.eigen import DirectionSearch
 from hemicycle.linalg.sparse import SparseRows, packed_blocks
 from hemicycle.sources.workspace import cached
@@ -80,7 +81,7 @@ def row_blocks(vectors: DataFrame, weight: Column | float = 1.0) -> Iterator[Row
         F.lit(weight).cast("double").alias("weight"),
     )
     schema = "lengths binary, columns binary, values binary, weights binary"
-    with cached(rows.mapInArrow(pack, schema)) as blocks:
+    with cached(rows.mapInArrow(lambda batches: held_back(pack(batches)), schema)) as blocks:
         yield RowBlocks(blocks)
 
 

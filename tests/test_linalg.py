@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
+from hemicycle.linalg import batches
 from hemicycle.linalg.eigen import DirectionSearch
 from hemicycle.linalg.sparse import SparseRows, packed_blocks, take_largest
 
@@ -82,3 +83,14 @@ def test_packed_blocks_are_views_of_their_batch(kind):
     empty, last = packed_blocks(pa.record_batch({"block": [0, 1, 2], "values": values})[1:])
     assert (bytes(empty["values"]), bytes(last["values"])) == (b"", b"de")
     assert last["values"].address == values.buffers()[2].address + 3
+
+
+@pytest.mark.parametrize("limit", [1, 2**20], ids=["in a file", "in memory"])
+def test_results_wait_until_all_input_is_read(monkeypatch, limit):
+    monkeypatch.setattr(batches, "MAX_BYTES_IN_MEMORY", limit)
+    given = [pa.record_batch({"terms": [["a"] * n, None]}) for n in range(1, 4)]
+    source = iter(given)
+    results = batches.held_back(source)
+    first = next(results)
+    assert next(source, None) is None
+    assert [first, *results] == given and not list(batches.held_back([]))
