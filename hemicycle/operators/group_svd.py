@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hemicycle.functions.numbers import bucket_of
 from hemicycle.linalg.eigen import DirectionSearch
@@ -24,6 +26,7 @@ from hemicycle.sources.workspace import cached
 
 CELLS_PER_BLOCK = 2**20
 
+_CELL = ("term_id", "value")
 _BLOCK = "matrix int, block int, lengths binary, columns binary, values binary"
 _PRODUCT = "matrix int, block int, product binary"
 
@@ -43,7 +46,8 @@ def decompose_together(
     """The ``count`` leading singular values and right singular vectors of each matrix.
 
     ``cells`` has (matrix, row, term_id, value), where ``matrix`` is a place in ``shapes``. Repeats
-    of a cell add up.
+    of a cell add up. ``term_id`` and ``value`` may be arrays that list many cells of the row,
+    which take a fraction of the memory to shuffle and sort.
     """
     with cached(_blocks(cells, shapes)) as blocks:
         searches = [DirectionSearch(shape.width, count) for shape in shapes]
@@ -59,12 +63,16 @@ def _blocks(cells: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     n_blocks = [shape.n_blocks for shape in shapes]
 
     def pack(block: pa.Table) -> pa.Table:
-        rows = SparseRows.from_cells(*(block[n].to_numpy() for n in ("row", "term_id", "value")))
+        keys = block["row"].to_numpy().repeat(pc.list_value_length(block["term_id"]).to_numpy())
+        columns, values = (pc.list_flatten(block[name]).to_numpy() for name in _CELL)
+        rows = SparseRows.from_cells(keys, columns, values)
         packed = block.select(["matrix", "block"]).slice(0, 1)
         for name, part in rows.pack().items():
             packed = packed.append_column(name, [[part]])
         return packed
 
+    if not isinstance(cells.schema["term_id"].dataType, ArrayType):
+        cells = cells.withColumns({name: F.array(name) for name in _CELL})
     cores = cells.sparkSession.sparkContext.defaultParallelism
     # A matrix of several blocks fills each more than half, so only small ones share a task.
     n_halves = math.ceil(2 * sum(shape.n_cells for shape in shapes) / CELLS_PER_BLOCK)

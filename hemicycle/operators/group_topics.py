@@ -5,20 +5,25 @@ result depends on another's. Each group costs a row of collected sizes, so they
 the hundreds at most.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.tokens import DOCUMENT_MARK, marked
+from hemicycle.linalg.batches import held_back
+from hemicycle.linalg.counts import known_tokens
+from hemicycle.linalg.nearest import per_row
 from hemicycle.operators.cleaning import StopList
 from hemicycle.operators.group_svd import Shape, decompose_together
-from hemicycle.operators.joins import LookupTable, lookup_join
+from hemicycle.operators.joins import lookup_join
 from hemicycle.operators.vocabulary import fit_vocabularies, term_statistics
 from hemicycle.settings import N_TOPICS, TOPIC_VOCABULARY, VocabularyRule
-from hemicycle.sources.workspace import checkpoint, small_frame
+from hemicycle.sources.workspace import checkpoint, in_few_files, small_frame
 
 # The search for one group's directions holds up to 40 MB while its passes go on.
 GROUPS_AT_ONCE = 24
@@ -43,12 +48,11 @@ def fit_group_topics(
     if stop_list:
         statistics = stop_list.remove_terms(statistics)
     vocabularies, _ = fit_vocabularies(statistics, rule, [by])
-    terms = LookupTable.stored(vocabularies.select(by, "term", "term_id", "idf", "cf"))
-    sizes = terms.table.groupBy(by).agg(F.count("*"), F.sum("cf")).collect()
+    terms = checkpoint(in_few_files(vocabularies.select(by, "term", "term_id", "idf", "cf")))
+    sizes = terms.groupBy(by).agg(F.count("*"), F.sum("cf")).collect()
     waves = list(batched(sizes, GROUPS_AT_ONCE)) or [()]
-    occurrences = documents.select(by, F.col(key).alias("row"), F.explode("tokens").alias("term"))
-    cells = terms.join(occurrences, [by, "term"], spread_by="row").withColumnRenamed("idf", "value")
-    return reduce(DataFrame.union, (_fit(cells, terms.table, by, wave, n_topics) for wave in waves))
+    rows = documents.select(by, F.col(key).alias("row"), "tokens")
+    return reduce(DataFrame.union, (_fit(rows, terms, by, wave, n_topics) for wave in waves))
 
 
 def group_document_weights(
@@ -76,15 +80,16 @@ def group_document_weights(
 
 
 def _fit(
-    cells: DataFrame, terms: DataFrame, by: str, sizes: Sequence[tuple], n_topics: int
+    rows: DataFrame, terms: DataFrame, by: str, sizes: Sequence[tuple], n_topics: int
 ) -> DataFrame:
     """The topic table of the groups whose numbers of terms and tokens ``sizes`` gives."""
     matrix = _place_among(by, [group for group, *_ in sizes]).alias("matrix")
-    chosen = cells.select(matrix, "row", "term_id", "value").dropna(subset="matrix")
+    chosen = rows.select(matrix, "row", "tokens").dropna(subset="matrix")
+    vocabularies = terms.select(matrix, "term", "term_id", "idf").dropna(subset="matrix")
     shapes = [Shape(*size) for _, *size in sizes]
-    found = decompose_together(chosen, shapes, n_topics) if shapes else []
+    found = decompose_together(_cells(chosen, vocabularies), shapes, n_topics) if shapes else []
     factors = small_frame(
-        cells.sparkSession,
+        rows.sparkSession,
         [(place, values, directions.T.ravel()) for place, (values, directions) in enumerate(found)],
         _FACTORS,
     )
@@ -94,6 +99,35 @@ def _fit(
     return checkpoint(named.select(by, "term_id", "term", "idf", weights, "singular_values"))
 
 
+def _cells(documents: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """Each document's tokens from its matrix's vocabulary, as arrays of ``term_id`` and ``value``.
+
+    The ``vocabularies`` are those of one wave, so their size is bounded and they go to every task.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(vocabularies.toArrow())
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = sent.value
+        terms = entries["term"].combine_chunks().dictionary_encode()
+        matrices, term_ids, idf = (entries[n].to_numpy() for n in ("matrix", "term_id", "idf"))
+        entry_of = np.full((matrices.max() + 1, len(terms.dictionary)), -1, np.int32)
+        entry_of[matrices, terms.indices.to_numpy()] = np.arange(len(entries))
+        for batch in batches:
+            rows, places = known_tokens(batch["tokens"], terms.dictionary)
+            found = entry_of[batch["matrix"].to_numpy()[rows], places]
+            rows, found = rows[found >= 0], found[found >= 0]
+            yield (
+                batch.select(["matrix", "row"])
+                .append_column("term_id", per_row(rows, len(batch), term_ids[found]))
+                .append_column("value", per_row(rows, len(batch), idf[found]))
+                .filter(np.bincount(rows, minlength=len(batch)) > 0)
+            )
+
+    row = dict(documents.dtypes)["row"]
+    fields = f"matrix int, row {row}, term_id array<int>, value array<double>"
+    return documents.mapInArrow(lambda batches: held_back(look_up(batches)), fields)
+
+
 def _place_among(column: str, values: Sequence) -> Column:
     """The place of a row's value in ``values``, null being a value; null if it is not listed."""
     places = (F.when(F.col(column).eqNullSafe(value), place) for place, value in enumerate(values))

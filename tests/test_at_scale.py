@@ -340,3 +340,18 @@ def test_the_cells_that_one_task_sorts_do_not_grow_with_the_shards(spark, monkey
     tasks = blocks_of(spark, n_shards, n_cells).groupBy(F.spark_partition_id())
     loads = [load for _, load in tasks.agg(F.sum(F.length("values") / 8)).collect()]
     assert sum(loads) == n_shards * n_cells and max(loads) < 2 * 600
+
+
+def test_blocks_are_sorted_by_speech_and_not_by_token(spark, monkeypatch):
+    counts = np.random.default_rng(4).integers(1, 30, size=(12, 3))
+    rows = [(n, n % 2, np.repeat(list("abc"), row).tolist()) for n, row in enumerate(counts)]
+    documents = spark.createDataFrame(
+        [*rows, (12, 0, ["rare"])], "speech_id bigint, shard int, tokens array<string>"
+    )
+    dealt = calls_of(monkeypatch, group_svd, "_blocks")
+    rule = vocabulary.VocabularyRule(3)
+    topics = group_topics.fit_group_topics(documents, "shard", rule=rule).where("shard = 0")
+    [(cells, _)] = dealt
+    assert cells.count() == len(counts)
+    exact = np.linalg.svdvals(counts[::2] * np.log(8 / 7))
+    assert np.allclose(topics.first().singular_values, exact)
