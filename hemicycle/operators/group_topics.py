@@ -21,7 +21,7 @@ from hemicycle.linalg.nearest import per_row
 from hemicycle.operators.cleaning import StopList
 from hemicycle.operators.group_svd import Shape, decompose_together
 from hemicycle.operators.joins import lookup_join
-from hemicycle.operators.vocabulary import fit_vocabularies, term_statistics
+from hemicycle.operators.vocabulary import bulk_term_statistics, fit_vocabularies
 from hemicycle.settings import N_TOPICS, TOPIC_VOCABULARY, VocabularyRule
 from hemicycle.sources.workspace import checkpoint, in_few_files, small_frame
 
@@ -44,7 +44,7 @@ def fit_group_topics(
     A group too small for a vocabulary has no rows. Give a ``stop_list`` if the tokens still hold
     its words.
     """
-    statistics = term_statistics(documents, [by])
+    statistics = bulk_term_statistics(documents, [by])
     if stop_list:
         statistics = stop_list.remove_terms(statistics)
     vocabularies, _ = fit_vocabularies(statistics, rule, [by])

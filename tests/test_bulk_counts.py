@@ -2,7 +2,7 @@
 
 import pytest
 
-from hemicycle.operators import vocabulary
+from hemicycle.operators import group_topics, vocabulary
 from hemicycle.settings import VocabularyRule
 from tests.support.compare import assert_same_rows
 from tests.test_at_scale import calls_of, plan_of
@@ -34,3 +34,11 @@ def test_vectors_are_counted_in_bulk_and_equal_those_of_mllib(documents, monkeyp
     for name in ("counts", "features"):
         assert vectors.schema[name].metadata["ml_attr"]["num_attrs"] == fitted.width
     assert sorted(vectors.collect()) == sorted(expected.collect())
+
+
+def test_the_terms_of_each_shard_are_counted_in_bulk(documents, monkeypatch, capsys):
+    fits = calls_of(monkeypatch, group_topics, "fit_vocabularies")
+    topics = group_topics.fit_group_topics(documents, "shard", "id", rule=VocabularyRule(1))
+    assert_same_rows(topics.select("shard", "term"), [(None, "α"), (1, "α"), (2, "α")])
+    [(statistics, *_)] = fits
+    assert "explode" not in plan_of(statistics, capsys)
